@@ -45,3 +45,13 @@ def word_count(text: Column) -> Column:
 def has_text(c: Column) -> Column:
     """True when the value holds some non-white-space character."""
     return F.coalesce(F.regexp_like(c, F.lit(r"(?U)\S")), F.lit(False))
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once per row.
+
+    Catalyst may copy a derived column's expression into every place that
+    reads it; binding it as a lambda argument keeps an expensive value (a
+    whole-review score, say) from being recomputed for each use.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)

@@ -25,19 +25,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.config import BlendRules, SentimentRules
+from shelfscope.functions.text import let
 
 _TOKEN = "[A-Za-z0-9]+"
 
 
-def _token_weight(rules: SentimentRules, toks: Column, low: Column, i: Column, v: Column,
+def _token_weight(rules: SentimentRules, tok: Column, prevs: list[Column], v: Column, pos: Column,
                   mixed_case: Column, contrast_at: Column) -> Column:
-    """Adjusted valence of token ``i`` (0-based) with raw valence ``v``."""
+    """Adjusted valence of the token ``tok`` at 1-based ``pos`` with raw valence
+    ``v``; ``prevs`` are the lower-cased preceding tokens, nearest first."""
     sign = F.signum(v)
-    prev = F.get(low, i - 1)
-    tok = F.get(toks, i)
     boosted = (
         v
-        + F.when(prev.isin(*rules.degree_words), sign * rules.degree_boost).otherwise(0.0)
+        + F.when(prevs[0].isin(*rules.degree_words), sign * rules.degree_boost).otherwise(0.0)
         + F.when(
             mixed_case
             & ~F.regexp_like(tok, F.lit("[a-z]"))
@@ -46,10 +46,9 @@ def _token_weight(rules: SentimentRules, toks: Column, low: Column, i: Column, v
         ).otherwise(0.0)
     )
     negated = F.lit(False)
-    for k in range(1, rules.negation_window + 1):
-        negated = negated | F.coalesce(F.get(low, i - k).isin(*rules.negations), F.lit(False))
+    for p in prevs[: rules.negation_window]:
+        negated = negated | F.coalesce(p.isin(*rules.negations), F.lit(False))
     after_neg = boosted * F.when(negated, rules.negation_factor).otherwise(1.0)
-    pos = i + 1
     contrast = (
         F.when(contrast_at == 0, 1.0)
         .when(pos < contrast_at, rules.before_contrast)
@@ -62,18 +61,39 @@ def _token_weight(rules: SentimentRules, toks: Column, low: Column, i: Column, v
 def _finish(rules: SentimentRules, s: Column, text: Column) -> Column:
     """Exclamation emphasis and normalisation of the raw sum ``s``."""
     bangs = F.least(F.regexp_count(text, F.lit("!")), F.lit(rules.exclamation_cap))
-    emphasised = F.when(s != 0, s + F.signum(s) * bangs * rules.exclamation_boost).otherwise(s)
-    return F.round(emphasised / F.sqrt(emphasised * emphasised + rules.alpha), rules.digits)
+
+    def normalise(x: Column) -> Column:
+        e = x + F.signum(x) * bangs * rules.exclamation_boost
+        return F.round(e / F.sqrt(e * e + rules.alpha), rules.digits)
+
+    return let(s, normalise)
+
+
+def _shifted(arr: str, k: int) -> Column:
+    """``arr`` moved right by ``k`` places (nulls in front), same length."""
+    n = F.size(arr)
+    head = F.array_repeat(F.lit(None).cast("string"), k)
+    return F.slice(F.concat(head, F.slice(arr, 1, F.greatest(n - k, F.lit(0)))), 1, n)
 
 
 def _context(df: DataFrame, text_col: str, rules: SentimentRules) -> DataFrame:
+    """Per-row token context: each token with its lower-cased form and the
+    lower-cased tokens before it, zipped so that row-level lambdas read only
+    their own element (no quadratic lookups into the whole array)."""
     toks = F.regexp_extract_all(F.col(text_col), F.lit(_TOKEN), 0)
-    return (
+    window = max(1, rules.negation_window)
+    ctx = (
         df.withColumn("_toks", toks)
         .withColumn("_low", F.transform("_toks", lambda t: F.lower(t)))
         .withColumn("_mixed", F.regexp_like(F.col(text_col), F.lit(r"\p{Ll}")))
         .withColumn("_contrast", F.array_position("_low", rules.contrast_word))
     )
+    for k in range(1, window + 1):
+        ctx = ctx.withColumn(f"_p{k}", _shifted("_low", k))
+    return ctx.withColumn("_ctx", F.arrays_zip("_toks", "_low", *[f"_p{k}" for k in range(1, window + 1)]))
+
+
+_CTX_COLS = ["_toks", "_low", "_mixed", "_contrast", "_ctx"]
 
 
 def _lexicon_map(lexicon: DataFrame) -> Column:
@@ -86,18 +106,19 @@ def _lexicon_map(lexicon: DataFrame) -> Column:
 def score_inline(df: DataFrame, lexicon: DataFrame, text_col: str = "review_text",
                  out: str = "text_sentiment", rules: SentimentRules = SentimentRules()) -> DataFrame:
     """Score with the lexicon held in each row as a map (small lexicons)."""
+    window = max(1, rules.negation_window)
     ctx = _context(df, text_col, rules).withColumn("_lex", _lexicon_map(lexicon))
     weights = F.transform(
-        "_low",
-        lambda t, i: F.coalesce(
-            _token_weight(rules, F.col("_toks"), F.col("_low"), i, F.try_element_at(F.col("_lex"), t),
-                          F.col("_mixed"), F.col("_contrast")),
+        "_ctx",
+        lambda x, i: F.coalesce(
+            _token_weight(rules, x["_toks"], [x[f"_p{k}"] for k in range(1, window + 1)],
+                          F.try_element_at(F.col("_lex"), x["_low"]), i + 1, F.col("_mixed"), F.col("_contrast")),
             F.lit(0.0),
         ),
     )
     s = F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w)
     return ctx.withColumn(out, _finish(rules, s, F.col(text_col))).drop(
-        "_toks", "_low", "_mixed", "_contrast", "_lex")
+        *_CTX_COLS, "_lex", *[f"_p{k}" for k in range(1, window + 1)])
 
 
 def score_joined(df: DataFrame, lexicon: DataFrame, key: str = "seq", text_col: str = "review_text",
@@ -107,14 +128,14 @@ def score_joined(df: DataFrame, lexicon: DataFrame, key: str = "seq", text_col:
     Only tokens found in the lexicon survive the join; their weights are summed
     per review and joined back on ``key``, with 0 for reviews without hits.
     """
+    window = max(1, rules.negation_window)
     ctx = _context(df.select(key, text_col), text_col, rules)
-    toks = ctx.select(key, "_toks", "_low", "_mixed", "_contrast",
-                      F.posexplode("_low").alias("_i", "_tok"))
+    toks = ctx.select(key, "_mixed", "_contrast", F.posexplode("_ctx").alias("_i", "_x"))
     lex = lexicon.select(F.lower("token").alias("_tok"), F.col("valence").alias("_v"))
-    hits = toks.join(lex, "_tok").select(
+    hits = toks.join(lex, F.col("_x._low") == F.col("_tok")).select(
         key,
-        _token_weight(rules, F.col("_toks"), F.col("_low"), F.col("_i"), F.col("_v"),
-                      F.col("_mixed"), F.col("_contrast")).alias("_w"),
+        _token_weight(rules, F.col("_x._toks"), [F.col(f"_x._p{k}") for k in range(1, window + 1)], F.col("_v"),
+                      F.col("_i") + 1, F.col("_mixed"), F.col("_contrast")).alias("_w"),
     )
     sums = hits.groupBy(key).agg(F.sum("_w").alias("_s"))
     scored = df.join(sums, key, "left")
@@ -143,11 +164,11 @@ def clip_unit(x: Column) -> Column:
 
 def sentiment_bucket(score: Column, rules: BlendRules = BlendRules()) -> Column:
     """Positive at or above the upper cut-off, Negative at or below the lower, else Neutral."""
-    return (
-        F.when(score >= rules.positive_at, "Positive")
-        .when(score <= rules.negative_at, "Negative")
+    return let(score, lambda x: (
+        F.when(x >= rules.positive_at, "Positive")
+        .when(x <= rules.negative_at, "Negative")
         .otherwise("Neutral")
-    )
+    ))
 
 
 def blend(df: DataFrame, rules: BlendRules = BlendRules()) -> DataFrame:

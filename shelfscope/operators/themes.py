@@ -48,10 +48,11 @@ def phrase_array(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = Th
     with_words = corpus.withColumn("_stop", _stop_list(stopwords)).withColumn("_w", kept)
     uni = F.transform("_w", lambda w, i: F.struct(
         (i + 1).cast("bigint").alias("pos"), F.lit(1).cast("bigint").alias("n"), w.alias("phrase")))
-    pairs = F.slice("_w", 1, F.greatest(F.size("_w") - 1, F.lit(0)))
-    bi = F.transform(pairs, lambda w, i: F.struct(
-        (i + 1).cast("bigint").alias("pos"), F.lit(2).cast("bigint").alias("n"),
-        F.concat(w, F.lit(" "), F.get(F.col("_w"), i + 1)).alias("phrase")))
+    # Pairs of adjacent kept words; the lambdas read only their own elements.
+    m = F.greatest(F.size("_w") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("_w", 1, m), F.slice("_w", 2, m), lambda a, b: F.concat(a, F.lit(" "), b))
+    bi = F.transform(pairs, lambda p, i: F.struct(
+        (i + 1).cast("bigint").alias("pos"), F.lit(2).cast("bigint").alias("n"), p.alias("phrase")))
     return with_words.withColumn("phrases", F.concat(uni, bi)).drop("_stop", "_w")
 
 
