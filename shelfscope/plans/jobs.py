@@ -334,3 +334,148 @@ def facet_values(spark: SparkSession, folder: str) -> DataFrame:
 def facet_bounds(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.operators.views import facet_bounds as bounds
     return bounds(analysis(spark, folder).product_summary)
+
+
+# Ingest from stored pages -----------------------------------------------------
+
+def _ingest(spark: SparkSession, folder: str):
+    from shelfscope.plans.refresh import Ingest
+    t = Inputs(spark, folder)
+    return Ingest(t.search_pages, t.product_pages, DEFAULT)
+
+
+def extract_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder).cards
+
+
+def eligible_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder).eligible.select("seq", "card_pos", "brand", "asin", "title", "href")
+
+
+def dedup_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder).per_page.select("seq", "card_pos", "brand", "asin", "title", "href")
+
+
+def cap_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder).capped.select("brand", "listing_rank", "seq", "card_pos", "asin", "title")
+
+
+def canonical_urls(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder).kept.select("brand", "listing_rank", "product_url", "search_query")
+
+
+def listing_badges(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder).kept.select(
+        "brand", "listing_rank", F.col("badges_text").alias("badges"), "bought_recently")
+
+
+def extract_product_details(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder).details.select(
+        "page_id", "asin", "fetched_at", "title", "current_price", "list_price", "discount_pct", "rating",
+        "review_count")
+
+
+def listing_discount(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder).details.select("page_id", "discount_pct")
+
+
+def clean_prices(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfscope.functions import fields
+    d = _ingest(spark, folder).details
+    return d.select("page_id", F.posexplode("offscreen").alias("node_pos", "raw")).select(
+        "page_id", (F.col("node_pos") + 1).cast("bigint").alias("node_pos"), "raw",
+        fields.clean_price(F.col("raw")).alias("price"))
+
+
+def clean_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfscope.functions import fields
+    d = _ingest(spark, folder).details.filter(F.col("count_text").isNotNull())
+    return d.select("page_id", F.col("count_text").alias("raw"), fields.clean_count(F.col("count_text"))
+                    .alias("review_count"))
+
+
+def clean_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfscope.functions import fields
+    d = _ingest(spark, folder).details.filter(F.col("rating_text").isNotNull())
+    return d.select("page_id", F.col("rating_text").alias("raw"), fields.clean_rating(F.col("rating_text"))
+                    .alias("rating"))
+
+
+def clean_text_fields(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfscope.functions import fields
+    d = _ingest(spark, folder).details.filter(F.col("title_raw").isNotNull())
+    return d.select("page_id", fields.clean_title(F.col("title_raw")).alias("title"))
+
+
+def cap_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder).nodes.select("page_id", "node_pos", "node_id")
+
+
+def extract_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder).valid
+
+
+def merge_listing_details(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder).merged.select(
+        "brand", "listing_rank", "asin", "title", "current_price", "list_price", "discount_pct", "rating",
+        "review_count", "scraped_at_utc")
+
+
+def ingest_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, folder, "ingested/products", _ingest(spark, folder).products())
+
+
+def ingest_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, folder, "ingested/reviews", _ingest(spark, folder).reviews())
+
+
+def union_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged listing records of all brands in batch order, before deduplication."""
+    from shelfscope.operators import ingest
+    job = _ingest(spark, folder)
+    return ingest.ordered(job.merged, job.search_pages).select(
+        F.col("_batch").alias("batch"), "brand", "listing_rank", "asin", "title", "current_price", "scraped_at_utc")
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfscope.plans.refresh import full_refresh as refresh
+    t = Inputs(spark, folder)
+    return refresh(spark, t.search_pages, t.product_pages, t.lexicon, t.aspect_keywords, t.theme_stopwords,
+                   f"{storage.snapshot_dir(spark, folder)}/refresh")
+
+
+# Files ----------------------------------------------------------------------
+
+def write_raw(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfscope.plans.refresh import write_raw as write
+    t = Inputs(spark, folder)
+    return row_counts(write(t.products, t.reviews, f"{storage.snapshot_dir(spark, folder)}/raw_csv"))
+
+
+def scan_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfscope.plans.refresh import scan_raw_csv as scan
+    t = Inputs(spark, folder)
+    return scan(t.products, t.reviews, f"{storage.snapshot_dir(spark, folder)}/raw_csv")
+
+
+def write_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The six result tables as CSV folders (lists as JSON text), with row counts."""
+    from shelfscope.config import RESULT_TABLES
+    from shelfscope.sources import files
+    a = analysis(spark, folder)
+    results = a.run(storage.snapshot_dir(spark, folder))
+    written = files.write_results({n: results[n] for n in RESULT_TABLES},
+                                  f"{storage.snapshot_dir(spark, folder)}/csv", fmt="csv")
+    return row_counts(written)
+
+
+def load_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfscope.sources import files
+    run_analysis(spark, folder)
+    return row_counts(files.load_results(spark, storage.snapshot_dir(spark, folder)))
+
+
+def dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfscope.plans.dashboard import view_row_counts
+    run_analysis(spark, folder)
+    return view_row_counts(Inputs(spark, folder).view_selections, storage.snapshot_dir(spark, folder))
