@@ -49,7 +49,7 @@ def band_of(rank: Column, n: Column, labels: tuple[str, ...] = PRICE_BANDS) -> C
     q = len(labels)
     num = F.lit(q) * (rank - 1) + n - 2
     idx = F.when(n <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), F.floor(num / (n - 1)).cast("int")))
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), idx)
+    return F.when(rank.isNotNull(), F.element_at(F.array(*[F.lit(x) for x in labels]), idx))
 
 
 def price_band(ranked: DataFrame) -> DataFrame:
