@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.text import let
+
 
 def _aspect_list(aspect_keywords: DataFrame) -> Column:
     per_aspect = aspect_keywords.groupBy("aspect_rank", "aspect").agg(
@@ -23,9 +25,13 @@ def _aspect_list(aspect_keywords: DataFrame) -> Column:
 def tag_aspects(df: DataFrame, aspect_keywords: DataFrame, text_col: str = "review_text",
                 out: str = "aspects") -> DataFrame:
     """Add ``out``: each aspect with a keyword inside lower(text), once, in rank order."""
-    tagged = df.withColumn("_asp", _aspect_list(aspect_keywords)).withColumn("_lt", F.lower(text_col))
-    hits = F.filter("_asp", lambda a: F.exists(a["kw"], lambda k: F.contains(F.col("_lt"), k)))
-    return tagged.withColumn(out, F.transform(hits, lambda a: a["aspect"])).drop("_asp", "_lt")
+    tagged = df.withColumn("_asp", _aspect_list(aspect_keywords))
+
+    def tags(low: Column) -> Column:
+        hits = F.filter("_asp", lambda a: F.exists(a["kw"], lambda k: F.contains(low, k)))
+        return F.transform(hits, lambda a: a["aspect"])
+
+    return tagged.withColumn(out, let(F.lower(text_col), tags)).drop("_asp")
 
 
 def aspect_mentions(enriched: DataFrame) -> DataFrame:

@@ -69,31 +69,38 @@ def _finish(rules: SentimentRules, s: Column, text: Column) -> Column:
     return let(s, normalise)
 
 
-def _shifted(arr: str, k: int) -> Column:
-    """``arr`` moved right by ``k`` places (nulls in front), same length."""
-    n = F.size(arr)
-    head = F.array_repeat(F.lit(None).cast("string"), k)
-    return F.slice(F.concat(head, F.slice(arr, 1, F.greatest(n - k, F.lit(0)))), 1, n)
-
-
-def _context(df: DataFrame, text_col: str, rules: SentimentRules) -> DataFrame:
-    """Per-row token context: each token with its lower-cased form and the
-    lower-cased tokens before it, zipped so that row-level lambdas read only
-    their own element (no quadratic lookups into the whole array)."""
-    toks = F.regexp_extract_all(F.col(text_col), F.lit(_TOKEN), 0)
-    window = max(1, rules.negation_window)
-    ctx = (
-        df.withColumn("_toks", toks)
-        .withColumn("_low", F.transform("_toks", lambda t: F.lower(t)))
-        .withColumn("_mixed", F.regexp_like(F.col(text_col), F.lit(r"\p{Ll}")))
-        .withColumn("_contrast", F.array_position("_low", rules.contrast_word))
-    )
-    for k in range(1, window + 1):
-        ctx = ctx.withColumn(f"_p{k}", _shifted("_low", k))
-    return ctx.withColumn("_ctx", F.arrays_zip("_toks", "_low", *[f"_p{k}" for k in range(1, window + 1)]))
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _prevs(low: Column, i: Column, rules: SentimentRules) -> list[Column]:
+    return [F.get(low, i - k) for k in range(1, max(1, rules.negation_window) + 1)]
+
+
+def inline_score(text: Column, lex: Column, rules: SentimentRules = SentimentRules()) -> Column:
+    """The text score of one review, with the lexicon as a map value ``lex``.
 
+    Token arrays, the contrast position and the case flag are bound once as
+    lambda arguments, so every per-token lookup is constant time.
+    """
+    mixed_case = F.regexp_like(text, F.lit(r"\p{Ll}"))
+
+    def over_tokens(toks: Column) -> Column:
+        def over_lower(low: Column) -> Column:
+            def with_context(ctx: Column) -> Column:
+                weights = F.transform(toks, lambda t, i: F.coalesce(
+                    _token_weight(rules, t, _prevs(low, i, rules), F.try_element_at(lex, F.get(low, i)), i + 1,
+                                  ctx["mixed"], ctx["contrast"]),
+                    F.lit(0.0)))
+                return F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w)
+
+            ctx = F.struct(mixed_case.alias("mixed"),
+                           F.array_position(low, rules.contrast_word).alias("contrast"))
+            return let(ctx, with_context)
 
-_CTX_COLS = ["_toks", "_low", "_mixed", "_contrast", "_ctx"]
+        return let(F.transform(toks, lambda t: F.lower(t)), over_lower)
+
+    return _finish(rules, let(_tokens(text), over_tokens), text)
 
 
 def _lexicon_map(lexicon: DataFrame) -> Column:
@@ -106,35 +113,32 @@ def _lexicon_map(lexicon: DataFrame) -> Column:
 def score_inline(df: DataFrame, lexicon: DataFrame, text_col: str = "review_text",
                  out: str = "text_sentiment", rules: SentimentRules = SentimentRules()) -> DataFrame:
     """Score with the lexicon held in each row as a map (small lexicons)."""
-    window = max(1, rules.negation_window)
-    ctx = _context(df, text_col, rules).withColumn("_lex", _lexicon_map(lexicon))
-    weights = F.transform(
-        "_ctx",
-        lambda x, i: F.coalesce(
-            _token_weight(rules, x["_toks"], [x[f"_p{k}"] for k in range(1, window + 1)],
-                          F.try_element_at(F.col("_lex"), x["_low"]), i + 1, F.col("_mixed"), F.col("_contrast")),
-            F.lit(0.0),
-        ),
-    )
-    s = F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w)
-    return ctx.withColumn(out, _finish(rules, s, F.col(text_col))).drop(
-        *_CTX_COLS, "_lex", *[f"_p{k}" for k in range(1, window + 1)])
+    with_lex = df.withColumn("_lex", _lexicon_map(lexicon))
+    return with_lex.withColumn(out, inline_score(F.col(text_col), F.col("_lex"), rules)).drop("_lex")
 
 
 def score_joined(df: DataFrame, lexicon: DataFrame, key: str = "seq", text_col: str = "review_text",
                  out: str = "text_sentiment", rules: SentimentRules = SentimentRules()) -> DataFrame:
     """Score with an equi-join of exploded tokens to the lexicon (large lexicons).
 
-    Only tokens found in the lexicon survive the join; their weights are summed
-    per review and joined back on ``key``, with 0 for reviews without hits.
+    Each token is exploded with its position, its preceding lower-cased tokens
+    and the review's contrast position; only tokens found in the lexicon
+    survive the join. Their weights are summed per review and joined back on
+    ``key``, with 0 for reviews without hits.
     """
     window = max(1, rules.negation_window)
-    ctx = _context(df.select(key, text_col), text_col, rules)
-    toks = ctx.select(key, "_mixed", "_contrast", F.posexplode("_ctx").alias("_i", "_x"))
-    lex = lexicon.select(F.lower("token").alias("_tok"), F.col("valence").alias("_v"))
-    hits = toks.join(lex, F.col("_x._low") == F.col("_tok")).select(
+    toks = df.select(key, _tokens(F.col(text_col)).alias("_toks"),
+                     F.regexp_like(F.col(text_col), F.lit(r"\p{Ll}")).alias("_mixed"))
+    toks = toks.withColumn("_low", F.transform("_toks", lambda t: F.lower(t))).withColumn(
+        "_contrast", F.array_position("_low", rules.contrast_word))
+    exploded = toks.select(key, "_low", "_mixed", "_contrast", F.posexplode("_toks").alias("_i", "_tok"))
+    exploded = exploded.select(key, "_mixed", "_contrast", "_i", "_tok",
+                               F.lower("_tok").alias("_key"),
+                               *[F.get(F.col("_low"), F.col("_i") - k).alias(f"_p{k}") for k in range(1, window + 1)])
+    lex = lexicon.select(F.lower("token").alias("_key"), F.col("valence").alias("_v"))
+    hits = exploded.join(lex, "_key").select(
         key,
-        _token_weight(rules, F.col("_x._toks"), [F.col(f"_x._p{k}") for k in range(1, window + 1)], F.col("_v"),
+        _token_weight(rules, F.col("_tok"), [F.col(f"_p{k}") for k in range(1, window + 1)], F.col("_v"),
                       F.col("_i") + 1, F.col("_mixed"), F.col("_contrast")).alias("_w"),
     )
     sums = hits.groupBy(key).agg(F.sum("_w").alias("_s"))

@@ -45,15 +45,19 @@ def phrase_array(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = Th
         F.split(F.col("norm_text"), " "),
         lambda w: (F.length(w) >= rules.min_word_length) & ~F.array_contains(F.col("_stop"), w),
     )
-    with_words = corpus.withColumn("_stop", _stop_list(stopwords)).withColumn("_w", kept)
-    uni = F.transform("_w", lambda w, i: F.struct(
-        (i + 1).cast("bigint").alias("pos"), F.lit(1).cast("bigint").alias("n"), w.alias("phrase")))
-    # Pairs of adjacent kept words; the lambdas read only their own elements.
-    m = F.greatest(F.size("_w") - 1, F.lit(0))
-    pairs = F.zip_with(F.slice("_w", 1, m), F.slice("_w", 2, m), lambda a, b: F.concat(a, F.lit(" "), b))
-    bi = F.transform(pairs, lambda p, i: F.struct(
-        (i + 1).cast("bigint").alias("pos"), F.lit(2).cast("bigint").alias("n"), p.alias("phrase")))
-    return with_words.withColumn("phrases", F.concat(uni, bi)).drop("_stop", "_w")
+
+    def phrases(words: Column) -> Column:
+        uni = F.transform(words, lambda w, i: F.struct(
+            (i + 1).cast("bigint").alias("pos"), F.lit(1).cast("bigint").alias("n"), w.alias("phrase")))
+        # Pairs of adjacent kept words.
+        m = F.greatest(F.size(words) - 1, F.lit(0))
+        pairs = F.zip_with(F.slice(words, 1, m), F.slice(words, 2, m), lambda a, b: F.concat(a, F.lit(" "), b))
+        bi = F.transform(pairs, lambda p, i: F.struct(
+            (i + 1).cast("bigint").alias("pos"), F.lit(2).cast("bigint").alias("n"), p.alias("phrase")))
+        return F.concat(uni, bi)
+
+    with_stop = corpus.withColumn("_stop", _stop_list(stopwords))
+    return with_stop.withColumn("phrases", text.let(kept, phrases)).drop("_stop")
 
 
 def review_ngrams(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFrame:
