@@ -47,3 +47,20 @@ def classify(df: DataFrame, title: str = "title") -> DataFrame:
         .withColumn("size_segment", size_segment(t))
         .withColumn("material", material(t))
     )
+
+
+def rule_sql(column: str, rules: Sequence[tuple[str, Sequence[str]]]) -> str:
+    """The same ordered rules as a DuckDB CASE expression."""
+    arms = " ".join(
+        "WHEN " + " OR ".join(f"contains(lower({column}), '{w}')" for w in words) + f" THEN '{label}'"
+        for label, words in rules)
+    return f"CASE {arms} ELSE NULL END"
+
+
+# Reference SQL (DuckDB) for the title classes.
+CLASSIFY_TYPE_SQL = f"SELECT seq, asin, {rule_sql('title', LUGGAGE_TYPE_RULES)} AS luggage_type FROM products"
+CLASSIFY_SIZE_SQL = f"SELECT seq, asin, {rule_sql('title', SIZE_SEGMENT_RULES)} AS size_segment FROM products"
+CLASSIFY_MATERIAL_SQL = (
+    "SELECT seq, asin, "
+    + rule_sql("title", [(w[:1].upper() + w[1:], (w,)) for w in MATERIAL_WORDS])
+    + " AS material FROM products")

@@ -35,3 +35,17 @@ def dedup_reviews(reviews: DataFrame) -> DataFrame:
 def distinct_rows(df: DataFrame, key: str = "seq") -> DataFrame:
     """One row per ``key`` for tables whose rows sharing the key are copies."""
     return first_per_key(df, [key], [key])
+
+
+# Reference SQL (DuckDB) for the first-row rules, over tables named as inputs.
+DEDUP_PRODUCTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY asin ORDER BY seq) AS rn FROM products
+) WHERE rn = 1
+"""
+
+DEDUP_REVIEWS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY asin, review_id ORDER BY seq) AS rn FROM reviews
+) WHERE rn = 1
+"""

@@ -76,3 +76,33 @@ def value_for_money(df: DataFrame, median: Column, w: ValueWeights = ValueWeight
         + F.coalesce(F.col("discount_pct"), F.lit(0.0)) * w.discount
         - F.coalesce(F.col("current_price"), median) / w.price_divisor
     )
+
+
+# Reference SQL (DuckDB) over the input tables.
+_FIRST_PRODUCTS = """
+WITH p AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY asin ORDER BY seq) AS rn FROM products
+  ) WHERE rn = 1
+)
+"""
+
+DISCOUNT_BACKFILL_SQL = _FIRST_PRODUCTS + """
+SELECT asin,
+       coalesce(discount_pct,
+                CASE WHEN list_price IS NOT NULL AND current_price IS NOT NULL AND list_price > 0
+                     THEN ((list_price - current_price) / list_price) * 100.0 END) AS discount_pct
+FROM p
+"""
+
+MEDIAN_PRICE_SQL = _FIRST_PRODUCTS + """
+SELECT median(current_price) AS median_price, count(current_price)::BIGINT AS n_priced FROM p
+"""
+
+PRICE_RANK_SQL = _FIRST_PRODUCTS + """
+SELECT asin, current_price,
+       CASE WHEN current_price IS NOT NULL
+            THEN row_number() OVER (PARTITION BY current_price IS NULL ORDER BY current_price, seq) END
+         ::BIGINT AS price_rank
+FROM p
+"""

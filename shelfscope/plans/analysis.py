@@ -26,14 +26,16 @@ from pyspark.sql import functions as F
 
 from shelfscope.config import DEFAULT, RESULT_TABLES, AnalysisConfig
 from shelfscope.operators import aspects, insights, reviews, summaries, themes
-from shelfscope.sources.storage import write_table
+from shelfscope.sources.storage import stable, write_table
 
 
 class Analysis:
     """Lazily built analysis graph over one snapshot of the input tables."""
 
     def __init__(self, products: DataFrame, reviews_df: DataFrame, lexicon: DataFrame,
-                 aspect_keywords: DataFrame, theme_stopwords: DataFrame, cfg: AnalysisConfig = DEFAULT):
+                 aspect_keywords: DataFrame, theme_stopwords: DataFrame, cfg: AnalysisConfig = DEFAULT,
+                 materialize: bool = False):
+        self.materialize = materialize
         self.products = products
         self.reviews = reviews_df
         self.lexicon = lexicon
@@ -42,9 +44,19 @@ class Analysis:
         self.cfg = cfg
 
     # review side
+    def _enriched(self) -> DataFrame:
+        return reviews.enrich_reviews(self.reviews, self.lexicon, self.aspect_keywords, self.cfg)
+
+    def _summary(self) -> DataFrame:
+        return summaries.product_summary(self.base_products, self.product_sentiment, self.product_themes,
+                                         self.cfg.value)
+
     @cached_property
     def reviews_enriched(self) -> DataFrame:
-        return reviews.enrich_reviews(self.reviews, self.lexicon, self.aspect_keywords, self.cfg)
+        """Scored reviews; with ``materialize`` they are computed once and kept in
+        the checkpoint folder, since every review-side table reads them."""
+        df = self._enriched()
+        return stable(df) if self.materialize else df
 
     @cached_property
     def aspect_mentions(self) -> DataFrame:
@@ -106,8 +118,8 @@ class Analysis:
 
     @cached_property
     def product_summary(self) -> DataFrame:
-        return summaries.product_summary(self.base_products, self.product_sentiment, self.product_themes,
-                                         self.cfg.value)
+        df = self._summary()
+        return stable(df) if self.materialize else df
 
     @cached_property
     def brand_rollup(self) -> DataFrame:
@@ -136,12 +148,12 @@ class Analysis:
         from the written copy; the inputs are only read.
         """
         written: dict[str, DataFrame] = {}
-        enriched = write_table(self.reviews_enriched, os.path.join(out_dir, "reviews_enriched"))
+        enriched = write_table(self._enriched(), os.path.join(out_dir, "reviews_enriched"))
         staged = Analysis(self.products, self.reviews, self.lexicon, self.aspect_keywords,
                           self.theme_stopwords, self.cfg)
         staged.__dict__["reviews_enriched"] = enriched
         written["reviews_enriched"] = enriched
-        summary = write_table(staged.product_summary, os.path.join(out_dir, "product_summary"))
+        summary = write_table(staged._summary(), os.path.join(out_dir, "product_summary"))
         staged.__dict__["product_summary"] = summary
         written["product_summary"] = summary
         for name in RESULT_TABLES[2:]:

@@ -20,7 +20,8 @@ from shelfscope.sources.tables import Inputs
 
 def analysis(spark: SparkSession, folder: str) -> Analysis:
     t = Inputs(spark, folder)
-    return Analysis(t.products, t.reviews, t.lexicon, t.aspect_keywords, t.theme_stopwords, DEFAULT)
+    return Analysis(t.products, t.reviews, t.lexicon, t.aspect_keywords, t.theme_stopwords, DEFAULT,
+                    materialize=True)
 
 
 def _distinct_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +74,7 @@ def normalize_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reviews_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(spark, folder, "reviews_enriched", analysis(spark, folder).reviews_enriched)
+    return _written(spark, folder, "reviews_enriched", analysis(spark, folder)._enriched())
 
 
 def aspect_mentions(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +147,7 @@ def classify_material(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(spark, folder, "product_summary", analysis(spark, folder).product_summary)
+    return _written(spark, folder, "product_summary", analysis(spark, folder)._summary())
 
 
 def join_product_sentiment(spark: SparkSession, folder: str) -> DataFrame:
