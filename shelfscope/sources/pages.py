@@ -294,7 +294,7 @@ def _details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows["price_text"].append(raw_text(select_one(page, PRICE)))
             rows["list_price_text"].append(raw_text(select_one(page, PAGE_LIST_PRICE)))
             rows["savings_text"].append(node_text(select_one(page, SAVINGS)))
-            rows["rating_text"].append(node_text(select_one(page, PAGE_RATING)))
+            rows["rating_text"].append(raw_text(select_one(page, PAGE_RATING)))
             rows["count_text"].append(raw_text(select_one(page, PAGE_COUNT)))
             rows["review_nodes"].append(_review_nodes(page))
         yield pa.RecordBatch.from_pydict(rows, schema=_arrow(PAGE_SCHEMA))

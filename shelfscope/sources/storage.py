@@ -9,6 +9,7 @@ tasks that ran on it. Result tables can be sent elsewhere with
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,9 +51,16 @@ def snapshot_dir(spark: SparkSession, source_folder: str) -> str:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` once in the checkpoint folder and cut its lineage.
+
+    The rows are written as Parquet in one job and read back, so later steps
+    (and task retries after a lost executor) start from the files. Unlike
+    ``DataFrame.checkpoint``, the input is computed only once.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "shelfscope-stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
