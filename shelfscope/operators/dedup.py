@@ -1,8 +1,8 @@
 """Keep the first row per key, where "first" follows an explicit order column.
 
 Spark tables have no row order, so ``dropDuplicates`` would keep an arbitrary
-row. ``min_by`` over a struct of the row picks the row with the least order
-value deterministically, and as an aggregate it combines map-side before the
+row. ``min_by`` picks the values of the row with the least order value
+deterministically, and as an aggregate it combines map-side before the
 shuffle, so repeated keys shrink before they move. Null keys form one group.
 """
 
@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
-    """One row per distinct ``keys``: the row with the least ``order`` value."""
-    cols = df.columns
+    """One row per distinct ``keys``: the row with the least ``order`` value.
+
+    Each column is its own ``min_by`` so that columns a caller never reads are
+    pruned before the scan; rows that tie on the order value must be copies.
+    """
     ordering = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_row"))
-    return picked.select(*[F.col("_row")[c].alias(c) for c in cols])
+    picked = df.groupBy(*keys).agg(*[F.min_by(F.col(c), ordering).alias(c) for c in df.columns if c not in keys])
+    return picked.select(*df.columns)
 
 
 def dedup_products(products: DataFrame) -> DataFrame:
@@ -33,8 +36,8 @@ def dedup_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per ``key`` for tables whose rows sharing the key are copies."""
-    return first_per_key(df, [key], [key])
+    """One row per ``key`` for tables whose rows sharing the key are exact copies."""
+    return df.dropDuplicates([key])
 
 
 # Reference SQL (DuckDB) for the first-row rules, over tables named as inputs.
