@@ -39,25 +39,38 @@ def _stop_list(stopwords: DataFrame) -> Column:
     return stopwords.select(F.collect_set(F.lower("word"))).scalar()
 
 
-def phrase_array(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFrame:
-    """Add ``phrases``: array of struct(pos, n, phrase) for every occurrence."""
-    kept = F.filter(
+def _kept_words(rules: ThemeRules) -> Column:
+    return F.filter(
         F.split(F.col("norm_text"), " "),
         lambda w: (F.length(w) >= rules.min_word_length) & ~F.array_contains(F.col("_stop"), w),
     )
 
+
+def _pairs(words: Column) -> Column:
+    """Adjacent kept words joined by a space."""
+    m = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, m), F.slice(words, 2, m), lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def phrase_array(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFrame:
+    """Add ``phrases``: array of struct(pos, n, phrase) for every occurrence."""
+
     def phrases(words: Column) -> Column:
         uni = F.transform(words, lambda w, i: F.struct(
             (i + 1).cast("bigint").alias("pos"), F.lit(1).cast("bigint").alias("n"), w.alias("phrase")))
-        # Pairs of adjacent kept words.
-        m = F.greatest(F.size(words) - 1, F.lit(0))
-        pairs = F.zip_with(F.slice(words, 1, m), F.slice(words, 2, m), lambda a, b: F.concat(a, F.lit(" "), b))
-        bi = F.transform(pairs, lambda p, i: F.struct(
+        bi = F.transform(_pairs(words), lambda p, i: F.struct(
             (i + 1).cast("bigint").alias("pos"), F.lit(2).cast("bigint").alias("n"), p.alias("phrase")))
         return F.concat(uni, bi)
 
     with_stop = corpus.withColumn("_stop", _stop_list(stopwords))
-    return with_stop.withColumn("phrases", text.let(kept, phrases)).drop("_stop")
+    return with_stop.withColumn("phrases", text.let(_kept_words(rules), phrases)).drop("_stop")
+
+
+def phrase_strings(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFrame:
+    """Add ``phrases``: every unigram and bigram occurrence as plain strings (for counting)."""
+    with_stop = corpus.withColumn("_stop", _stop_list(stopwords))
+    phrases = text.let(_kept_words(rules), lambda words: F.concat(words, _pairs(words)))
+    return with_stop.withColumn("phrases", phrases).drop("_stop")
 
 
 def review_ngrams(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFrame:
@@ -68,8 +81,8 @@ def review_ngrams(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = T
 
 def phrase_counts(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFrame:
     """Occurrences per (level, group_key, sentiment_bucket, phrase), levels 'asin' and 'brand'."""
-    occ = phrase_array(corpus, stopwords, rules).select(
-        "asin", "brand", "sentiment_bucket", F.explode("phrases.phrase").alias("phrase"))
+    occ = phrase_strings(corpus, stopwords, rules).select(
+        "asin", "brand", "sentiment_bucket", F.explode("phrases").alias("phrase"))
     base = occ.groupBy("asin", "brand", "sentiment_bucket", "phrase").agg(F.count(F.lit(1)).alias("occurrences"))
     by_asin = base.groupBy("asin", "sentiment_bucket", "phrase").agg(F.sum("occurrences").alias("occurrences"))
     by_brand = base.groupBy("brand", "sentiment_bucket", "phrase").agg(F.sum("occurrences").alias("occurrences"))

@@ -101,7 +101,10 @@ class Analysis:
 
     @cached_property
     def top_phrases(self) -> DataFrame:
-        return themes.top_phrases(self.phrase_ranking, self.cfg.themes)
+        """Accepted phrases of every group; kept once when materialising, since
+        both the product and the brand themes read them."""
+        df = themes.top_phrases(self.phrase_ranking, self.cfg.themes)
+        return stable(df) if self.materialize else df
 
     @cached_property
     def product_themes(self) -> DataFrame:
@@ -152,6 +155,7 @@ class Analysis:
         staged = Analysis(self.products, self.reviews, self.lexicon, self.aspect_keywords,
                           self.theme_stopwords, self.cfg)
         staged.__dict__["reviews_enriched"] = enriched
+        staged.__dict__["top_phrases"] = stable(staged.top_phrases)
         written["reviews_enriched"] = enriched
         summary = write_table(staged._summary(), os.path.join(out_dir, "product_summary"))
         staged.__dict__["product_summary"] = summary
