@@ -15,22 +15,27 @@ from shelfscope.config import DEFAULT, AnalysisConfig
 from shelfscope.operators import ingest
 from shelfscope.plans.analysis import Analysis, row_counts
 from shelfscope.sources import files
+from shelfscope.sources.storage import stable
 from shelfscope.sources.tables import PRODUCTS, REVIEWS
 
 
 class Ingest:
-    """The ingest graph over stored search and product pages."""
+    """The ingest graph over stored search and product pages.
+
+    Parsed cards and page details feed both the products and the reviews
+    table, so each is parsed once and kept in the checkpoint folder.
+    """
 
     def __init__(self, search_pages: DataFrame, product_pages: DataFrame, cfg: AnalysisConfig = DEFAULT):
         self.search_pages = search_pages
         self.product_pages = product_pages
         self.rules = cfg.ingest
-        self.cards = ingest.listings(search_pages)
+        self.cards = stable(ingest.listings(search_pages))
         self.eligible = ingest.eligible(self.cards)
         self.per_page = ingest.first_per_page(self.eligible)
         self.capped = ingest.capped(self.per_page, self.rules)
         self.kept = ingest.with_card_fields(self.capped, self.rules)
-        self.details = ingest.details(product_pages)
+        self.details = stable(ingest.details(product_pages))
         self.nodes = ingest.review_nodes(self.details, self.rules)
         self.valid = ingest.page_reviews(self.nodes)
         self.merged = ingest.merged(self.kept, self.details)

@@ -319,13 +319,22 @@ def _ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound: when the pages arrive in fewer partitions than the
+    cluster has cores (a few large files), spread them round-robin first."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def extract_cards(search_pages: DataFrame) -> DataFrame:
     """One raw row per result card: (seq, card_pos) with brand and card fields."""
     _ship_by_value()
-    return search_pages.select("seq", "brand", "html").mapInArrow(_cards, CARD_SCHEMA)
+    return _spread(search_pages.select("seq", "brand", "html")).mapInArrow(_cards, CARD_SCHEMA)
 
 
 def extract_pages(product_pages: DataFrame) -> DataFrame:
     """One raw row per product page, with every review node in document order."""
     _ship_by_value()
-    return product_pages.select("page_id", "asin", "fetched_at", "html").mapInArrow(_details, PAGE_SCHEMA)
+    return _spread(product_pages.select("page_id", "asin", "fetched_at", "html")).mapInArrow(_details, PAGE_SCHEMA)
