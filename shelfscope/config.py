@@ -69,6 +69,9 @@ class ThemeRules:
     per_brand: int = 5
     min_word_length: int = 2
     min_words: int = 2
+    # Stop lists up to this many words are tested by hash lookup; longer ones
+    # by a search of one array value.
+    inline_stopword_limit: int = 10_000
 
 
 # Ordered title rules: the first rule with any keyword inside the lower-cased

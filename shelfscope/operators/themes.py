@@ -7,8 +7,8 @@ Steps, each a Spark job over the whole review table:
 2. phrases: words of two or more characters outside the stop list, each a
    unigram, each adjacent pair of kept words a bigram (pairs bridge removed
    words); built with array functions inside the row;
-3. counts: occurrences per (asin, brand, bucket, phrase) aggregated map-side,
-   then rolled up to the product level and to the brand level;
+3. counts: occurrences per (level, group, bucket, phrase) for the product and
+   the brand level together, aggregated map-side before one shuffle;
 4. ranking: the most frequent ``vocabulary_cap`` phrases per group and
    bucket, ties by phrase; the ``row_number`` filter becomes a per-partition
    group limit before the shuffle, so a brand's long tail never moves;
@@ -35,14 +35,27 @@ def theme_corpus(enriched: DataFrame, rules: ThemeRules = ThemeRules()) -> DataF
     return normed.filter(F.regexp_count(F.col("norm_text"), F.lit("[a-z0-9]+")) >= rules.min_words)
 
 
-def _stop_list(stopwords: DataFrame) -> Column:
-    return stopwords.select(F.collect_set(F.lower("word"))).scalar()
+def _with_stop_test(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules):
+    """``(corpus, w -> Column)``: the test is true for a stop word.
 
+    A stop list of at most ``inline_stopword_limit`` words (the usual case) is
+    read once, after a size check, and becomes a literal hash-set test, so each
+    word costs one lookup. A longer list stays on the executors as one array
+    value per row (scalar subquery; drop ``_stop`` afterwards) searched per word.
+    """
+    words = stopwords.select(F.lower("word").alias("w")).distinct()
+    head = words.limit(rules.inline_stopword_limit + 1).collect()
+    if len(head) <= rules.inline_stopword_limit:
+        stop = sorted(r["w"] for r in head if r["w"] is not None)
+        return corpus, (lambda w: w.isin(*stop)) if stop else (lambda w: F.lit(False))
+    with_stop = corpus.withColumn("_stop", words.select(F.collect_set("w")).scalar())
+    return with_stop, lambda w: F.array_contains(F.col("_stop"), w)
 
-def _kept_words(rules: ThemeRules) -> Column:
+
+def _kept_words(is_stop, rules: ThemeRules) -> Column:
     return F.filter(
         F.split(F.col("norm_text"), " "),
-        lambda w: (F.length(w) >= rules.min_word_length) & ~F.array_contains(F.col("_stop"), w),
+        lambda w: (F.length(w) >= rules.min_word_length) & ~is_stop(w),
     )
 
 
@@ -62,15 +75,15 @@ def phrase_array(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = Th
             (i + 1).cast("bigint").alias("pos"), F.lit(2).cast("bigint").alias("n"), p.alias("phrase")))
         return F.concat(uni, bi)
 
-    with_stop = corpus.withColumn("_stop", _stop_list(stopwords))
-    return with_stop.withColumn("phrases", text.let(_kept_words(rules), phrases)).drop("_stop")
+    df, is_stop = _with_stop_test(corpus, stopwords, rules)
+    return df.withColumn("phrases", text.let(_kept_words(is_stop, rules), phrases)).drop("_stop")
 
 
 def phrase_strings(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFrame:
     """Add ``phrases``: every unigram and bigram occurrence as plain strings (for counting)."""
-    with_stop = corpus.withColumn("_stop", _stop_list(stopwords))
-    phrases = text.let(_kept_words(rules), lambda words: F.concat(words, _pairs(words)))
-    return with_stop.withColumn("phrases", phrases).drop("_stop")
+    df, is_stop = _with_stop_test(corpus, stopwords, rules)
+    phrases = text.let(_kept_words(is_stop, rules), lambda words: F.concat(words, _pairs(words)))
+    return df.withColumn("phrases", phrases).drop("_stop")
 
 
 def review_ngrams(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFrame:
@@ -80,16 +93,23 @@ def review_ngrams(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = T
 
 
 def phrase_counts(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFrame:
-    """Occurrences per (level, group_key, sentiment_bucket, phrase), levels 'asin' and 'brand'."""
+    """Occurrences per (level, group_key, sentiment_bucket, phrase), levels 'asin' and 'brand'.
+
+    Each occurrence is counted once for its product and once for its brand in
+    a single aggregation: partial counts fold inside each map task (so a hot
+    product or brand shrinks to one row per phrase per task) and one shuffle
+    on (level, group_key, bucket, phrase) finishes them.
+    """
     occ = phrase_strings(corpus, stopwords, rules).select(
-        "asin", "brand", "sentiment_bucket", F.explode("phrases").alias("phrase"))
-    base = occ.groupBy("asin", "brand", "sentiment_bucket", "phrase").agg(F.count(F.lit(1)).alias("occurrences"))
-    by_asin = base.groupBy("asin", "sentiment_bucket", "phrase").agg(F.sum("occurrences").alias("occurrences"))
-    by_brand = base.groupBy("brand", "sentiment_bucket", "phrase").agg(F.sum("occurrences").alias("occurrences"))
-    return by_asin.select(F.lit("asin").alias("level"), F.col("asin").alias("group_key"), "sentiment_bucket",
-                          "phrase", "occurrences").unionByName(
-        by_brand.select(F.lit("brand").alias("level"), F.col("brand").alias("group_key"), "sentiment_bucket",
-                        "phrase", "occurrences"))
+        F.explode(F.array(
+            F.struct(F.lit("asin").alias("level"), F.col("asin").alias("group_key")),
+            F.struct(F.lit("brand").alias("level"), F.col("brand").alias("group_key")),
+        )).alias("g"),
+        "sentiment_bucket", "phrases")
+    per_group = occ.select(F.col("g.level").alias("level"), F.col("g.group_key").alias("group_key"),
+                           "sentiment_bucket", F.explode("phrases").alias("phrase"))
+    return per_group.groupBy("level", "group_key", "sentiment_bucket", "phrase").agg(
+        F.count(F.lit(1)).alias("occurrences"))
 
 
 def phrase_ranking(counts: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFrame:

@@ -75,3 +75,19 @@ def test_summary_sentence_fallbacks(spark):
     got = [r["s"] for r in df.select(themes.summary_sentence(F.col("p"), F.col("c")).alias("s")).collect()]
     assert got == ["Customers most often praise a, b; complaints center on isolated issues.",
                    "Customers most often praise overall usability; complaints center on c."]
+
+
+def test_long_stop_list_path_matches_hash_lookup(spark):
+    # Made-up review texts for the test.
+    rows = [(1, "P1", "B", "Positive", "the wheels are smooth and the handle is sturdy"),
+            (2, "P2", "B", "Negative", "is the zip is broke and the lock")]
+    corpus = spark.createDataFrame(rows, "seq long, asin string, brand string, sentiment_bucket string, norm_text string")
+    stopwords = spark.createDataFrame([("the",), ("AND",), ("is",)], "word string")
+    short = ThemeRules()
+    long_ = ThemeRules(inline_stopword_limit=1)
+
+    def counts(rules):
+        return sorted(tuple(r) for r in themes.phrase_counts(corpus, stopwords, rules).collect())
+
+    assert counts(short) == counts(long_)
+    assert ("asin", "P2", "Negative", "zip broke", 1) in counts(long_)
