@@ -26,20 +26,32 @@ def join_product_sentiment(base: DataFrame, per_product: DataFrame) -> DataFrame
     return base.join(per_product, "asin", "left")
 
 
-def product_summary(base: DataFrame, per_product: DataFrame, product_themes: DataFrame,
-                    weights: ValueWeights = ValueWeights()) -> DataFrame:
-    """All product columns, classes, review measures, band, value score, themes."""
+def product_measures(base: DataFrame, per_product: DataFrame, weights: ValueWeights = ValueWeights()) -> DataFrame:
+    """All product columns, classes, review measures, price band and value score."""
     cols = base.columns
     with_sent = join_product_sentiment(classify.classify(base), per_product)
     ranked = pricing.price_band(pricing.price_rank(with_sent))
     median = pricing.median_price(ranked).select("median_price")
     valued = ranked.join(F.broadcast(median), how="cross").withColumn(
         "value_for_money_score", pricing.value_for_money(ranked, F.col("median_price"), weights))
-    themed = valued.join(product_themes, "asin", "left")
-    return themed.select(
-        *cols, "luggage_type", "size_segment", "material", *SENTIMENT_MEASURES,
-        "price_band", "value_for_money_score", "top_praise_themes", "top_complaint_themes", "review_summary",
-    )
+    return valued.select(*cols, "luggage_type", "size_segment", "material", *SENTIMENT_MEASURES,
+                         "price_band", "value_for_money_score")
+
+
+def attach_product_themes(measures: DataFrame, product_themes: DataFrame) -> DataFrame:
+    """Product measures with praise, complaint and summary texts.
+
+    ``product_themes`` has one row per asin, so a reader that uses no theme
+    column lets the optimizer drop this join and the theme mining under it.
+    """
+    return measures.join(product_themes, "asin", "left").select(
+        *measures.columns, "top_praise_themes", "top_complaint_themes", "review_summary")
+
+
+def product_summary(base: DataFrame, per_product: DataFrame, product_themes: DataFrame,
+                    weights: ValueWeights = ValueWeights()) -> DataFrame:
+    """All product columns, classes, review measures, band, value score, themes."""
+    return attach_product_themes(product_measures(base, per_product, weights), product_themes)
 
 
 def brand_rollup(summary: DataFrame) -> DataFrame:

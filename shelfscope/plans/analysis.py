@@ -48,8 +48,7 @@ class Analysis:
         return reviews.enrich_reviews(self.reviews, self.lexicon, self.aspect_keywords, self.cfg)
 
     def _summary(self) -> DataFrame:
-        return summaries.product_summary(self.base_products, self.product_sentiment, self.product_themes,
-                                         self.cfg.value)
+        return summaries.attach_product_themes(self.product_measures, self.product_themes)
 
     @cached_property
     def reviews_enriched(self) -> DataFrame:
@@ -119,6 +118,19 @@ class Analysis:
     def base_products(self) -> DataFrame:
         return summaries.base_products(self.products)
 
+    @cached_property
+    def product_measures(self) -> DataFrame:
+        """Product summary without themes; kept once when materialising, since
+        the summary, the brand rollup and the dashboard views read it."""
+        df = summaries.product_measures(self.base_products, self.product_sentiment, self.cfg.value)
+        return stable(df) if self.materialize else df
+
+    @cached_property
+    def themed_products(self) -> DataFrame:
+        """The product summary as a plan over the kept measures: readers that
+        use no theme column never run the theme mining."""
+        return self._summary()
+
     @cached_property
     def product_summary(self) -> DataFrame:
         df = self._summary()
@@ -126,7 +138,7 @@ class Analysis:
 
     @cached_property
     def brand_rollup(self) -> DataFrame:
-        return summaries.brand_rollup(self.product_summary)
+        return summaries.brand_rollup(self.product_measures)
 
     @cached_property
     def brand_summary(self) -> DataFrame:
@@ -159,6 +171,7 @@ class Analysis:
         written["reviews_enriched"] = enriched
         summary = write_table(staged._summary(), os.path.join(out_dir, "product_summary"))
         staged.__dict__["product_summary"] = summary
+        staged.__dict__["product_measures"] = summary
         written["product_summary"] = summary
         for name in RESULT_TABLES[2:]:
             written[name] = write_table(staged.table(name), os.path.join(out_dir, name))

@@ -124,7 +124,7 @@ def price_band(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def value_for_money(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis(spark, folder).product_summary.select("asin", "value_for_money_score")
+    return analysis(spark, folder).product_measures.select("asin", "value_for_money_score")
 
 
 def product_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +163,7 @@ def join_product_themes(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_label(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.operators import views
-    s = analysis(spark, folder).product_summary
+    s = analysis(spark, folder).product_measures
     return s.select("asin", "avg_sentiment_score", views.sentiment_label(F.col("avg_sentiment_score"))
                     .alias("sentiment_label"))
 
@@ -273,7 +273,7 @@ def views(spark: SparkSession, folder: str) -> "Views":
     """Views over a freshly computed analysis of ``folder``."""
     from shelfscope.operators.views import Views
     a = analysis(spark, folder)
-    return Views(Inputs(spark, folder).view_selections, a.product_summary, a.reviews_enriched,
+    return Views(Inputs(spark, folder).view_selections, a.themed_products, a.reviews_enriched,
                  a.brand_summary, a.aspect_summary, a.overview)
 
 
@@ -329,12 +329,12 @@ def product_card(spark: SparkSession, folder: str) -> DataFrame:
 
 def facet_values(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.operators.views import facet_values as facets
-    return facets(analysis(spark, folder).product_summary)
+    return facets(analysis(spark, folder).product_measures)
 
 
 def facet_bounds(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.operators.views import facet_bounds as bounds
-    return bounds(analysis(spark, folder).product_summary)
+    return bounds(analysis(spark, folder).product_measures)
 
 
 # Ingest from stored pages -----------------------------------------------------
