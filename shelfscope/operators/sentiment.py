@@ -14,13 +14,15 @@ over a replaceable ``(token, valence)`` lexicon table:
 * the sum ``s`` is normalised to ``s / sqrt(s^2 + alpha)``.
 
 A small lexicon (the usual case: a few thousand words) is turned into one
-map value by a scalar subquery and looked up inside each row, so scoring is a
-narrow projection with no shuffle. A large lexicon is joined to the exploded
+map value by a scalar subquery and looked up inside each row, behind a
+hash-set test of its words, so scoring is a narrow projection with no shuffle. A large lexicon is joined to the exploded
 tokens instead, and the per-review sums are joined back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,19 +79,27 @@ def _prevs(low: Column, i: Column, rules: SentimentRules) -> list[Column]:
     return [F.get(low, i - k) for k in range(1, max(1, rules.negation_window) + 1)]
 
 
-def inline_score(text: Column, lex: Column, rules: SentimentRules = SentimentRules()) -> Column:
+def inline_score(text: Column, lex: Column, rules: SentimentRules = SentimentRules(),
+                 known: Sequence[str] | None = None) -> Column:
     """The text score of one review, with the lexicon as a map value ``lex``.
 
     Token arrays, the contrast position and the case flag are bound once as
-    lambda arguments, so every per-token lookup is constant time.
+    lambda arguments. A map lookup scans the map's keys, so when the lexicon's
+    words are given as ``known`` a hash-set test comes first and most tokens
+    (which are not sentiment words) never reach the map.
     """
+
+    def valence(tok: Column) -> Column:
+        hit = F.try_element_at(lex, tok)
+        return F.when(tok.isin(*known), hit) if known else hit
+
     mixed_case = F.regexp_like(text, F.lit(r"\p{Ll}"))
 
     def over_tokens(toks: Column) -> Column:
         def over_lower(low: Column) -> Column:
             def with_context(ctx: Column) -> Column:
                 weights = F.transform(toks, lambda t, i: F.coalesce(
-                    _token_weight(rules, t, _prevs(low, i, rules), F.try_element_at(lex, F.get(low, i)), i + 1,
+                    _token_weight(rules, t, _prevs(low, i, rules), valence(F.get(low, i)), i + 1,
                                   ctx["mixed"], ctx["contrast"]),
                     F.lit(0.0)))
                 return F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w)
@@ -112,9 +122,17 @@ def _lexicon_map(lexicon: DataFrame) -> Column:
 
 def score_inline(df: DataFrame, lexicon: DataFrame, text_col: str = "review_text",
                  out: str = "text_sentiment", rules: SentimentRules = SentimentRules()) -> DataFrame:
-    """Score with the lexicon held in each row as a map (small lexicons)."""
+    """Score with the lexicon held in each row as a map (small lexicons).
+
+    The lexicon's words are also read once, at most ``inline_lexicon_limit``
+    of them, for the hash-set pre-check; a longer lexicon is scored without it.
+    """
+    words = lexicon.select(F.lower("token").alias("w")).distinct().limit(rules.inline_lexicon_limit + 1).collect()
+    known = sorted(r["w"] for r in words if r["w"] is not None)
+    if len(words) > rules.inline_lexicon_limit or not known:
+        known = None
     with_lex = df.withColumn("_lex", _lexicon_map(lexicon))
-    return with_lex.withColumn(out, inline_score(F.col(text_col), F.col("_lex"), rules)).drop("_lex")
+    return with_lex.withColumn(out, inline_score(F.col(text_col), F.col("_lex"), rules, known)).drop("_lex")
 
 
 def score_joined(df: DataFrame, lexicon: DataFrame, key: str = "seq", text_col: str = "review_text",
