@@ -54,3 +54,18 @@ def test_leaders_rank_nulls_last_and_ties_by_brand(spark):
     assert text["Anomaly"].startswith("Y has the most")
     empty = df.filter(F.lit(False))
     assert insights.insights(empty, counts).count() == 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_readers_without_theme_columns_skip_theme_mining(spark, small):
+    a = _analysis(spark, small)
+    themed = a.themed_products
+    assert "phrase" in _plan(themed.select("asin", "top_praise_themes"))
+    assert "phrase" not in _plan(themed.select("asin", "brand", "current_price", "luggage_type"))
+    assert "phrase" not in _plan(a.brand_rollup)
+    views = jobs.views(spark, small)
+    assert "phrase" not in _plan(views.filter_reviews())
+    assert "phrase" not in _plan(views.product_titles())
