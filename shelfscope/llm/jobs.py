@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.llm import chat, contamination, licenses
+from shelfscope.llm import contamination, licenses
+from shelfscope.llm.near_copies import near_copies
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +23,6 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return contamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
-def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of all conversations after formatting and reading back."""
-    return chat.digests(chat.format_conversations(_table(spark, folder, "conversations")))
+def document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents and the one that stays of each."""
+    return near_copies(_table(spark, folder, "documents"))
