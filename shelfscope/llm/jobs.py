@@ -3,9 +3,12 @@ input tables (``<folder>/<table>.parquet``) and returns a DataFrame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from shelfscope.llm import contamination, licenses
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfscope.llm import bpe, contamination, language, licenses
 from shelfscope.llm.near_copies import near_copies
 
 
@@ -26,3 +29,27 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents and the one that stays of each."""
     return near_copies(_table(spark, folder, "documents"))
+
+
+def _fold(of: int) -> Column:
+    """A document's fold, from the checksum of its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % of
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    documents = _table(spark, folder, "documents")
+    model = language.train(documents.where(_fold(5) != 0))
+    texts = documents.select("doc_id", (_fold(5) == 0).alias("held_out"), "text")
+    return language.identify(texts, model).drop("text")
+
+
+def rank_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
+    """A tokenizer's rank file; the folder defaults to ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded again."""
+    return bpe.round_trip(_table(spark, folder, "documents"), rank_file())

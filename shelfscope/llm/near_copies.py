@@ -12,9 +12,11 @@ with the smallest id of each component stays.
 2. In each band, members are paired with the smallest and the largest id only,
    never with each other. Sketches that differ too much end a pair; the others
    are checked on their full shingle sets.
-3. Pairs in a band that step 2 left in different components are compared by
-   sketch, and those that look similar are checked as well. No link is lost,
-   and large groups of copies, joined in step 2, produce no pairs here.
+3. Where a band still holds several components, its members are compared across
+   them, by a parity bitmap of the whole shingle set. The XOR of two bitmaps has
+   at most as many bits as the sets have differing shingles, so it rules out
+   pairs below the threshold without ever ruling out a link. What remains is
+   checked in full. Large groups of copies, joined in step 2, add nothing here.
 
 Shingles, samples and sets are computed for whole texts on the executors; the
 driver sees row counts and a bit table of fixed size.
@@ -44,6 +46,7 @@ BANDS, ROWS = 32, 4
 SKETCH_WORDS = 8
 #: At the threshold sketches differ in 57 bits on average, with a deviation of 9.
 MOST_DIFFERENT_BITS = 102
+PARITY_BITS = 2048
 BLOCK = 4096
 FILTER_WORDS = 1 << 16
 
@@ -91,6 +94,16 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
 
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = shingle_sets(batch.column(1))
+        flips = (np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1 for s in sets)
+        bitmaps = [np.packbits(f.astype(np.uint8)).view(np.int64) for f in flips]
+        yield pa.RecordBatch.from_arrays([
+            batch.column(0), pa.array([len(s) for s in sets], pa.int32()),
+            pa.array(bitmaps, pa.list_(pa.int64()))], names=["id", "size", "parity"])
+
+
 def _one_of(ids: DataFrame) -> Column:
     """A test that holds for every document in ``ids`` and, as long as these are
     few, for hardly any other. The bit table behind it has a fixed size."""
@@ -109,6 +122,13 @@ def _different_bits() -> Column:
     return sum(F.bit_count(F.get("sketch_a", i).bitwiseXOR(F.get("sketch_b", i))) for i in range(SKETCH_WORDS))
 
 
+def _may_be_linked() -> Column:
+    """Whether two whole sets can be similar enough, from their sizes and parity bitmaps."""
+    differing = F.aggregate(
+        F.zip_with("parity_a", "parity_b", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
+    return (100 + SIMILARITY_PERCENT) * differing <= (100 - SIMILARITY_PERCENT) * (F.col("size_a") + F.col("size_b"))
+
+
 def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
     pairs = stable(pairs)
@@ -145,12 +165,15 @@ def near_copies(documents: DataFrame) -> DataFrame:
         "band", "id", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("band")
-    open_members = stable(placed.join(mixed, "band", "left_semi").join(
-        sketches.withColumnRenamed("doc_id", "id"), "id"))
-    end = lambda c: open_members.select(
-        "band", F.col("id").alias(c), F.col("sketch").alias(f"sketch_{c}"), F.col("component").alias(f"in_{c}"))
+    open_members = stable(placed.join(mixed, "band", "left_semi"))
+    ids = open_members.select(F.col("id").alias("doc_id")).distinct()
+    parities = texts.where(_one_of(ids)).mapInArrow(_parities, "id bigint, size int, parity array<bigint>")
+    compared = stable(open_members.join(parities, "id"))
+    end = lambda c: compared.select(
+        "band", F.col("id").alias(c), F.col("component").alias(f"in_{c}"),
+        F.col("size").alias(f"size_{c}"), F.col("parity").alias(f"parity_{c}"))
     rest = end("a").join(end("b"), "band").where(
-        (F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")) & (_different_bits() <= MOST_DIFFERENT_BITS))
+        (F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")) & _may_be_linked())
     second = _linked(rest.select("a", "b").distinct(), texts)
     whole = components(first.union(second))
 
