@@ -85,20 +85,20 @@ def word_hashes(texts: pa.Array, word: np.ndarray = BLANKS) -> tuple[np.ndarray,
     return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), counts
 
 
-def shingle_set(words: np.ndarray) -> np.ndarray:
-    """The distinct shingles of one text, sorted. A text with fewer words than a
-    shingle has its whole sequence as the only one; no words, no shingle."""
+def shingles(words: np.ndarray) -> np.ndarray:
+    """The shingles of one text in order. A text with fewer words than a shingle has
+    its whole sequence as the only one; no words, no shingle."""
     if not len(words):
         return words
     size = min(SHINGLE, len(words))
     total = np.zeros(len(words) - size + 1, np.uint64)
     for j in range(size):
         total += words[j:len(words) - size + 1 + j] * _PLACE[j]
-    return np.unique(mix(total + np.uint64(size)))
+    return mix(total + np.uint64(size))
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The shingle set of every text of a column."""
     hashes, counts = word_hashes(texts)
     ends = np.cumsum(counts)
-    return [shingle_set(hashes[end - n:end]) for end, n in zip(ends, counts)]
+    return [np.unique(shingles(hashes[end - n:end])) for end, n in zip(ends, counts)]

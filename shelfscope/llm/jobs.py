@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, contamination, language, licenses
+from shelfscope.llm import bpe, contamination, language, licenses, main_text, neighbours, toxicity
+from shelfscope.llm.line_dedup import without_repeated_lines
 from shelfscope.llm.near_copies import near_copies
 
 
@@ -53,3 +54,27 @@ def rank_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") ->
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again."""
     return bpe.round_trip(_table(spark, folder, "documents"), rank_file())
+
+
+def cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones."""
+    return without_repeated_lines(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored page."""
+    return main_text.main_text(_table(spark, folder, "pages"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    lexicon = toxicity.train(documents.where(_fold(3) != 1).select("doc_id", "text").join(labels, "doc_id"))
+    texts = documents.select("doc_id", (_fold(3) == 1).alias("held_out"), "text")
+    return toxicity.score(texts, lexicon).drop("text")

@@ -94,35 +94,44 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which every shingle of a set flips one bit."""
+    flips = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = shingle_sets(batch.column(1))
-        flips = (np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1 for s in sets)
-        bitmaps = [np.packbits(f.astype(np.uint8)).view(np.int64) for f in flips]
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array([len(s) for s in sets], pa.int32()),
-            pa.array(bitmaps, pa.list_(pa.int64()))], names=["id", "size", "parity"])
+            pa.array([parity(s) for s in sets], pa.list_(pa.int64()))], names=["id", "size", "parity"])
 
 
-def _one_of(ids: DataFrame) -> Column:
-    """A test that holds for every document in ``ids`` and, as long as these are
-    few, for hardly any other. The bit table behind it has a fixed size."""
-    slot = lambda c: F.xxhash64(c).bitwiseAND(F.lit(FILTER_WORDS * 64 - 1))
-    bits = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot("doc_id").bitwiseAND(F.lit(63)).cast("int"))
+def bit_table(rows: DataFrame, column: str) -> list[int]:
+    """The low bits of all values of a column of hashes or keys, as set bits in a
+    table of fixed size."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(column).bitwiseAND(F.lit(63)).cast("int"))
+    word = F.shiftright(F.col(column), 6).bitwiseAND(F.lit(FILTER_WORDS - 1))
     table = [0] * FILTER_WORDS
-    for row in ids.groupBy(F.shiftright(slot("doc_id"), 6).alias("word")).agg(F.bit_or(bits).alias("bits")).collect():
+    for row in rows.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).collect():
         table[row.word] = row.bits
+    return table
+
+
+def in_table(table: list[int], column: str) -> Column:
+    """A test that holds for every value in the table and, as long as these are few,
+    for hardly any other."""
     words = F.from_json(F.lit(str(table)), "array<bigint>")
-    return F.call_function(
-        "getbit", F.get(words, F.shiftright(slot("doc_id"), 6).cast("int")),
-        slot("doc_id").bitwiseAND(F.lit(63)).cast("int")) == 1
+    word = F.shiftright(F.col(column), 6).bitwiseAND(F.lit(FILTER_WORDS - 1)).cast("int")
+    return F.call_function("getbit", F.get(words, word), F.col(column).bitwiseAND(F.lit(63)).cast("int")) == 1
 
 
 def _different_bits() -> Column:
     return sum(F.bit_count(F.get("sketch_a", i).bitwiseXOR(F.get("sketch_b", i))) for i in range(SKETCH_WORDS))
 
 
-def _may_be_linked() -> Column:
+def may_be_linked() -> Column:
     """Whether two whole sets can be similar enough, from their sizes and parity bitmaps."""
     differing = F.aggregate(
         F.zip_with("parity_a", "parity_b", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
@@ -133,7 +142,7 @@ def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
     pairs = stable(pairs)
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = documents.where(_one_of(ids)).mapInArrow(_full_sets, "doc_id bigint, shingles array<bigint>")
+    sets = documents.where(in_table(bit_table(ids, "doc_id"), "doc_id")).mapInArrow(_full_sets, "doc_id bigint, shingles array<bigint>")
     sets = stable(sets.join(ids, "doc_id", "left_semi"))
     side = lambda c: sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select(
@@ -167,13 +176,13 @@ def near_copies(documents: DataFrame) -> DataFrame:
         "low < high").select("band")
     open_members = stable(placed.join(mixed, "band", "left_semi"))
     ids = open_members.select(F.col("id").alias("doc_id")).distinct()
-    parities = texts.where(_one_of(ids)).mapInArrow(_parities, "id bigint, size int, parity array<bigint>")
+    parities = texts.where(in_table(bit_table(ids, "doc_id"), "doc_id")).mapInArrow(_parities, "id bigint, size int, parity array<bigint>")
     compared = stable(open_members.join(parities, "id"))
     end = lambda c: compared.select(
         "band", F.col("id").alias(c), F.col("component").alias(f"in_{c}"),
         F.col("size").alias(f"size_{c}"), F.col("parity").alias(f"parity_{c}"))
     rest = end("a").join(end("b"), "band").where(
-        (F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")) & _may_be_linked())
+        (F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")) & may_be_linked())
     second = _linked(rest.select("a", "b").distinct(), texts)
     whole = components(first.union(second))
 
