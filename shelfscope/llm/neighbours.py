@@ -32,11 +32,11 @@ from shelfscope.sources.storage import stable
 
 SAMPLE = 20_000
 LISTS = 64
-PROBES = 24
+PROBES = 44
 PART = 4_000
 QUERIES = 500
 BLOCK = 16
-CONFIDENCE = 2.1
+CONFIDENCE = 3.0
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ one pass however large the lexicon. Matches inside an exception phrase, such as
 of the text, which counts by its logarithm.
 
 ``train`` adds entries to the general ones: words and word beginnings that stand
-out in labelled toxic texts by a likelihood-ratio test. It learns from at most
-about ``SAMPLE`` labelled texts, chosen by a hash of the text.
+out in labelled toxic texts by a likelihood-ratio test. One at a time, it takes the
+one found in most toxic texts that no entry explains yet, so words that merely stand
+beside an insult are left out. It learns from at most about ``SAMPLE`` labelled texts,
+chosen by a hash of the text.
 
 A null or empty text has score 0. Rows are judged one by one, so repeated rows
 get equal results. All columns of the input are kept.
@@ -31,12 +33,12 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 SAMPLE = 20_000
 ENTRIES = 20_000
-#: Smallest likelihood-ratio statistic of a learned entry; chance reaches it once in 45,000 tries.
-EVIDENCE = 18.0
+#: Smallest likelihood-ratio statistic of a learned entry; chance reaches it once in two million tries.
+EVIDENCE = 25.0
 #: A learned entry occurs in at least this share of toxic texts among all that have it.
 PURITY = 0.9
 STEMS = range(4, 8)
-LENGTH_WEIGHT = 0.02
+LENGTH_WEIGHT = 0.01
 TOXIC_FROM = 0.7
 
 #: General insults with their weights.
@@ -73,15 +75,18 @@ def fold(text: str) -> str:
     return f" {_GAPS.sub(' ', plain).strip()} "
 
 
+def _terms(text: str | None) -> set[str]:
+    """The words of a text, each with a blank after it, and their beginnings."""
+    words = set(fold(text or "").split())
+    return {f"{w} " for w in words} | {w[:n] for w in words for n in STEMS if len(w) >= n}
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and other texts each word and word beginning occurs."""
     counts = Counter(), Counter()
     for batch in batches:
         for toxic, text in zip(batch.column(0), batch.column(1)):
-            words = set(fold(text.as_py() or "").split())
-            found = {w + " " for w in words} | {w[:n] for w in words for n in STEMS if len(w) >= n}
-            found.add("")       # counts the texts themselves
-            counts[toxic.as_py()].update(found)
+            counts[toxic.as_py()].update(_terms(text.as_py()) | {""})   # the empty term counts the texts
     for toxic, by_term in enumerate(counts):
         yield pa.RecordBatch.from_arrays([
             pa.array(by_term.keys(), pa.string()),
@@ -112,12 +117,18 @@ def train(labelled: DataFrame) -> dict[str, float]:
     if texts is None or not texts.toxic or not texts.other:
         return lexicon
     share = texts.toxic / (texts.toxic + texts.other)
-    learned = {r.term for r in rows if r.term and _evidence(r.toxic, r.other, share) >= EVIDENCE}
-    for term in learned:
-        word = term.strip()
-        if not any(word[:n] in learned for n in STEMS if n < len(term)):
-            lexicon[term] = 1.0
-    return lexicon
+    fewest = EVIDENCE / (2 * math.log(1 / share))
+    telling = {r.term for r in rows if r.term and _evidence(r.toxic, r.other, share) >= EVIDENCE}
+    general = _automaton(lexicon)
+    unexplained = [
+        _terms(text) & telling for (text,) in sample.where("toxic = 1").select("text").collect() if not weigh(text, general)]
+    while True:
+        covers = Counter(term for terms in unexplained for term in terms)
+        term, n = min(covers.items(), key=lambda c: (-c[1], len(c[0]), c[0]), default=("", 0))
+        if n < fewest:
+            return lexicon
+        lexicon[term] = 1.0
+        unexplained = [terms for terms in unexplained if term not in terms]
 
 
 def _automaton(lexicon: dict[str, float]) -> ahocorasick.Automaton:
