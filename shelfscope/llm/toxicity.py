@@ -37,6 +37,8 @@ ENTRIES = 20_000
 EVIDENCE = 25.0
 #: A learned entry occurs in at least this share of toxic texts among all that have it.
 PURITY = 0.9
+#: An entry must explain this many texts that no other one does.
+FEWEST = 3
 STEMS = range(4, 8)
 LENGTH_WEIGHT = 0.01
 TOXIC_FROM = 0.7
@@ -117,7 +119,6 @@ def train(labelled: DataFrame) -> dict[str, float]:
     if texts is None or not texts.toxic or not texts.other:
         return lexicon
     share = texts.toxic / (texts.toxic + texts.other)
-    fewest = EVIDENCE / (2 * math.log(1 / share))
     telling = {r.term for r in rows if r.term and _evidence(r.toxic, r.other, share) >= EVIDENCE}
     general = _automaton(lexicon)
     unexplained = [
@@ -125,7 +126,7 @@ def train(labelled: DataFrame) -> dict[str, float]:
     while True:
         covers = Counter(term for terms in unexplained for term in terms)
         term, n = min(covers.items(), key=lambda c: (-c[1], len(c[0]), c[0]), default=("", 0))
-        if n < fewest:
+        if n < FEWEST:
             return lexicon
         lexicon[term] = 1.0
         unexplained = [terms for terms in unexplained if term not in terms]
