@@ -23,6 +23,7 @@ one document and get the same result. All columns of the input are kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +41,13 @@ LINES = "doc_id bigint, text_key bigint, line int, set_key bigint, size int, pre
 
 def _long_lines(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
     """Row, line number and word hashes of every line that is long enough."""
-    for row, text in enumerate(texts):
-        hashes, counts = word_hashes(pa.array((text.as_py() or "").split("\n"), pa.string()))
-        ends = np.cumsum(counts)
-        for line in np.flatnonzero(counts >= SHINGLE):
-            yield row, int(line), hashes[ends[line] - counts[line]:ends[line]]
+    lines = [(text.as_py() or "").split("\n") for text in texts]
+    hashes, counts = word_hashes(pa.array(chain.from_iterable(lines), pa.string()))
+    rows = np.repeat(np.arange(len(lines)), [len(own) for own in lines])
+    numbers = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    ends = np.cumsum(counts)
+    for at in np.flatnonzero(counts >= SHINGLE):
+        yield int(rows[at]), int(numbers[at]), hashes[ends[at] - counts[at]:ends[at]]
 
 
 def _set_key(distinct: np.ndarray) -> int:
