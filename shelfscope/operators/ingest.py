@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfscope.config import IngestRules
 from shelfscope.functions import fields
 from shelfscope.operators import classify, dedup
+from shelfscope.operators.ranking import ordered_number
 from shelfscope.sources import pages
 
 
@@ -140,16 +141,14 @@ def merged(kept_cards: DataFrame, page_details: DataFrame) -> DataFrame:
 def ordered(merged_rows: DataFrame, search_pages: DataFrame) -> DataFrame:
     """Add batch order: brands by their first search page, rows by listing rank."""
     first_page = search_pages.groupBy("brand").agg(F.min("seq").alias("_batch"))
-    return merged_rows.join(F.broadcast(first_page), "brand")
+    return merged_rows.join(first_page, "brand")
 
 
 def products_table(merged_rows: DataFrame, search_pages: DataFrame) -> DataFrame:
     """First row per asin in batch order, numbered by that order, with title classes."""
     rows = ordered(merged_rows, search_pages)
     first = dedup.first_per_key(rows, ["asin"], ["_batch", "listing_rank"])
-    # Capped listings: at most listings_per_brand rows per brand.
-    w = Window.orderBy("_batch", "listing_rank")
-    numbered = classify.classify(first.withColumn("seq", F.row_number().over(w).cast("bigint")))
+    numbered = classify.classify(ordered_number(first.drop("seq"), [], ["_batch", "listing_rank"], "seq"))
     return numbered.select(
         "seq", "asin", "brand", "title", "product_url", "search_query", "current_price", "list_price",
         "discount_pct", "rating", "review_count", F.col("badges_text").alias("badges"), "bought_recently",
@@ -162,8 +161,6 @@ def reviews_table(merged_rows: DataFrame, search_pages: DataFrame, valid: DataFr
         "_batch", "listing_rank", "asin", "brand", F.col("title").alias("product_title"), "scraped_at_utc", "page_id")
     joined = rows.join(valid, "page_id")
     first = dedup.first_per_key(joined, ["asin", "review_id"], ["_batch", "listing_rank", "node_pos"])
-    # Bounded by listings_per_brand x reviews_per_page per brand.
-    w = Window.orderBy("_batch", "listing_rank", "node_pos")
-    return first.withColumn("seq", F.row_number().over(w).cast("bigint")).select(
+    return ordered_number(first, [], ["_batch", "listing_rank", "node_pos"], "seq").select(
         "seq", "asin", "brand", "product_title", "review_id", "author", "rating", "title", "body", "review_date",
         "verified_purchase", "scraped_at_utc")

@@ -97,20 +97,14 @@ def _sentence(kind: Column, brand: Column, price: Column, rating: Column, discou
 
 
 def insight_rows(brand_summary: DataFrame, anomaly_counts: DataFrame) -> DataFrame:
-    """ordinal, insight_type, brand, insight for the leaders and the anomaly leader.
-
-    The anomaly row only appears next to leader rows: no brands, no insights.
-    """
+    """ordinal, insight_type, brand, insight for the leaders and the anomaly leader."""
     leaders = brand_leaders(brand_summary).select("ordinal", "insight_type", "brand")
     anomaly = anomaly_leader(anomaly_counts).select(
         F.lit(ANOMALY[1]).cast("bigint").alias("ordinal"), F.lit(ANOMALY[0]).alias("insight_type"), "brand")
     facts = brand_summary.select(
         F.col("brand").alias("_b"), F.col("avg_price").alias("_p"), F.col("avg_rating").alias("_r"),
         F.col("avg_discount_pct").alias("_x"))
-    # brand_summary has one row per brand: a small broadcast side.
-    rows = leaders.unionByName(anomaly).join(F.broadcast(facts), F.col("brand") == F.col("_b"), "left")
-    has_brands = brand_summary.select(F.count(F.lit(1)).alias("_n"))
-    rows = rows.crossJoin(F.broadcast(has_brands)).filter(F.col("_n") > 0)
+    rows = leaders.unionByName(anomaly).join(facts, F.col("brand") == F.col("_b"), "left")
     return rows.select(
         "ordinal", "insight_type", "brand",
         _sentence(F.col("insight_type"), F.col("brand"), F.col("_p"), F.col("_r"), F.col("_x")).alias("insight"),
@@ -122,5 +116,10 @@ def insight_text(brand_summary: DataFrame, anomaly_counts: DataFrame) -> DataFra
 
 
 def insights(brand_summary: DataFrame, anomaly_counts: DataFrame) -> DataFrame:
-    """The agent_insights table: ordinal, brand, insight_type, insight."""
-    return insight_rows(brand_summary, anomaly_counts).select("ordinal", "brand", "insight_type", "insight")
+    """The agent_insights table: ordinal, brand, insight_type, insight.
+
+    The anomaly row only appears next to leader rows: no brands, no insights.
+    """
+    has_brands = brand_summary.select(F.count(F.lit(1)).alias("_n"))
+    rows = insight_rows(brand_summary, anomaly_counts).crossJoin(F.broadcast(has_brands)).filter(F.col("_n") > 0)
+    return rows.select("ordinal", "brand", "insight_type", "insight")

@@ -6,7 +6,7 @@ then runs on a single core. Here rows are range-partitioned on (g, k), so a
 large group spreads over many partitions, and sorted inside each partition.
 A row's number is its index among its group's rows in its partition plus the
 number of the group's rows in earlier partitions. Only one small row per
-(group, partition) pair is aggregated and windowed; it is broadcast back.
+(group, partition) pair is aggregated and windowed, then joined back.
 """
 
 from __future__ import annotations
@@ -47,8 +47,7 @@ def ordered_number(df: DataFrame, group: Sequence[str], order: Sequence[Column |
                    F.lit(0)).alias("_off"),
         F.sum("_cnt").over(by_group).alias("_total"),
     )
-    # One row per (group, partition) pair: small, so it is broadcast.
-    joined = laid.join(F.broadcast(pieces), [*group, "_part"])
+    joined = laid.join(pieces, [*group, "_part"])
     cols = [F.col(c) for c in df.columns] + [
         (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint").alias(out)]
     if total:

@@ -48,12 +48,6 @@ def attach_product_themes(measures: DataFrame, product_themes: DataFrame) -> Dat
         *measures.columns, "top_praise_themes", "top_complaint_themes", "review_summary")
 
 
-def product_summary(base: DataFrame, per_product: DataFrame, product_themes: DataFrame,
-                    weights: ValueWeights = ValueWeights()) -> DataFrame:
-    """All product columns, classes, review measures, band, value score, themes."""
-    return attach_product_themes(product_measures(base, per_product, weights), product_themes)
-
-
 def brand_rollup(summary: DataFrame) -> DataFrame:
     """Per product brand: count, mean prices, discount, rating, summed review
     counts (0 when all are null), mean of product sentiment means, mean value."""

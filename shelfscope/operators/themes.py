@@ -181,12 +181,6 @@ def theme_strings(df: DataFrame, key: str, with_summary: bool) -> DataFrame:
     return df.select(*cols)
 
 
-def mine(enriched: DataFrame, stopwords: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFrame:
-    """All groups' accepted phrases from the enriched reviews."""
-    corpus = theme_corpus(enriched, rules)
-    return top_phrases(phrase_ranking(phrase_counts(corpus, stopwords, rules), rules), rules)
-
-
 def product_themes(enriched: DataFrame, top: DataFrame) -> DataFrame:
     """asin, top_praise_themes, top_complaint_themes, review_summary for every reviewed asin."""
     asins = enriched.select("asin").distinct()

@@ -342,7 +342,7 @@ def facet_bounds(spark: SparkSession, folder: str) -> DataFrame:
 def _ingest(spark: SparkSession, folder: str):
     from shelfscope.plans.refresh import Ingest
     t = Inputs(spark, folder)
-    return Ingest(t.search_pages, t.product_pages, DEFAULT)
+    return Ingest(lambda: t.search_pages, lambda: t.product_pages, DEFAULT)
 
 
 def extract_listings(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ after a failure starts over and ends in the same state as one clean run.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,23 +24,57 @@ from shelfscope.sources.tables import PRODUCTS, REVIEWS
 class Ingest:
     """The ingest graph over stored search and product pages.
 
-    Parsed cards and page details feed both the products and the reviews
-    table, so each is parsed once and kept in the checkpoint folder.
+    Each step is planned when it is first read, so a job touches only the pages
+    it needs. Parsed cards and page details feed both the products and the
+    reviews table; each is parsed once and kept in the checkpoint folder.
+    Both tables come as functions, called by the first step that reads them.
     """
 
-    def __init__(self, search_pages: DataFrame, product_pages: DataFrame, cfg: AnalysisConfig = DEFAULT):
-        self.search_pages = search_pages
-        self.product_pages = product_pages
+    def __init__(self, search_pages: Callable[[], DataFrame], product_pages: Callable[[], DataFrame],
+                 cfg: AnalysisConfig = DEFAULT):
+        self._search_pages = search_pages
+        self._product_pages = product_pages
         self.rules = cfg.ingest
-        self.cards = stable(ingest.listings(search_pages))
-        self.eligible = ingest.eligible(self.cards)
-        self.per_page = ingest.first_per_page(self.eligible)
-        self.capped = ingest.capped(self.per_page, self.rules)
-        self.kept = ingest.with_card_fields(self.capped, self.rules)
-        self.details = stable(ingest.details(product_pages))
-        self.nodes = ingest.review_nodes(self.details, self.rules)
-        self.valid = ingest.page_reviews(self.nodes)
-        self.merged = ingest.merged(self.kept, self.details)
+
+    @cached_property
+    def search_pages(self) -> DataFrame:
+        return self._search_pages()
+
+    @cached_property
+    def cards(self) -> DataFrame:
+        return stable(ingest.listings(self.search_pages))
+
+    @cached_property
+    def eligible(self) -> DataFrame:
+        return ingest.eligible(self.cards)
+
+    @cached_property
+    def per_page(self) -> DataFrame:
+        return ingest.first_per_page(self.eligible)
+
+    @cached_property
+    def capped(self) -> DataFrame:
+        return ingest.capped(self.per_page, self.rules)
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        return ingest.with_card_fields(self.capped, self.rules)
+
+    @cached_property
+    def details(self) -> DataFrame:
+        return stable(ingest.details(self._product_pages()))
+
+    @cached_property
+    def nodes(self) -> DataFrame:
+        return ingest.review_nodes(self.details, self.rules)
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        return ingest.page_reviews(self.nodes)
+
+    @cached_property
+    def merged(self) -> DataFrame:
+        return ingest.merged(self.kept, self.details)
 
     def products(self) -> DataFrame:
         return ingest.products_table(self.merged, self.search_pages)
@@ -74,7 +110,7 @@ def full_refresh(spark: SparkSession, search_pages: DataFrame, product_pages: Da
                  cfg: AnalysisConfig = DEFAULT) -> DataFrame:
     """Ingest, write products and reviews, run the analysis on the written
     tables; returns row counts of all eight written tables."""
-    job = Ingest(search_pages, product_pages, cfg)
+    job = Ingest(lambda: search_pages, lambda: product_pages, cfg)
     products_path = os.path.join(out_dir, "products")
     reviews_path = os.path.join(out_dir, "reviews")
     job.products().write.mode("overwrite").parquet(products_path)
