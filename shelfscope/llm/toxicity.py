@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from shelfscope.sources.storage import stable
+
 SAMPLE = 20_000
 ENTRIES = 20_000
 #: Smallest likelihood-ratio statistic of a learned entry; chance reaches it once in two million tries.
@@ -106,8 +108,8 @@ def train(labelled: DataFrame) -> dict[str, float]:
     """A lexicon from rows with ``text`` and ``toxic`` (0 or 1), added to the general one.
     An entry that ends in a blank is a whole word, any other begins one."""
     usable = labelled.where(F.col("toxic").isin(0, 1)).select(F.col("toxic").cast("int").alias("toxic"), "text")
-    one_in = max(1, usable.count() // SAMPLE)
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
+    one_in = max(1, -(-usable.count() // SAMPLE))
+    sample = stable(usable.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0))
     summed = sample.mapInArrow(_count, "term string, toxic bigint, other bigint").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     pure = (F.col("toxic") >= PURITY * (F.col("toxic") + F.col("other"))) & (F.col("toxic") >= 3)
