@@ -9,14 +9,24 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-CHUNK = 1 << 21
+CHUNK = 1 << 17
 SHINGLE = 5
 
 _seeds = np.random.default_rng(20240229)
 _LETTER = _seeds.integers(1, 2**63, 256, dtype=np.uint64)
 _LETTER[65:91] = _LETTER[97:123]    # A-Z count as a-z
 _PLACE = (_seeds.integers(1, 2**63, SHINGLE, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP = 0x9E3779B97F4A7C15
+
+
+def _powers(step: int, n: int) -> np.ndarray:
+    powers = np.full(n, step, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers)
+
+
+#: Powers of an odd number and of its inverse modulo 2 to the 64th.
+_POWER, _INVERSE = _powers(_STEP, CHUNK), _powers(pow(_STEP, -1, 1 << 64), CHUNK)
 
 
 def separators(characters: bytes) -> np.ndarray:
@@ -61,6 +71,17 @@ def _cut(data: np.ndarray, at: np.ndarray, start: int, word: np.ndarray) -> int:
     return len(data)
 
 
+def _piece_hashes(piece: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words of a piece: differences of one running sum over its
+    letters, each times the power of its place, moved back to place 0."""
+    more = len(piece) > CHUNK    # a single word may be longer
+    power = _powers(_STEP, len(piece)) if more else _POWER[:len(piece)]
+    back = _powers(pow(_STEP, -1, 1 << 64), len(piece)) if more else _INVERSE
+    sums = np.zeros(len(piece) + 1, np.uint64)
+    np.cumsum(_LETTER[piece] * power, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * back[starts])
+
+
 def word_hashes(texts: pa.Array, word: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the number of words of each text."""
     data, at = _bytes(texts)
@@ -69,18 +90,21 @@ def word_hashes(texts: pa.Array, word: np.ndarray = BLANKS) -> tuple[np.ndarray,
         end = _cut(data, at, start, word)
         piece = data[start:end]
         inside = word[piece]
-        first = inside.copy()
+        low, high = np.searchsorted(at, (start, end))
+        begins = at[low:high] - start
+        first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
-        begins = at[np.searchsorted(at, start):np.searchsorted(at, end)] - start
         first[begins] = inside[begins]
-        letters, heads = _LETTER[piece[inside]], np.flatnonzero(first[inside])
-        if len(heads):
-            lengths = np.diff(np.append(heads, len(letters)))
-            power = np.cumprod(np.full(lengths.max(), _STEP, np.uint64))
-            place = np.arange(len(letters)) - np.repeat(heads, lengths)
-            hashes.append(mix(np.add.reduceat(letters * power[place], heads)))
-            of = np.searchsorted(at, np.flatnonzero(first) + start, "right") - 1
-            counts += np.bincount(of, minlength=len(texts))
+        last[:-1] &= ~inside[1:]
+        before = begins[begins > 0] - 1
+        last[before] = inside[before]
+        starts = np.flatnonzero(first)
+        hashes.append(_piece_hashes(piece, starts, np.flatnonzero(last) + 1))
+        # The first words may belong to a text that began in an earlier piece.
+        edges = np.searchsorted(starts, np.append(begins, len(piece)))
+        if low and edges[0]:
+            counts[low - 1] += edges[0]
+        counts[low:high] += np.diff(edges)[:len(counts) - low]
         start = end
     return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), counts
 

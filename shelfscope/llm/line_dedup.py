@@ -23,10 +23,10 @@ one document and get the same result. All columns of the input are kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,89 +36,116 @@ from shelfscope.llm.near_copies import SIMILARITY_PERCENT, bit_table, in_table,
 from shelfscope.sources.storage import stable
 
 RARITY_SLOTS = 1 << 16
+SLICE = 1 << 20
 LINES = "doc_id bigint, text_key bigint, line int, set_key bigint, size int, prefix array<bigint>"
 
 
-def _long_lines(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Row, line number and word hashes of every line that is long enough."""
-    lines = [(text.as_py() or "").split("\n") for text in texts]
-    hashes, counts = word_hashes(pa.array(chain.from_iterable(lines), pa.string()))
-    rows = np.repeat(np.arange(len(lines)), [len(own) for own in lines])
-    numbers = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    ends = np.cumsum(counts)
-    for at in np.flatnonzero(counts >= SHINGLE):
-        yield int(rows[at]), int(numbers[at]), hashes[ends[at] - counts[at]:ends[at]]
-
-
-def _set_key(distinct: np.ndarray) -> int:
-    return int(np.add.reduce(mix(distinct)).view(np.int64))
+def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of texts of a few megabytes, each with the place of its first text."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + SLICE, "right")))
+        yield start, texts.slice(start, end - start)
+        start = end
+
+
+class _LineSets:
+    """The shingle sets of all lines of some texts that are long enough.
+
+    ``shingles`` holds the distinct shingles line by line, ``rows``, ``lines``,
+    ``sizes`` and ``keys`` the text, line number, set size and set key of each line.
+    With ``rarity``, a rank for each word slot, a shingle's first byte is the rank of
+    its rarest word, so shingles are sorted by rarity."""
+
+    def __init__(self, texts: pa.Array, rarity: np.ndarray | None = None):
+        split = pc.split_pattern(texts.fill_null(""), "\n")
+        words, counts = word_hashes(split.flatten())
+        of_text = np.diff(split.offsets.to_numpy())
+        long = np.flatnonzero(counts >= SHINGLE)
+        n = counts[long] - SHINGLE + 1
+        line = np.repeat(np.arange(len(long)), n)
+        at = np.arange(len(line)) + np.repeat((np.cumsum(counts) - counts)[long] - (np.cumsum(n) - n), n)
+        found = (shingles(words)[at] if len(at) else words[:0]) >> np.uint64(8)
+        if rarity is not None and len(at):
+            of_word = rarity[(words % np.uint64(RARITY_SLOTS)).astype(np.intp)]
+            rarest = np.lib.stride_tricks.sliding_window_view(of_word, SHINGLE).min(axis=1)[at]
+            found |= rarest.astype(np.uint64) << np.uint64(56)
+        order = np.argsort(found)
+        by_line = line[order].astype(np.uint16 if len(long) < 1 << 16 else np.int64)
+        order = order[np.argsort(by_line, kind="stable")]
+        found = found[order]
+        distinct = np.ones(len(found), bool)
+        distinct[1:] = (found[1:] != found[:-1]) | (line[1:] != line[:-1])
+        self.shingles, self.line = found[distinct], line[distinct]
+        self.sizes = np.bincount(self.line, minlength=len(long))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        plain = self.shingles & np.uint64((1 << 56) - 1)
+        self.keys = (np.add.reduceat(mix(plain), self.starts) if len(long) else plain).view(np.int64)
+        self.rows = np.repeat(np.arange(len(of_text)), of_text)[long]
+        self.lines = long - (np.cumsum(of_text) - of_text)[self.rows]
+
+    def prefixes(self) -> pa.Array:
+        """Of each line the rarest shingles, one of which any similar line shares."""
+        lengths = self.sizes - -(-SIMILARITY_PERCENT * self.sizes // 100) + 1
+        place = np.arange(len(self.line)) - self.starts[self.line]
+        return pa.ListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum(lengths)), pa.int32()),
+            pa.array(self.shingles[place < lengths[self.line]].view(np.int64)))
 
 
 def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(RARITY_SLOTS, np.int64)
     for batch in batches:
-        hashes, _ = word_hashes(batch.column(0))
-        counts += np.bincount((hashes % np.uint64(RARITY_SLOTS)).astype(np.int64), minlength=RARITY_SLOTS)
+        for _, texts in _slices(batch.column(0)):
+            hashes, _ = word_hashes(texts)
+            counts += np.bincount((hashes % np.uint64(RARITY_SLOTS)).astype(np.intp), minlength=RARITY_SLOTS)
     slots = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], names=["slot", "n"])
 
 
-def word_counts(texts: DataFrame) -> np.ndarray:
-    """How often words occur in all texts, summed in ``RARITY_SLOTS`` slots."""
+def word_rarity(texts: DataFrame) -> np.ndarray:
+    """For each of ``RARITY_SLOTS`` slots of words a rank from 0 (rare) to 255, by how
+    often its words occur in all texts."""
     found = texts.select("text").mapInArrow(_slot_counts, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
-    counts = np.zeros(RARITY_SLOTS, np.int64)
+    counts = np.zeros(RARITY_SLOTS)
     for slot, n in found.collect():
         counts[slot] = n
-    return counts
-
-
-def rare_first(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The distinct shingles of a line in order of rarity."""
-    distinct, at = np.unique(shingles(words), return_index=True)
-    of_word = counts[(words % np.uint64(RARITY_SLOTS)).astype(np.int64)]
-    rarest = np.lib.stride_tricks.sliding_window_view(of_word, SHINGLE).min(axis=1)[at]
-    return distinct[np.argsort(rarest, kind="stable")]
+    return np.minimum(4 * np.log2(1 + counts), 255).astype(np.uint8)
 
 
-def _lines(texts: DataFrame, counts: np.ndarray) -> DataFrame:
+def _lines(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, lines, keys, sizes, prefixes = [], [], [], [], []
-            for row, line, words in _long_lines(batch.column(2)):
-                ordered = rare_first(words, counts)
-                n = len(ordered)
-                rows.append(row)
-                lines.append(line)
-                keys.append(_set_key(ordered))
-                sizes.append(n)
-                prefixes.append(ordered[:n - -(-SIMILARITY_PERCENT * n // 100) + 1].view(np.int64))
-            taken = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(taken), batch.column(1).take(taken), pa.array(lines, pa.int32()),
-                pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), pa.array(prefixes, pa.list_(pa.int64())),
-            ], names=["doc_id", "text_key", "line", "set_key", "size", "prefix"])
+            for start, part in _slices(batch.column(2)):
+                sets = _LineSets(part, rarity)
+                taken = pa.array(start + sets.rows)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(taken), batch.column(1).take(taken), pa.array(sets.lines, pa.int32()),
+                    pa.array(sets.keys), pa.array(sets.sizes, pa.int32()), sets.prefixes(),
+                ], names=["doc_id", "text_key", "line", "set_key", "size", "prefix"])
 
     return texts.mapInArrow(run, LINES)
 
 
 def _sets(texts: DataFrame, keys: DataFrame) -> DataFrame:
     """Shingles and parity bitmap of the sets in ``keys`` (column ``id``)."""
-    table = np.array(bit_table(keys, "id"), np.int64).view(np.uint64)
+    table = np.array(bit_table(keys, "id"), np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {}
-            for _, _, words in _long_lines(batch.column(0)):
-                distinct = np.unique(shingles(words))
-                key = _set_key(distinct)
-                slot = key & (64 * len(table) - 1)
-                if key not in found and int(table[slot >> 6]) >> (slot & 63) & 1:
-                    found[key] = distinct
-            yield pa.RecordBatch.from_arrays([
-                pa.array(found.keys(), pa.int64()), pa.array([len(s) for s in found.values()], pa.int32()),
-                pa.array([parity(s) for s in found.values()], pa.list_(pa.int64())),
-                pa.array([s.view(np.int64) for s in found.values()], pa.list_(pa.int64())),
-            ], names=["id", "size", "parity", "shingles"])
+            for _, part in _slices(batch.column(0)):
+                sets = _LineSets(part)
+                slot = sets.keys & (64 * len(table) - 1)
+                wanted = np.flatnonzero(table[slot >> 6] >> (slot & 63) & 1)
+                wanted = wanted[np.unique(sets.keys[wanted], return_index=True)[1]]
+                found = [sets.shingles[sets.starts[i]:sets.starts[i] + sets.sizes[i]] for i in wanted]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(sets.keys[wanted]), pa.array(sets.sizes[wanted], pa.int32()),
+                    pa.array([parity(s) for s in found], pa.list_(pa.int64())),
+                    pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
+                ], names=["id", "size", "parity", "shingles"])
 
     found = texts.select("text").mapInArrow(run, "id bigint, size int, parity array<bigint>, shingles array<bigint>")
     return stable(found.join(keys, "id", "left_semi").dropDuplicates(["id"]))
@@ -169,7 +196,7 @@ def _groups(lines: DataFrame, texts: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key`` and the numbers of the ``repeated`` lines, for documents that have any."""
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    lines = stable(_lines(texts, word_counts(texts)))
+    lines = stable(_lines(texts, word_rarity(texts)))
     place = F.struct("doc_id", "text_key", "line")
     kinds = stable(lines.groupBy("set_key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
     grouped = kinds.join(_groups(lines, texts).withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
