@@ -19,6 +19,7 @@ import base64
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,27 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KNOWN_PIECES = 300_000
+LONGEST_KNOWN = 64
 KNOWN_PAIRS = 1_000_000
 NEVER = 1 << 62
 
 
+class _Pairs(dict):
+    """Whether two tokens may stand side by side, for pairs met so far. In place of the
+    first token, -1 stands for the start of a piece."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.vocabulary = vocabulary
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= KNOWN_PAIRS:
+            self.clear()
+        a, b = pair
+        self[pair] = fits = self.vocabulary.edges(b) is not None and (a < 0 or self.vocabulary.side_by_side(a, b))
+        return fits
+
+
 class Vocabulary:
     """Tokens by rank, how each is merged, and which may stand side by side."""
 
@@ -42,7 +60,7 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
         self._edges: dict[int, tuple[list[int], list[int]] | None] = {}
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self.pairs = _Pairs(self)
 
     def _halves(self, rank: int) -> list[int]:
         """The parts that are left just before a token's own merge."""
@@ -76,25 +94,19 @@ class Vocabulary:
         Walks through time: at each moment one token touches the border from
         either side, and a merge across it must not come before the next merge
         on its own side. Of equal merges the left one comes first."""
-        known = self._pairs.get((a, b))
-        if known is None:
-            left, right, i, j, known = self.edges(a)[1], self.edges(b)[0], 0, 0, True
-            while known:
-                next_left = left[i + 1] if i + 1 < len(left) else NEVER
-                next_right = right[j + 1] if j + 1 < len(right) else NEVER
-                across = self.ranks.get(self.tokens[left[i]] + self.tokens[right[j]], NEVER)
-                if across < next_left and (across <= next_right and across != NEVER):
-                    known = False
-                elif next_left == next_right == NEVER:
-                    break
-                elif next_left <= next_right:
-                    i += 1
-                else:
-                    j += 1
-            if len(self._pairs) >= KNOWN_PAIRS:
-                self._pairs.clear()
-            self._pairs[a, b] = known
-        return known
+        left, right, i, j = self.edges(a)[1], self.edges(b)[0], 0, 0
+        while True:
+            next_left = left[i + 1] if i + 1 < len(left) else NEVER
+            next_right = right[j + 1] if j + 1 < len(right) else NEVER
+            across = self.ranks.get(self.tokens[left[i]] + self.tokens[right[j]], NEVER)
+            if across < next_left and (across <= next_right and across != NEVER):
+                return False
+            if next_left == next_right == NEVER:
+                return True
+            if next_left <= next_right:
+                i += 1
+            else:
+                j += 1
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Tokens of a piece; one that is a token itself stays whole."""
@@ -109,19 +121,21 @@ class Prefixes:
         self.vocabulary, self.piece, self.last = vocabulary, b"", [-1]
         self.append(piece)
 
-    def _last_token(self, end: int) -> int:
-        v = self.vocabulary
-        for start in range(max(0, end - v.longest), end):
-            token = v.ranks.get(self.piece[start:end])
-            if token is not None and v.edges(token) and (
-                    start == 0 or v.side_by_side(self.last[start], token)):
-                return token
-        raise ValueError("the vocabulary lacks single bytes")
+    def _extend(self, to: int) -> None:
+        """Find the last tokens of all prefixes up to length ``to``. There is only one that
+        fits, so the shortest candidates may come first."""
+        piece, last, rank, fits = self.piece, self.last, self.vocabulary.ranks.get, self.vocabulary.pairs
+        for end in range(len(last), to + 1):
+            start = end - 1
+            while (token := rank(piece[start:end])) is None or not fits[last[start], token]:
+                start -= 1
+                if start < 0:
+                    raise ValueError("the vocabulary lacks single bytes")
+            last.append(token)
 
     def append(self, more: bytes) -> None:
         self.piece += more
-        for end in range(len(self.last), len(self.piece) + 1):
-            self.last.append(self._last_token(end))
+        self._extend(len(self.piece))
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Put ``new`` in place of the bytes from ``start`` to ``end``. Once as
@@ -132,7 +146,7 @@ class Prefixes:
         del self.last[start + 1:]
         after, same = start + len(new), 0
         for at in range(start + 1, len(self.piece) + 1):
-            self.last.append(self._last_token(at))
+            self._extend(at)
             if at > after:
                 same = same + 1 if self.last[at] == kept[at - after - 1] else 0
                 if same >= self.vocabulary.longest:
@@ -155,9 +169,11 @@ class _Pieces(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) >= KNOWN_PIECES:
-            self.clear()
-        self[piece] = ids = tuple(self.vocabulary.encode_piece(piece.encode()))
+        ids = tuple(self.vocabulary.encode_piece(piece.encode()))
+        if len(piece) <= LONGEST_KNOWN:
+            if len(self) >= KNOWN_PIECES:
+                self.clear()
+            self[piece] = ids
         return ids
 
 
@@ -170,12 +186,11 @@ def _pieces(rank_file: bytes) -> _Pieces:
 def encode(texts: DataFrame, rank_file: bytes, pattern: str = SPLIT, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of ``text`` as the array column ``ids``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, split = _pieces(rank_file), regex.compile(pattern)
+        known, split = _pieces(rank_file).__getitem__, regex.compile(pattern).findall
         for batch in batches:
             flat, ends = array("i"), [0]
             for value in batch.column(names.index(text)):
-                for piece in split.findall(value.as_py() or ""):
-                    flat.extend(pieces[piece])
+                flat.extend(chain.from_iterable(map(known, split(value.as_py() or ""))))
                 ends.append(len(flat))
             column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*names, ids])
