@@ -34,9 +34,6 @@ class SentimentRules:
     # Normalisation constant of s / sqrt(s^2 + alpha).
     alpha: float = 15.0
     digits: int = 4
-    # Above this many lexicon entries the score uses a join instead of an
-    # in-row dictionary.
-    inline_lexicon_limit: int = 5000
 
 
 @dataclass(frozen=True)
@@ -69,9 +66,6 @@ class ThemeRules:
     per_brand: int = 5
     min_word_length: int = 2
     min_words: int = 2
-    # Stop lists up to this many words are tested by hash lookup; longer ones
-    # by a search of one array value.
-    inline_stopword_limit: int = 10_000
 
 
 # Ordered title rules: the first rule with any keyword inside the lower-cased

@@ -7,7 +7,7 @@ character (tabs, newlines, no-break spaces), not just ASCII ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EDGE_WS = r"(?U)^\s+|\s+$"
@@ -55,3 +55,28 @@ def let(value: Column, body) -> Column:
     whole-review score, say) from being recomputed for each use.
     """
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+WORD_SLOTS = 4096
+
+
+def _slot(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(WORD_SLOTS)).cast("int")
+
+
+def word_table(entries: DataFrame) -> Column:
+    """A word list of any length as one value that every row can look words up in.
+
+    ``entries`` has a column ``word``, each word once. They are dealt to slots by
+    the word's hash, so ``word_entry`` looks at a few entries however long the list is.
+    """
+    filled = entries.groupBy(_slot(F.col("word")).alias("slot")).agg(
+        F.collect_list(F.struct(*entries.columns)).alias("entries"))
+    slots = entries.sparkSession.range(WORD_SLOTS).select(F.col("id").cast("int").alias("slot"))
+    in_order = F.array_sort(F.collect_list(F.struct("slot", "entries")))
+    return slots.join(filled, "slot", "left").select(F.transform(in_order, lambda s: s["entries"])).scalar()
+
+
+def word_entry(table: Column, word: Column) -> Column:
+    """The entry of ``word`` in a word table, or null."""
+    return F.get(F.filter(F.get(table, _slot(word)), lambda e: e["word"] == word), F.lit(0))

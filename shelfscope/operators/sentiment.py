@@ -13,21 +13,18 @@ over a replaceable ``(token, valence)`` lexicon table:
 * exclamation marks (up to a cap) add emphasis in the sign of the sum;
 * the sum ``s`` is normalised to ``s / sqrt(s^2 + alpha)``.
 
-A small lexicon (the usual case: a few thousand words) is turned into one
-map value by a scalar subquery and looked up inside each row, behind a
-hash-set test of its words, so scoring is a narrow projection with no shuffle. A large lexicon is joined to the exploded
-tokens instead, and the per-review sums are joined back.
+The lexicon becomes one value, read once, in which each row looks up its words
+by hash, so scoring is a narrow projection with no shuffle. Of lexicon entries
+that differ only in case, the one with the strongest valence counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.config import BlendRules, SentimentRules
-from shelfscope.functions.text import let
+from shelfscope.functions.text import let, word_entry, word_table
 
 _TOKEN = "[A-Za-z0-9]+"
 
@@ -79,27 +76,19 @@ def _prevs(low: Column, i: Column, rules: SentimentRules) -> list[Column]:
     return [F.get(low, i - k) for k in range(1, max(1, rules.negation_window) + 1)]
 
 
-def inline_score(text: Column, lex: Column, rules: SentimentRules = SentimentRules(),
-                 known: Sequence[str] | None = None) -> Column:
-    """The text score of one review, with the lexicon as a map value ``lex``.
+def inline_score(text: Column, lex: Column, rules: SentimentRules = SentimentRules()) -> Column:
+    """The text score of one review, with the lexicon as a word table ``lex``.
 
     Token arrays, the contrast position and the case flag are bound once as
-    lambda arguments. A map lookup scans the map's keys, so when the lexicon's
-    words are given as ``known`` a hash-set test comes first and most tokens
-    (which are not sentiment words) never reach the map.
+    lambda arguments.
     """
-
-    def valence(tok: Column) -> Column:
-        hit = F.try_element_at(lex, tok)
-        return F.when(tok.isin(*known), hit) if known else hit
-
     mixed_case = F.regexp_like(text, F.lit(r"\p{Ll}"))
 
     def over_tokens(toks: Column) -> Column:
         def over_lower(low: Column) -> Column:
             def with_context(ctx: Column) -> Column:
                 weights = F.transform(toks, lambda t, i: F.coalesce(
-                    _token_weight(rules, t, _prevs(low, i, rules), valence(F.get(low, i)), i + 1,
+                    _token_weight(rules, t, _prevs(low, i, rules), word_entry(lex, F.get(low, i))["valence"], i + 1,
                                   ctx["mixed"], ctx["contrast"]),
                     F.lit(0.0)))
                 return F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w)
@@ -113,64 +102,13 @@ def inline_score(text: Column, lex: Column, rules: SentimentRules = SentimentRul
     return _finish(rules, let(_tokens(text), over_tokens), text)
 
 
-def _lexicon_map(lexicon: DataFrame) -> Column:
-    """The whole lexicon as one map value, computed once by a scalar subquery."""
-    return lexicon.select(
-        F.map_from_entries(F.collect_list(F.struct(F.lower("token"), F.col("valence"))))
-    ).scalar()
-
-
-def score_inline(df: DataFrame, lexicon: DataFrame, text_col: str = "review_text",
-                 out: str = "text_sentiment", rules: SentimentRules = SentimentRules()) -> DataFrame:
-    """Score with the lexicon held in each row as a map (small lexicons).
-
-    The lexicon's words are also read once, at most ``inline_lexicon_limit``
-    of them, for the hash-set pre-check; a longer lexicon is scored without it.
-    """
-    words = lexicon.select(F.lower("token").alias("w")).distinct().limit(rules.inline_lexicon_limit + 1).collect()
-    known = sorted(r["w"] for r in words if r["w"] is not None)
-    if len(words) > rules.inline_lexicon_limit or not known:
-        known = None
-    with_lex = df.withColumn("_lex", _lexicon_map(lexicon))
-    return with_lex.withColumn(out, inline_score(F.col(text_col), F.col("_lex"), rules, known)).drop("_lex")
-
-
-def score_joined(df: DataFrame, lexicon: DataFrame, key: str = "seq", text_col: str = "review_text",
-                 out: str = "text_sentiment", rules: SentimentRules = SentimentRules()) -> DataFrame:
-    """Score with an equi-join of exploded tokens to the lexicon (large lexicons).
-
-    Each token is exploded with its position, its preceding lower-cased tokens
-    and the review's contrast position; only tokens found in the lexicon
-    survive the join. Their weights are summed per review and joined back on
-    ``key``, with 0 for reviews without hits.
-    """
-    window = max(1, rules.negation_window)
-    toks = df.select(key, _tokens(F.col(text_col)).alias("_toks"),
-                     F.regexp_like(F.col(text_col), F.lit(r"\p{Ll}")).alias("_mixed"))
-    toks = toks.withColumn("_low", F.transform("_toks", lambda t: F.lower(t))).withColumn(
-        "_contrast", F.array_position("_low", rules.contrast_word))
-    exploded = toks.select(key, "_low", "_mixed", "_contrast", F.posexplode("_toks").alias("_i", "_tok"))
-    exploded = exploded.select(key, "_mixed", "_contrast", "_i", "_tok",
-                               F.lower("_tok").alias("_key"),
-                               *[F.get(F.col("_low"), F.col("_i") - k).alias(f"_p{k}") for k in range(1, window + 1)])
-    lex = lexicon.select(F.lower("token").alias("_key"), F.col("valence").alias("_v"))
-    hits = exploded.join(lex, "_key").select(
-        key,
-        _token_weight(rules, F.col("_tok"), [F.col(f"_p{k}") for k in range(1, window + 1)], F.col("_v"),
-                      F.col("_i") + 1, F.col("_mixed"), F.col("_contrast")).alias("_w"),
-    )
-    sums = hits.groupBy(key).agg(F.sum("_w").alias("_s"))
-    scored = df.join(sums, key, "left")
-    return scored.withColumn(out, _finish(rules, F.coalesce(F.col("_s"), F.lit(0.0)), F.col(text_col))).drop("_s")
-
-
-def text_sentiment(df: DataFrame, lexicon: DataFrame, key: str = "seq", text_col: str = "review_text",
+def text_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "review_text",
                    out: str = "text_sentiment", rules: SentimentRules = SentimentRules()) -> DataFrame:
-    """Add the lexicon score of ``text_col``; picks the in-row or the join plan
-    by the lexicon's size, which is counted first."""
-    if lexicon.count() <= rules.inline_lexicon_limit:
-        return score_inline(df, lexicon, text_col, out, rules)
-    return score_joined(df, lexicon, key, text_col, out, rules)
+    """Add the lexicon score of ``text_col``."""
+    words = lexicon.where(F.col("token").isNotNull()).groupBy(F.lower("token").alias("word")).agg(
+        F.max_by("valence", F.struct(F.abs("valence"), "valence")).alias("valence"))
+    with_lex = df.withColumn("_lex", word_table(words))
+    return with_lex.withColumn(out, inline_score(F.col(text_col), F.col("_lex"), rules)).drop("_lex")
 
 
 def rating_adjustment(rating: Column, rules: BlendRules = BlendRules()) -> Column:

@@ -21,6 +21,11 @@ def base_products(products: DataFrame) -> DataFrame:
     return pricing.backfill_discount(dedup.dedup_products(products))
 
 
+def catalog(base: DataFrame) -> DataFrame:
+    """Products with type, size and material: all that product filters read."""
+    return classify.classify(base)
+
+
 def join_product_sentiment(base: DataFrame, per_product: DataFrame) -> DataFrame:
     """Products with their review measures; unreviewed products keep nulls."""
     return base.join(per_product, "asin", "left")
@@ -29,11 +34,12 @@ def join_product_sentiment(base: DataFrame, per_product: DataFrame) -> DataFrame
 def product_measures(base: DataFrame, per_product: DataFrame, weights: ValueWeights = ValueWeights()) -> DataFrame:
     """All product columns, classes, review measures, price band and value score."""
     cols = base.columns
-    with_sent = join_product_sentiment(classify.classify(base), per_product)
-    ranked = pricing.price_band(pricing.price_rank(with_sent))
+    # Ranks read their input several times, so review measures are joined after them.
+    ranked = pricing.price_band(pricing.price_rank(catalog(base)))
     median = pricing.median_price(ranked).select("median_price")
-    valued = ranked.join(F.broadcast(median), how="cross").withColumn(
-        "value_for_money_score", pricing.value_for_money(ranked, F.col("median_price"), weights))
+    measured = join_product_sentiment(ranked, per_product)
+    valued = measured.join(F.broadcast(median), how="cross").withColumn(
+        "value_for_money_score", pricing.value_for_money(measured, F.col("median_price"), weights))
     return valued.select(*cols, "luggage_type", "size_segment", "material", *SENTIMENT_MEASURES,
                          "price_band", "value_for_money_score")
 
@@ -63,27 +69,26 @@ def brand_rollup(summary: DataFrame) -> DataFrame:
     )
 
 
-def join_brand_themes(rollup: DataFrame, brand_themes: DataFrame, shares: DataFrame) -> DataFrame:
-    """Rollup brands with review themes and shares; review-only brands drop out."""
-    return rollup.select("brand").join(brand_themes, "brand", "left").join(shares, "brand", "left").select(
+def join_brand_themes(brands: DataFrame, brand_themes: DataFrame, shares: DataFrame) -> DataFrame:
+    """Product brands with review themes and shares; review-only brands drop out."""
+    return brands.select("brand").join(brand_themes, "brand", "left").join(shares, "brand", "left").select(
         "brand", "top_praise_themes", "top_complaint_themes", "positive_review_share", "negative_review_share")
 
 
-def join_brand_risk(rollup: DataFrame, risk: DataFrame) -> DataFrame:
-    return rollup.select("brand").join(risk, "brand", "left").select(
+def join_brand_risk(brands: DataFrame, risk: DataFrame) -> DataFrame:
+    return brands.select("brand").join(risk, "brand", "left").select(
         "brand", F.coalesce(F.col("durability_negative_share"), F.lit(0.0)).alias("durability_negative_share"))
 
 
 def brand_summary(rollup: DataFrame, brand_themes: DataFrame, shares: DataFrame, risk: DataFrame) -> DataFrame:
     """Brand tables are one row per brand: small, so the joins stay cheap."""
     return (
-        rollup.join(join_brand_themes(rollup, brand_themes, shares), "brand", "left")
-        .join(join_brand_risk(rollup, risk), "brand", "left")
+        rollup.join(brand_themes, "brand", "left").join(shares, "brand", "left").join(risk, "brand", "left")
         .select(
             "brand", "products_tracked", "avg_price", "avg_list_price", "avg_discount_pct", "avg_rating",
             "total_review_count", "avg_sentiment_score", "value_for_money_score", "top_praise_themes",
             "top_complaint_themes", "positive_review_share", "negative_review_share",
-            "durability_negative_share",
+            F.coalesce(F.col("durability_negative_share"), F.lit(0.0)).alias("durability_negative_share"),
         )
     )
 

@@ -35,27 +35,15 @@ def theme_corpus(enriched: DataFrame, rules: ThemeRules = ThemeRules()) -> DataF
     return normed.filter(F.regexp_count(F.col("norm_text"), F.lit("[a-z0-9]+")) >= rules.min_words)
 
 
-def _with_stop_test(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules):
-    """``(corpus, w -> Column)``: the test is true for a stop word.
-
-    A stop list of at most ``inline_stopword_limit`` words (the usual case) is
-    read once, after a size check, and becomes a literal hash-set test, so each
-    word costs one lookup. A longer list stays on the executors as one array
-    value per row (scalar subquery; drop ``_stop`` afterwards) searched per word.
-    """
-    words = stopwords.select(F.lower("word").alias("w")).distinct()
-    head = words.limit(rules.inline_stopword_limit + 1).collect()
-    if len(head) <= rules.inline_stopword_limit:
-        stop = sorted(r["w"] for r in head if r["w"] is not None)
-        return corpus, (lambda w: w.isin(*stop)) if stop else (lambda w: F.lit(False))
-    with_stop = corpus.withColumn("_stop", words.select(F.collect_set("w")).scalar())
-    return with_stop, lambda w: F.array_contains(F.col("_stop"), w)
+def _with_stop_words(corpus: DataFrame, stopwords: DataFrame) -> DataFrame:
+    words = stopwords.where(F.col("word").isNotNull()).select(F.lower("word").alias("word")).distinct()
+    return corpus.withColumn("_stop", text.word_table(words))
 
 
-def _kept_words(is_stop, rules: ThemeRules) -> Column:
+def _kept_words(rules: ThemeRules) -> Column:
     return F.filter(
         F.split(F.col("norm_text"), " "),
-        lambda w: (F.length(w) >= rules.min_word_length) & ~is_stop(w),
+        lambda w: (F.length(w) >= rules.min_word_length) & text.word_entry(F.col("_stop"), w).isNull(),
     )
 
 
@@ -75,15 +63,14 @@ def phrase_array(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = Th
             (i + 1).cast("bigint").alias("pos"), F.lit(2).cast("bigint").alias("n"), p.alias("phrase")))
         return F.concat(uni, bi)
 
-    df, is_stop = _with_stop_test(corpus, stopwords, rules)
-    return df.withColumn("phrases", text.let(_kept_words(is_stop, rules), phrases)).drop("_stop")
+    return _with_stop_words(corpus, stopwords).withColumn(
+        "phrases", text.let(_kept_words(rules), phrases)).drop("_stop")
 
 
 def phrase_strings(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFrame:
     """Add ``phrases``: every unigram and bigram occurrence as plain strings (for counting)."""
-    df, is_stop = _with_stop_test(corpus, stopwords, rules)
-    phrases = text.let(_kept_words(is_stop, rules), lambda words: F.concat(words, _pairs(words)))
-    return df.withColumn("phrases", phrases).drop("_stop")
+    phrases = text.let(_kept_words(rules), lambda words: F.concat(words, _pairs(words)))
+    return _with_stop_words(corpus, stopwords).withColumn("phrases", phrases).drop("_stop")
 
 
 def review_ngrams(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFrame:

@@ -3,14 +3,17 @@
 A selection lists brands, a price range, a minimum rating, optional sizes and
 types, review buckets and a product title to drill into. Selections are a
 small configuration table: they are exploded to one row per (selection,
-brand) and broadcast, so filtering the product and review tables is an
-equi-join on brand that never shuffles the large side. Brand lists filter by
+brand) and joined to products on brand. Reviews are joined to the products found,
+and copied for each selection only after that join. Brand lists filter by
 membership (an empty list matches nothing); empty size and type lists switch
 those filters off.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +30,6 @@ from shelfscope.operators.insights import grouped_number, plain_number
 from shelfscope.operators.ranking import ordered_number
 
 BUCKETS = ("Positive", "Neutral", "Negative")
-# Most selection rows expected before the exploded selections stop being broadcast.
-BROADCAST_SELECTIONS = 100_000
 
 # Brand comparison columns and their display names.
 COMPARISON_COLUMNS: tuple[tuple[str, str], ...] = (
@@ -53,11 +54,6 @@ def sentiment_label(score: Column) -> Column:
     )
 
 
-def _small(df: DataFrame, limit: int = BROADCAST_SELECTIONS) -> DataFrame:
-    """Broadcast hint for a configuration-sized side, after checking its size."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def selection_brands(selections: DataFrame) -> DataFrame:
     """One row per (sel_id, chosen brand) with the selection's other filters."""
     return selections.select(
@@ -66,22 +62,28 @@ def selection_brands(selections: DataFrame) -> DataFrame:
 
 
 class Views:
-    """All dashboard views over the written result tables and a selections table."""
+    """All dashboard views over result tables and a selections table.
+
+    ``table`` gives a result table by its name, or the product ``catalog``: any table
+    with the products' own columns and classes. A view asks only for what it reads."""
 
-    def __init__(self, selections: DataFrame, product_summary: DataFrame, reviews_enriched: DataFrame,
-                 brand_summary: DataFrame, aspect_summary: DataFrame, overview: DataFrame):
+    def __init__(self, selections: DataFrame, table: Callable[[str], DataFrame]):
         self.selections = selections
-        self.products = product_summary
-        self.reviews = reviews_enriched
-        self.brands = brand_summary
-        self.aspects = aspect_summary
-        self.overview = overview
-        self._sel_brands = _small(selection_brands(selections))
+        self._table = table
+        self._sel_brands = selection_brands(selections)
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return self._table("catalog")
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return self._table("reviews_enriched")
 
     def filtered_products(self) -> DataFrame:
         """(sel_id, product) rows passing each selection's product filters."""
         s = self._sel_brands
-        p = self.products.join(s, "brand")
+        p = self.catalog.join(s, "brand")
         keep = (
             F.coalesce(F.col("current_price"), F.lit(0.0)).between(F.col("price_min"), F.col("price_max"))
             & (F.coalesce(F.col("rating"), F.lit(0.0)) >= F.col("min_rating"))
@@ -96,20 +98,24 @@ class Views:
     def filtered_reviews(self) -> DataFrame:
         """(sel_id, review) rows in the chosen brands and buckets of filtered products.
 
-        The semi join is keyed by (sel_id, asin); a very hot product is split
-        by adaptive skew handling.
+        Reviews meet one row per product with all its selections; a very hot
+        product is split by adaptive skew handling.
         """
+        chosen = self.filtered_products().groupBy("asin").agg(F.collect_set("sel_id").alias("sel_ids"))
+        return self._in_brands_and_buckets(
+            self.reviews.join(chosen, "asin").withColumn("sel_id", F.explode("sel_ids")).drop("sel_ids"))
+
+    def _in_brands_and_buckets(self, reviews: DataFrame) -> DataFrame:
         s = self._sel_brands.select("sel_id", "brand", "buckets")
-        r = self.reviews.join(s, "brand").filter(
-            F.coalesce(F.array_contains("buckets", F.col("sentiment_bucket")), F.lit(False))).drop("buckets")
-        return r.join(self.filtered_products().select("sel_id", "asin"), ["sel_id", "asin"], "left_semi")
+        return reviews.join(s, ["sel_id", "brand"]).filter(
+            F.array_contains("buckets", F.col("sentiment_bucket"))).drop("buckets")
 
     def filter_reviews(self) -> DataFrame:
         return self.filtered_reviews().select(
             "sel_id", "seq", "asin", "brand", "sentiment_score", "sentiment_bucket")
 
     def brand_view(self) -> DataFrame:
-        chosen = self.brands.join(self._sel_brands.select("sel_id", "brand"), "brand")
+        chosen = self._table("brand_summary").join(self._sel_brands.select("sel_id", "brand"), "brand")
         per_brand = self.filtered_products().groupBy("sel_id", "brand").agg(
             F.count(F.lit(1)).alias("filtered_products"), F.avg("current_price").alias("filtered_avg_price"))
         return chosen.join(per_brand, ["sel_id", "brand"], "left").select(
@@ -124,7 +130,7 @@ class Views:
             F.avg("discount_pct").alias("avg_discount"))
         fr = self.filtered_reviews().groupBy("sel_id").agg(
             F.count(F.lit(1)).alias("reviews"), F.avg("sentiment_score").alias("avg_sentiment"))
-        tracked = self.overview.select(F.col("brands_tracked").cast("bigint"))
+        tracked = self._table("overview").select(F.col("brands_tracked").cast("bigint"))
         base = self.selections.select("sel_id").crossJoin(F.broadcast(tracked))
         return base.join(fp, "sel_id", "left").join(fr, "sel_id", "left").select(
             "sel_id", "brands_tracked",
@@ -136,7 +142,7 @@ class Views:
     def aspect_pivot(self) -> DataFrame:
         """Aspect x brand grid per selection; the grid is bounded by the aspect
         dictionary times the selection's brand list."""
-        cells = self.aspects.join(self._sel_brands.select("sel_id", "brand"), "brand")
+        cells = self._table("aspect_summary").join(self._sel_brands.select("sel_id", "brand"), "brand")
         aspects = cells.select("sel_id", "aspect").distinct()
         brands = cells.select("sel_id", "brand").distinct()
         grid = aspects.join(brands, "sel_id")
@@ -168,12 +174,13 @@ class Views:
     def drilled_products(self) -> DataFrame:
         """sel_id, asin of the drill-down title: the matching filtered row with greatest seq."""
         titles = self.selections.filter(F.col("drill_title").isNotNull()).select("sel_id", "drill_title")
-        hits = self.filtered_products().join(F.broadcast(titles), "sel_id").filter(
+        hits = self.filtered_products().join(titles, "sel_id").filter(
             F.col("title") == F.col("drill_title"))
         return hits.groupBy("sel_id").agg(F.max_by("asin", "seq").alias("asin"))
 
     def drilled_reviews(self) -> DataFrame:
-        return self.filtered_reviews().join(self.drilled_products(), ["sel_id", "asin"])
+        """The chosen reviews of each selection's drill-down product, at most one a selection."""
+        return self._in_brands_and_buckets(self.reviews.join(self.drilled_products(), "asin"))
 
     def product_drilldown(self) -> DataFrame:
         return self.drilled_reviews().select("sel_id", "asin", "seq", "sentiment_bucket")
@@ -195,7 +202,7 @@ class Views:
 
     def product_card(self) -> DataFrame:
         d = self.drilled_products()
-        p = self.products.join(d, "asin")
+        p = self._table("product_summary").join(d, "asin")
         return p.select(
             "sel_id", "asin", "title", "review_summary",
             F.concat(F.lit("Rs "), grouped_number(F.col("current_price"), 0)).alias("price"),
@@ -205,9 +212,9 @@ class Views:
             "top_praise_themes", "top_complaint_themes")
 
 
-def facet_values(product_summary: DataFrame) -> DataFrame:
+def facet_values(catalog: DataFrame) -> DataFrame:
     """facet, value, position: sorted distinct brands, size segments, luggage types."""
-    facets = product_summary.select(F.explode(F.array(
+    facets = catalog.select(F.explode(F.array(
         F.struct(F.lit("brand").alias("facet"), F.col("brand").alias("value")),
         F.struct(F.lit("size_segment").alias("facet"), F.col("size_segment").alias("value")),
         F.struct(F.lit("luggage_type").alias("facet"), F.col("luggage_type").alias("value")),
@@ -217,9 +224,9 @@ def facet_values(product_summary: DataFrame) -> DataFrame:
         Window.partitionBy("facet").orderBy("value")).cast("bigint"))
 
 
-def facet_bounds(product_summary: DataFrame) -> DataFrame:
+def facet_bounds(catalog: DataFrame) -> DataFrame:
     """Truncated min and max price and the minimum rating (1 decimal, at least 0), nulls as 0."""
-    agg = product_summary.agg(
+    agg = catalog.agg(
         F.min(F.coalesce(F.col("current_price"), F.lit(0.0))).alias("_pmin"),
         F.max(F.coalesce(F.col("current_price"), F.lit(0.0))).alias("_pmax"),
         F.min(F.coalesce(F.col("rating"), F.lit(0.0))).alias("_rmin"),

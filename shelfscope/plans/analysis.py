@@ -35,6 +35,9 @@ class Analysis:
     def __init__(self, products: DataFrame, reviews_df: DataFrame, lexicon: DataFrame,
                  aspect_keywords: DataFrame, theme_stopwords: DataFrame, cfg: AnalysisConfig = DEFAULT,
                  materialize: bool = False):
+        """With ``materialize``, scored reviews and accepted phrases are computed once and kept
+        in the checkpoint folder. That pays where several tables read them; a single
+        reader is better off with the plan, of which it computes only what it needs."""
         self.materialize = materialize
         self.products = products
         self.reviews = reviews_df
@@ -47,13 +50,8 @@ class Analysis:
     def _enriched(self) -> DataFrame:
         return reviews.enrich_reviews(self.reviews, self.lexicon, self.aspect_keywords, self.cfg)
 
-    def _summary(self) -> DataFrame:
-        return summaries.attach_product_themes(self.product_measures, self.product_themes)
-
     @cached_property
     def reviews_enriched(self) -> DataFrame:
-        """Scored reviews; with ``materialize`` they are computed once and kept in
-        the checkpoint folder, since every review-side table reads them."""
         df = self._enriched()
         return stable(df) if self.materialize else df
 
@@ -100,8 +98,6 @@ class Analysis:
 
     @cached_property
     def top_phrases(self) -> DataFrame:
-        """Accepted phrases of every group; kept once when materialising, since
-        both the product and the brand themes read them."""
         df = themes.top_phrases(self.phrase_ranking, self.cfg.themes)
         return stable(df) if self.materialize else df
 
@@ -120,21 +116,13 @@ class Analysis:
 
     @cached_property
     def product_measures(self) -> DataFrame:
-        """Product summary without themes; kept once when materialising, since
-        the summary, the brand rollup and the dashboard views read it."""
-        df = summaries.product_measures(self.base_products, self.product_sentiment, self.cfg.value)
-        return stable(df) if self.materialize else df
-
-    @cached_property
-    def themed_products(self) -> DataFrame:
-        """The product summary as a plan over the kept measures: readers that
-        use no theme column never run the theme mining."""
-        return self._summary()
+        """The product summary without themes."""
+        return summaries.product_measures(self.base_products, self.product_sentiment, self.cfg.value)
 
     @cached_property
     def product_summary(self) -> DataFrame:
-        df = self._summary()
-        return stable(df) if self.materialize else df
+        """Readers that use no theme column never run the theme mining."""
+        return summaries.attach_product_themes(self.product_measures, self.product_themes)
 
     @cached_property
     def brand_rollup(self) -> DataFrame:
@@ -157,10 +145,10 @@ class Analysis:
         return getattr(self, name)
 
     def run(self, out_dir: str) -> dict[str, DataFrame]:
-        """Write the six result tables under ``out_dir``, replacing earlier ones.
+        """Write the six result tables under the new folder ``out_dir``.
 
-        The review table is written first and every later table is computed
-        from the written copy; the inputs are only read.
+        The review table is written first, and every table is computed from
+        those already written; the inputs are only read.
         """
         written: dict[str, DataFrame] = {}
         enriched = write_table(self._enriched(), os.path.join(out_dir, "reviews_enriched"))
@@ -169,12 +157,13 @@ class Analysis:
         staged.__dict__["reviews_enriched"] = enriched
         staged.__dict__["top_phrases"] = stable(staged.top_phrases)
         written["reviews_enriched"] = enriched
-        summary = write_table(staged._summary(), os.path.join(out_dir, "product_summary"))
+        summary = write_table(staged.product_summary, os.path.join(out_dir, "product_summary"))
         staged.__dict__["product_summary"] = summary
         staged.__dict__["product_measures"] = summary
         written["product_summary"] = summary
         for name in RESULT_TABLES[2:]:
             written[name] = write_table(staged.table(name), os.path.join(out_dir, name))
+            staged.__dict__[name] = written[name]
         return written
 
 

@@ -21,8 +21,7 @@ PER_SELECTION = (
 
 def views_from_results(selections: DataFrame, results_dir: str) -> Views:
     t = files.load_results(selections.sparkSession, results_dir)
-    return Views(selections, t["product_summary"], t["reviews_enriched"], t["brand_summary"],
-                 t["aspect_summary"], t["overview"])
+    return Views(selections, lambda name: t["product_summary" if name == "catalog" else name])
 
 
 def view_row_counts(selections: DataFrame, results_dir: str) -> DataFrame:
@@ -38,11 +37,10 @@ def view_row_counts(selections: DataFrame, results_dir: str) -> DataFrame:
         selections.sparkSession.createDataFrame([(n,) for n in PER_SELECTION], "view string"))
     per_sel = grid.join(counts, ["sel_id", "view"], "left").select(
         "sel_id", "view", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
-    summary = v.products
-    facets = facet_values(summary).agg(F.count(F.lit(1)).alias("row_count")).select(
+    facets = facet_values(v.catalog).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(0).cast("bigint").alias("sel_id"), F.lit("facet_values").alias("view"),
         F.col("row_count").cast("bigint"))
-    bounds = facet_bounds(summary).agg(F.count(F.lit(1)).alias("row_count")).select(
+    bounds = facet_bounds(v.catalog).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(0).cast("bigint").alias("sel_id"), F.lit("facet_bounds").alias("view"),
         F.col("row_count").cast("bigint"))
     return per_sel.unionByName(facets).unionByName(bounds)

@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the input
 tables (``<folder>/<table>.parquet``) and returns a DataFrame.
 
-Jobs that write tables write them under ``storage.snapshot_dir(spark, folder)``
-and return what they wrote, read back.
+Jobs that write tables write them to a new folder under
+``storage.snapshot_dir(spark, folder)`` and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -18,38 +18,37 @@ from shelfscope.sources import storage
 from shelfscope.sources.tables import Inputs
 
 
-def analysis(spark: SparkSession, folder: str) -> Analysis:
+def analysis(spark: SparkSession, folder: str, materialize: bool = False) -> Analysis:
     t = Inputs(spark, folder)
-    return Analysis(t.products, t.reviews, t.lexicon, t.aspect_keywords, t.theme_stopwords, DEFAULT,
-                    materialize=True)
+    return Analysis(t.products, t.reviews, t.lexicon, t.aspect_keywords, t.theme_stopwords, DEFAULT, materialize)
 
 
-def _distinct_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.distinct_rows(Inputs(spark, folder).reviews)
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.with_review_text(Inputs(spark, folder).reviews)
 
 
 def _written(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
-    return storage.write_table(df, f"{storage.snapshot_dir(spark, folder)}/{name}")
+    return storage.write_table(df, f"{storage.new_run(spark, folder)}/{name}")
 
 
 # Review text and scores -----------------------------------------------------
+# Copies are removed last, so that only results are shuffled, not the text.
 
 def review_text(spark: SparkSession, folder: str) -> DataFrame:
-    r = reviews.with_review_text(_distinct_reviews(spark, folder))
-    return r.select("seq", "asin", "review_id", "review_text")
+    return dedup.distinct_rows(_texts(spark, folder).select("seq", "asin", "review_id", "review_text"))
 
 
 def text_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    t = Inputs(spark, folder)
-    r = reviews.with_review_text(_distinct_reviews(spark, folder))
-    return sentiment.text_sentiment(r, t.lexicon).select("seq", "asin", "review_id", "text_sentiment")
+    scored = sentiment.text_sentiment(_texts(spark, folder), Inputs(spark, folder).lexicon)
+    return dedup.distinct_rows(scored.select("seq", "asin", "review_id", "text_sentiment"))
 
 
 def hybrid_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     t = Inputs(spark, folder)
-    r = reviews.score_reviews(_distinct_reviews(spark, folder), t.lexicon)
-    return r.select("seq", "asin", "brand", "rating", "text_sentiment", "rating_adjustment",
-                    "sentiment_score", "sentiment_bucket")
+    scored = sentiment.text_sentiment(_texts(spark, folder), t.lexicon).select(
+        "seq", "asin", "brand", "rating", "text_sentiment")
+    return sentiment.blend(dedup.distinct_rows(scored)).select(
+        "seq", "asin", "brand", "rating", "text_sentiment", "rating_adjustment", "sentiment_score", "sentiment_bucket")
 
 
 def sentiment_bucket(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,23 +57,22 @@ def sentiment_bucket(spark: SparkSession, folder: str) -> DataFrame:
 
 def aspect_tags(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.operators import aspects
-    t = Inputs(spark, folder)
-    r = reviews.with_review_text(_distinct_reviews(spark, folder))
-    return aspects.tag_aspects(r, t.aspect_keywords).select("seq", "asin", "aspects")
+    tagged = aspects.tag_aspects(_texts(spark, folder), Inputs(spark, folder).aspect_keywords)
+    return dedup.distinct_rows(tagged.select("seq", "asin", "aspects"))
 
 
 def review_length(spark: SparkSession, folder: str) -> DataFrame:
-    r = _distinct_reviews(spark, folder)
-    return r.select("seq", text.word_count(F.col("body")).alias("review_length"))
+    r = Inputs(spark, folder).reviews
+    return dedup.distinct_rows(r.select("seq", text.word_count(F.col("body")).alias("review_length")))
 
 
 def normalize_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    r = reviews.with_review_text(_distinct_reviews(spark, folder))
-    return r.select("seq", text.normalized_text(F.col("review_text")).alias("normalized_text"))
+    return dedup.distinct_rows(_texts(spark, folder).select(
+        "seq", text.normalized_text(F.col("review_text")).alias("normalized_text")))
 
 
 def reviews_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(spark, folder, "reviews_enriched", analysis(spark, folder)._enriched())
+    return _written(spark, folder, "reviews_enriched", analysis(spark, folder).reviews_enriched)
 
 
 def aspect_mentions(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +88,7 @@ def anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews.valid_reviews(_distinct_reviews(spark, folder))
+    return dedup.distinct_rows(reviews.valid_reviews(Inputs(spark, folder).reviews))
 
 
 def dedup_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +145,7 @@ def classify_material(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(spark, folder, "product_summary", analysis(spark, folder)._summary())
+    return _written(spark, folder, "product_summary", analysis(spark, folder, materialize=True).product_summary)
 
 
 def join_product_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,17 +189,17 @@ def overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_brand_themes(spark: SparkSession, folder: str) -> DataFrame:
-    a = analysis(spark, folder)
-    return summaries.join_brand_themes(a.brand_rollup, a.brand_themes, a.brand_review_shares)
+    a = analysis(spark, folder, materialize=True)
+    return summaries.join_brand_themes(a.base_products.select("brand").distinct(), a.brand_themes, a.brand_review_shares)
 
 
 def join_brand_risk(spark: SparkSession, folder: str) -> DataFrame:
     a = analysis(spark, folder)
-    return summaries.join_brand_risk(a.brand_rollup, a.durability_risk)
+    return summaries.join_brand_risk(a.base_products.select("brand").distinct(), a.durability_risk)
 
 
 def brand_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(spark, folder, "brand_summary", analysis(spark, folder).brand_summary)
+    return _written(spark, folder, "brand_summary", analysis(spark, folder, materialize=True).brand_summary)
 
 
 # Themes ---------------------------------------------------------------------
@@ -243,7 +241,7 @@ def review_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_leaders(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.operators import insights
-    return insights.brand_leaders(analysis(spark, folder).brand_summary).select("insight_type", "brand", "measure")
+    return insights.brand_leaders(analysis(spark, folder, materialize=True).brand_summary).select("insight_type", "brand", "measure")
 
 
 def anomaly_leader(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,28 +251,40 @@ def anomaly_leader(spark: SparkSession, folder: str) -> DataFrame:
 
 def insight_text(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.operators import insights
-    a = analysis(spark, folder)
+    a = analysis(spark, folder, materialize=True)
     return insights.insight_text(a.brand_summary, a.anomaly_counts)
 
 
 def insights(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(spark, folder, "agent_insights", analysis(spark, folder).agent_insights)
+    return _written(spark, folder, "agent_insights", analysis(spark, folder, materialize=True).agent_insights)
+
+
+def _run(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    run = storage.new_run(spark, folder)
+    written = analysis(spark, folder).run(run)
+    storage.publish(spark, folder, run)
+    return written
 
 
 def run_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Write all six result tables and report their row counts."""
-    written = analysis(spark, folder).run(storage.snapshot_dir(spark, folder))
-    return row_counts(written)
+    return row_counts(_run(spark, folder))
 
 
 # Dashboard views ------------------------------------------------------------
 
-def views(spark: SparkSession, folder: str) -> "Views":
-    """Views over a freshly computed analysis of ``folder``."""
+def views(spark: SparkSession, folder: str, materialize: bool = False) -> "Views":
+    """Views over an analysis of ``folder``, of which each view plans only what it reads."""
     from shelfscope.operators.views import Views
-    a = analysis(spark, folder)
-    return Views(Inputs(spark, folder).view_selections, a.themed_products, a.reviews_enriched,
-                 a.brand_summary, a.aspect_summary, a.overview)
+
+    def table(name: str) -> DataFrame:
+        return _catalog(spark, folder) if name == "catalog" else analysis(spark, folder, materialize).table(name)
+
+    return Views(Inputs(spark, folder).view_selections, table)
+
+
+def _catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.catalog(summaries.base_products(Inputs(spark, folder).products))
 
 
 def filter_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +296,7 @@ def filter_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brand_view(spark: SparkSession, folder: str) -> DataFrame:
-    return views(spark, folder).brand_view().select(
+    return views(spark, folder, materialize=True).brand_view().select(
         "sel_id", "brand", "avg_discount_pct", "avg_sentiment_score", "value_for_money_score",
         "filtered_products", "filtered_avg_price")
 
@@ -300,11 +310,11 @@ def aspect_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discount_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return views(spark, folder).discount_ranking()
+    return views(spark, folder, materialize=True).discount_ranking()
 
 
 def brand_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return views(spark, folder).brand_comparison()
+    return views(spark, folder, materialize=True).brand_comparison()
 
 
 def product_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,17 +334,17 @@ def review_excerpts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_card(spark: SparkSession, folder: str) -> DataFrame:
-    return views(spark, folder).product_card()
+    return views(spark, folder, materialize=True).product_card()
 
 
 def facet_values(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.operators.views import facet_values as facets
-    return facets(analysis(spark, folder).product_measures)
+    return facets(_catalog(spark, folder))
 
 
 def facet_bounds(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.operators.views import facet_bounds as bounds
-    return bounds(analysis(spark, folder).product_measures)
+    return bounds(_catalog(spark, folder))
 
 
 # Ingest from stored pages -----------------------------------------------------
@@ -442,7 +452,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.plans.refresh import full_refresh as refresh
     t = Inputs(spark, folder)
     return refresh(spark, t.search_pages, t.product_pages, t.lexicon, t.aspect_keywords, t.theme_stopwords,
-                   f"{storage.snapshot_dir(spark, folder)}/refresh")
+                   f"{storage.new_run(spark, folder)}/refresh")
 
 
 # Files ----------------------------------------------------------------------
@@ -450,33 +460,32 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def write_raw(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.plans.refresh import write_raw as write
     t = Inputs(spark, folder)
-    return row_counts(write(t.products, t.reviews, f"{storage.snapshot_dir(spark, folder)}/raw_csv"))
+    return row_counts(write(t.products, t.reviews, f"{storage.new_run(spark, folder)}/raw_csv"))
 
 
 def scan_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.plans.refresh import scan_raw_csv as scan
     t = Inputs(spark, folder)
-    return scan(t.products, t.reviews, f"{storage.snapshot_dir(spark, folder)}/raw_csv")
+    return scan(t.products, t.reviews, f"{storage.new_run(spark, folder)}/raw_csv")
 
 
 def write_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """The six result tables as CSV folders (lists as JSON text), with row counts."""
     from shelfscope.config import RESULT_TABLES
     from shelfscope.sources import files
-    a = analysis(spark, folder)
-    results = a.run(storage.snapshot_dir(spark, folder))
+    results = _run(spark, folder)
     written = files.write_results({n: results[n] for n in RESULT_TABLES},
-                                  f"{storage.snapshot_dir(spark, folder)}/csv", fmt="csv")
+                                  f"{storage.new_run(spark, folder)}/csv", fmt="csv")
     return row_counts(written)
 
 
 def load_outputs(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.sources import files
-    run_analysis(spark, folder)
-    return row_counts(files.load_results(spark, storage.snapshot_dir(spark, folder)))
+    _run(spark, folder)
+    return row_counts(files.load_results(spark, storage.latest_run(spark, folder)))
 
 
 def dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.plans.dashboard import view_row_counts
-    run_analysis(spark, folder)
-    return view_row_counts(Inputs(spark, folder).view_selections, storage.snapshot_dir(spark, folder))
+    _run(spark, folder)
+    return view_row_counts(Inputs(spark, folder).view_selections, storage.latest_run(spark, folder))

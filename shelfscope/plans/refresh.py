@@ -113,8 +113,8 @@ def full_refresh(spark: SparkSession, search_pages: DataFrame, product_pages: Da
     job = Ingest(lambda: search_pages, lambda: product_pages, cfg)
     products_path = os.path.join(out_dir, "products")
     reviews_path = os.path.join(out_dir, "reviews")
-    job.products().write.mode("overwrite").parquet(products_path)
-    job.reviews().write.mode("overwrite").parquet(reviews_path)
+    job.products().write.parquet(products_path)
+    job.reviews().write.parquet(reviews_path)
     products = spark.read.schema(PRODUCTS).parquet(products_path)
     reviews = spark.read.schema(REVIEWS).parquet(reviews_path)
     written = {"products": products, "reviews": reviews}

@@ -8,10 +8,12 @@ tasks that ran on it. Result tables can be sent elsewhere with
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "spark.shelfscope.output.dir"
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -45,9 +47,27 @@ def output_root(spark: SparkSession) -> str:
 
 
 def snapshot_dir(spark: SparkSession, source_folder: str) -> str:
-    """Result folder of the snapshot read from ``source_folder``."""
-    name = os.path.basename(os.path.normpath(source_folder)) or "snapshot"
-    return os.path.join(output_root(spark), name)
+    """Folder of all results of the snapshot in ``source_folder``, from its full path."""
+    path = source_folder.rstrip("/")
+    name = os.path.basename(path) or "snapshot"
+    return os.path.join(output_root(spark), f"{name}-{hashlib.sha256(path.encode()).hexdigest()[:12]}")
+
+
+def new_run(spark: SparkSession, source_folder: str) -> str:
+    """A new folder for the results of one run, so that earlier results stay readable."""
+    return os.path.join(snapshot_dir(spark, source_folder), uuid.uuid4().hex)
+
+
+def publish(spark: SparkSession, source_folder: str, run: str) -> None:
+    """Make a run whose tables are complete the snapshot's latest one."""
+    done = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished_at"))
+    done.write.mode("append").parquet(os.path.join(snapshot_dir(spark, source_folder), "runs"))
+
+
+def latest_run(spark: SparkSession, source_folder: str) -> str:
+    """The folder of the latest complete run over ``source_folder``."""
+    runs = spark.read.parquet(os.path.join(snapshot_dir(spark, source_folder), "runs"))
+    return runs.agg(F.max_by("run", "finished_at")).first()[0]
 
 
 def stable(df: DataFrame) -> DataFrame:
@@ -64,10 +84,10 @@ def stable(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Overwrite the table folder at ``path`` and return it read back.
+    """Write the new table folder ``path`` and return it read back.
 
     Reading back makes every later step start from the written files, so a
     failure downstream never recomputes the upstream work.
     """
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.format(fmt).save(path)
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path)

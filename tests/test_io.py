@@ -39,3 +39,11 @@ def test_csv_results_keep_lists(spark, scratch):
     assert back["aspects"] == ["handle", "zip, \"lock\""]
     assert back["body"] == 'multi\nline, "quoted" | body'
     assert F is not None
+
+
+def test_half_written_tables_are_missing(spark, scratch):
+    for name in files.RESULT_TABLES:
+        os.makedirs(os.path.join(scratch, name, "_temporary", "0"))
+    with pytest.raises(files.MissingTables) as err:
+        files.load_results(spark, scratch)
+    assert all(name in str(err.value) for name in files.RESULT_TABLES)

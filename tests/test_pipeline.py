@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators import insights
 from shelfscope.plans import jobs
 from shelfscope.plans.analysis import Analysis
+from shelfscope.sources import files, storage
 from shelfscope.sources.tables import Inputs
 
 
@@ -14,8 +15,8 @@ def _analysis(spark, folder):
 
 
 def test_run_writes_six_tables_and_reruns_the_same(spark, odd, scratch):
-    first = {n: df.count() for n, df in _analysis(spark, odd).run(scratch).items()}
-    again = {n: df.count() for n, df in _analysis(spark, odd).run(scratch).items()}
+    first = {n: df.count() for n, df in _analysis(spark, odd).run(f"{scratch}/first").items()}
+    again = {n: df.count() for n, df in _analysis(spark, odd).run(f"{scratch}/again").items()}
     assert first == again
     t = Inputs(spark, odd)
     assert first["product_summary"] == t.products.select("asin").distinct().count()
@@ -23,7 +24,7 @@ def test_run_writes_six_tables_and_reruns_the_same(spark, odd, scratch):
     assert first["brand_summary"] == t.products.dropDuplicates(["asin"]).select("brand").distinct().count()
     assert first["overview"] == 1
     assert first["agent_insights"] in (5, 6)
-    assert sorted(os.listdir(scratch)) == sorted(first)
+    assert sorted(os.listdir(f"{scratch}/first")) == sorted(first)
 
 
 def test_lazy_and_written_paths_agree(spark, small, scratch):
@@ -62,10 +63,39 @@ def _plan(df):
 
 def test_readers_without_theme_columns_skip_theme_mining(spark, small):
     a = _analysis(spark, small)
-    themed = a.themed_products
+    themed = a.product_summary
     assert "phrase" in _plan(themed.select("asin", "top_praise_themes"))
     assert "phrase" not in _plan(themed.select("asin", "brand", "current_price", "luggage_type"))
     assert "phrase" not in _plan(a.brand_rollup)
     views = jobs.views(spark, small)
     assert "phrase" not in _plan(views.filter_reviews())
     assert "phrase" not in _plan(views.product_titles())
+
+
+def test_product_views_need_no_reviews(spark, small, scratch):
+    for name in ("products", "view_selections"):
+        getattr(Inputs(spark, small), name).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.facet_values, jobs.facet_bounds, jobs.filter_products, jobs.product_titles):
+        assert job(spark, scratch).count() == job(spark, small).count() > 0
+
+
+def test_earlier_results_stay_readable(spark, odd):
+    before = jobs.overview(spark, odd)
+    jobs.run_analysis(spark, odd)
+    run = storage.latest_run(spark, odd)
+    jobs.run_analysis(spark, odd)
+    assert before.count() == 1
+    assert storage.latest_run(spark, odd) != run
+    assert set(files.load_results(spark, run)) == set(files.load_results(spark, storage.latest_run(spark, odd)))
+
+
+def test_snapshots_with_one_name_stay_apart(spark):
+    assert storage.snapshot_dir(spark, "/a/2026/snap") != storage.snapshot_dir(spark, "/b/2027/snap")
+    assert storage.snapshot_dir(spark, "/a/2026/snap") == storage.snapshot_dir(spark, "/a/2026/snap/")
+
+
+def test_text_never_crosses_a_shuffle_for_its_score(spark, small):
+    for job in (jobs.review_length, jobs.text_sentiment, jobs.hybrid_sentiment, jobs.aspect_tags):
+        plan = _plan(job(spark, small))
+        aggregate = next(line for line in plan.splitlines() if "Aggregate [seq" in line)
+        assert "body" not in aggregate and "review_text" not in aggregate

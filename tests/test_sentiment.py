@@ -62,14 +62,20 @@ def test_text_sentiment_matches_rules(spark, request, which):
         assert -1.0 <= r["text_sentiment"] <= 1.0
 
 
-def test_join_plan_equals_inline_plan(spark, small):
-    lexicon = read_table(spark, small, "lexicon")
+def test_lexicons_of_any_length_score_alike(spark, small):
+    lexicon = read_table(spark, small, "lexicon").select("token", "valence")
+    long_ = lexicon.union(spark.range(10_000).selectExpr("concat('unused', id)", "1.5D"))
     raw = reviews.with_review_text(read_table(spark, small, "reviews").dropDuplicates(["seq"]))
-    inline = sentiment.score_inline(raw, lexicon).select("seq", F.col("text_sentiment").alias("a"))
-    joined = sentiment.score_joined(raw, lexicon).select("seq", F.col("text_sentiment").alias("b"))
-    diff = inline.join(joined, "seq").filter(F.abs(F.col("a") - F.col("b")) > 1e-9).count()
-    assert diff == 0
-    assert joined.count() == inline.count()
+    scores = [{r["seq"]: r["text_sentiment"] for r in sentiment.text_sentiment(raw, words).collect()} for words in (lexicon, long_)]
+    assert scores[0] == scores[1]
+
+
+def test_strongest_of_entries_that_differ_in_case_counts(spark):
+    words = [("good", 1.0), ("Good", 2.0), ("GOOD", -0.5), (None, 1.0)]
+    texts = spark.createDataFrame([("good",), ("",)], "review_text string")
+    got = [r["text_sentiment"] for r in sentiment.text_sentiment(
+        texts, spark.createDataFrame(words, "token string, valence double")).collect()]
+    assert got == [py_score("good", {"good": 2.0}), 0.0]
 
 
 def test_blend_examples(spark):

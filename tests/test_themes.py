@@ -77,17 +77,16 @@ def test_summary_sentence_fallbacks(spark):
                    "Customers most often praise overall usability; complaints center on c."]
 
 
-def test_long_stop_list_path_matches_hash_lookup(spark):
+def test_stop_lists_of_any_length_work_alike(spark):
     # Made-up review texts for the test.
     rows = [(1, "P1", "B", "Positive", "the wheels are smooth and the handle is sturdy"),
             (2, "P2", "B", "Negative", "is the zip is broke and the lock")]
     corpus = spark.createDataFrame(rows, "seq long, asin string, brand string, sentiment_bucket string, norm_text string")
-    stopwords = spark.createDataFrame([("the",), ("AND",), ("is",)], "word string")
-    short = ThemeRules()
-    long_ = ThemeRules(inline_stopword_limit=1)
+    short = spark.createDataFrame([("the",), ("AND",), ("is",), ("Is",), (None,)], "word string")
+    long_ = short.union(spark.range(20_000).selectExpr("concat('unused', id)"))
 
-    def counts(rules):
-        return sorted(tuple(r) for r in themes.phrase_counts(corpus, stopwords, rules).collect())
+    def counts(stopwords):
+        return sorted(tuple(r) for r in themes.phrase_counts(corpus, stopwords).collect())
 
     assert counts(short) == counts(long_)
     assert ("asin", "P2", "Negative", "zip broke", 1) in counts(long_)

@@ -34,7 +34,9 @@ def _views(spark, selections):
     sel = spark.createDataFrame(selections, "sel_id long, brands array<string>, price_min double, "
                                 "price_max double, min_rating double, sizes array<string>, types array<string>, "
                                 "buckets array<string>, drill_title string")
-    return Views(sel, products, reviews, brands, aspects, overview)
+    tables = {"catalog": products, "product_summary": products, "reviews_enriched": reviews, "brand_summary": brands,
+              "aspect_summary": aspects, "overview": overview}
+    return Views(sel, tables.__getitem__)
 
 
 def test_filters_follow_selection_rules(spark):
@@ -72,9 +74,9 @@ def test_filters_follow_selection_rules(spark):
 
 def test_facets(spark):
     v = _views(spark, [(1, ["B1"], 0.0, 1.0, 0.0, [], [], [], None)])
-    vals = {(r["facet"], r["position"]): r["value"] for r in facet_values(v.products).collect()}
+    vals = {(r["facet"], r["position"]): r["value"] for r in facet_values(v.catalog).collect()}
     assert vals[("brand", 1)] == "B1" and vals[("size_segment", 1)] == "Cabin"
     assert ("luggage_type", 4) not in vals
-    b = facet_bounds(v.products).first()
+    b = facet_bounds(v.catalog).first()
     assert (b["price_min"], b["price_max"], b["rating_min"]) == (0, 5000, 0.0)
-    assert facet_bounds(v.products.filter(F.col("current_price").isNotNull())).first()["price_min"] == 1000
+    assert facet_bounds(v.catalog.filter(F.col("current_price").isNotNull())).first()["price_min"] == 1000
