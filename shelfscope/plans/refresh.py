@@ -1,7 +1,7 @@
 """Snapshot jobs: ingest stored pages, write raw tables, run the analysis.
 
-A refresh always replaces every table it writes (overwrite mode), so a rerun
-after a failure starts over and ends in the same state as one clean run.
+A refresh writes all its tables to a new folder, so a rerun after a failure starts
+over, and results of earlier runs stay as they are.
 """
 
 from __future__ import annotations
