@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.ranking import ordered_number
+from shelfscope.sources.storage import stable
 
 #: Elements whose content is never main text.
 SKIPPED = frozenset("""nav header footer aside form script style noscript template iframe svg button select
@@ -118,18 +119,14 @@ def shared(own: list[int], other: list[int]) -> set[int]:
     return {b.a + i for b in blocks for i in range(b.size)}
 
 
-def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _template(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The numbers of the lines that a page shares with its neighbours."""
     for batch in batches:
-        texts = []
-        for row in batch.select(["lines", "trusted", "loose", "before", "after"]).to_pylist():
-            template = set()
-            if not all(row["trusted"]):
-                loose = [i for i, t in enumerate(row["trusted"]) if not t]
-                for other in (row["before"], row["after"]):
-                    template |= {loose[i] for i in shared(row["loose"], other or [])}
-            texts.append(" ".join(line for i, line in enumerate(row["lines"]) if i not in template))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+        found = []
+        for row in batch.select(["trusted", "loose", "before", "after"]).to_pylist():
+            loose = [i for i, t in enumerate(row["trusted"]) if not t]
+            found.append(sorted({loose[i] for side in ("before", "after") for i in shared(row["loose"], row[side] or [])}))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["row", "template"])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -138,17 +135,23 @@ def main_text(pages: DataFrame) -> DataFrame:
         _parse, "page_id bigint, url string, lines array<string>, trusted array<boolean>")
     address = F.coalesce(F.col("url"), F.lit(""))
     loose = F.filter("lines", lambda _, i: ~F.get("trusted", i))
-    keyed = parsed.select(
-        "*", F.lower(F.regexp_extract(address, r"^[a-zA-Z]+://([^/?#]*)", 1)).alias("host"),
+    # Texts stay where they are; only line hashes are sorted and paired.
+    keyed = stable(parsed.select(
+        F.monotonically_increasing_id().alias("row"), "*",
+        F.lower(F.regexp_extract(address, r"^[a-zA-Z]+://([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(address, r"^[a-zA-Z]+://[^/?#]*([^?#]*)", 1).alias("path"),
-        F.transform(loose, lambda line: F.xxhash64(line)).alias("loose"))
-    placed = ordered_number(keyed, [], ["host", "path", "page_id", "url"], "place")
+        F.transform(loose, lambda line: F.xxhash64(line)).alias("loose")))
+    placed = ordered_number(keyed.drop("lines"), [], ["host", "path", "page_id", "url", "row"], "place")
     near = placed.select("place", "host", "loose")
     next_to = lambda step, name: near.select(
         (F.col("place") + step).alias("place"), F.col("host").alias(f"{name}_host"), F.col("loose").alias(f"{name}_lines"))
-    paired = placed.join(next_to(1, "b"), "place", "left").join(next_to(-1, "a"), "place", "left").select(
-        "page_id", "url", "lines", "trusted", "loose",
+    paired = placed.where(F.size("loose") > 0).join(next_to(1, "b"), "place", "left").join(
+        next_to(-1, "a"), "place", "left").select(
+        "row", "trusted", "loose",
         F.when(F.col("b_host") == F.col("host"), F.col("b_lines")).alias("before"),
         F.when(F.col("a_host") == F.col("host"), F.col("a_lines")).alias("after"))
-    texts = paired.mapInArrow(_difference, "page_id bigint, url string, text string")
+    template = paired.mapInArrow(_template, "row bigint, template array<int>").where(F.size("template") > 0)
+    left = F.filter("lines", lambda _, i: ~F.array_contains("template", i))
+    texts = keyed.join(template, "row", "left").select("page_id", "url", F.array_join(
+        F.when(F.col("template").isNull(), F.col("lines")).otherwise(left), " ").alias("text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
