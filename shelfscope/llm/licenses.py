@@ -1,8 +1,9 @@
 """License scans: ordered signature rules over the words of a text.
 
-A rule is a regular expression over lower-case words, with words that must be
-present before it is tried, a priority and a confidence. Most texts hold none
-of the gate words and stop at that test. Where several detections cover the
+A rule is a regular expression over lower-case words, with gate words that are
+looked for before it is tried, a priority and a confidence. Every form that the
+expression matches holds a gate word, joined forms such as "gplv2" too. Most texts
+hold none of the gate words and stop at that test. Where several detections cover the
 same words, containment decides: a detection inside a longer one is dropped,
 and of detections of the same words the one with the smaller priority number
 stays. Phrase rules (``PHRASES``) are always reported.
@@ -27,14 +28,14 @@ PHRASES = [
     ("cc-by-nc", ["cc", "nc"], "cc by nc"),
 ]
 
-#: Label, a word that must be present, and how the license is named in words.
+#: Label, words of which every form of the name holds one, and how the license is named in words.
 NAMES = [
-    ("0bsd", "0bsd", r"0bsd|bsd zero clause"),
+    ("0bsd", "0bsd zero", r"0bsd|bsd zero clause"),
     ("afl-3", "academic", r"academic free license( version| v)? 3( 0)?"),
     ("agpl-3", "affero", r"(gnu )?affero general public license( version| v)? ?3( 0)?"),
-    ("agpl-3", "agpl", r"(gnu )?agpl ?(v|version )?3( 0)?"),
+    ("agpl-3", "agpl agpl3 agplv3 agplversion", r"(gnu )?agpl ?(v|version )?3( 0)?"),
     ("apache-1.1", "apache", r"apache( software)? license( version| v)? 1 1"),
-    ("apache-2", "apache", r"apache( software)?( license)?( version| v)? ?2( 0)?"),
+    ("apache-2", "apache apache2", r"apache( software)?( license)?( version| v)? ?2( 0)?"),
     ("artistic-2", "artistic", r"artistic license( version| v)? ?2( 0)?"),
     ("blueoak-1", "oak", r"blue oak model license( version| v)? 1( 0 0)?"),
     ("bsd-2-clause", "bsd", r"(simplified |freebsd )?bsd 2 clause|2 clause bsd|simplified bsd"),
@@ -55,39 +56,39 @@ NAMES = [
     ("cc-by-sa", "cc", r"cc by sa( [1-4] [05])?"),
     ("cc-by-sa", "creative", r"creative commons attribution share ?alike( [1-4] [05])?"),
     ("cc0-1", "cc0", r"cc0( 1( 0)?)?( universal)?"),
-    ("cddl-1", "cddl", r"cddl( version| v)? ?1( [01])?"),
+    ("cddl-1", "cddl cddl1", r"cddl( version| v)? ?1( [01])?"),
     ("cddl-1", "distribution", r"common development and distribution license( version| v)? ?1( [01])?"),
-    ("cecill-2.1", "cecill", r"cecill( version| v)? ?2 1"),
+    ("cecill-2.1", "cecill cecill2", r"cecill( version| v)? ?2 1"),
     ("cpl-1", "common", r"common public license( version| v)? ?1( 0)?"),
     ("ecl-2", "educational", r"educational community license( version| v)? ?2( 0)?"),
     ("epl-1", "eclipse", r"eclipse public license( version| v)? ?1( 0)?"),
     ("epl-2", "eclipse", r"eclipse public license( version| v)? ?2( 0)?"),
-    ("eupl-1.2", "eupl", r"eupl( version| v)? ?1 2"),
+    ("eupl-1.2", "eupl eupl1", r"eupl( version| v)? ?1 2"),
     ("gfdl-1.3", "documentation", r"(gnu )?free documentation license( version| v)? 1 3"),
-    ("gpl-2", "gpl", r"(gnu )?gpl ?(v|version )?2( 0)?"),
+    ("gpl-2", "gpl gpl2 gplv2 gplversion", r"(gnu )?gpl ?(v|version )?2( 0)?"),
     ("gpl-2", "gnu", r"gnu general public license( version| v)? ?2( 0)?"),
-    ("gpl-3", "gpl", r"(gnu )?gpl ?(v|version )?3( 0)?"),
+    ("gpl-3", "gpl gpl3 gplv3 gplversion", r"(gnu )?gpl ?(v|version )?3( 0)?"),
     ("gpl-3", "gnu", r"gnu general public license( version| v)? ?3( 0)?"),
     ("isc", "isc", r"isc"),
     ("lgpl-2.1", "lesser", r"(gnu )?lesser general public license( version| v)? ?2 1"),
-    ("lgpl-2.1", "lgpl", r"(gnu )?lgpl ?(v|version )?2 1"),
+    ("lgpl-2.1", "lgpl lgpl2 lgplv2 lgplversion", r"(gnu )?lgpl ?(v|version )?2 1"),
     ("lgpl-3", "lesser", r"(gnu )?lesser general public license( version| v)? ?3( 0)?"),
-    ("lgpl-3", "lgpl", r"(gnu )?lgpl ?(v|version )?3( 0)?"),
+    ("lgpl-3", "lgpl lgpl3 lgplv3 lgplversion", r"(gnu )?lgpl ?(v|version )?3( 0)?"),
     ("lppl-1.3c", "latex", r"latex project public license( version| v)? ?1 3c?"),
-    ("mit", "mit", r"mit( x11)?|expat"),
+    ("mit", "mit expat", r"mit( x11)?|expat"),
     ("mit-0", "mit", r"mit (no attribution|0)"),
     ("mpl-1.1", "mozilla", r"mozilla public license( version| v)? ?1 1"),
     ("mpl-2", "mozilla", r"mozilla public license( version| v)? ?2( 0)?"),
-    ("mpl-2", "mpl", r"mpl ?(v|version )?2( 0)?"),
-    ("ms-pl", "microsoft", r"microsoft public license|ms pl"),
+    ("mpl-2", "mpl mpl2 mplv2 mplversion", r"mpl ?(v|version )?2( 0)?"),
+    ("ms-pl", "microsoft ms", r"microsoft public license|ms pl"),
     ("ncsa", "ncsa", r"(university of illinois )?ncsa( open source)?"),
-    ("odbl-1", "database", r"open database license( version| v)? ?1( 0)?|odbl"),
+    ("odbl-1", "database odbl", r"open database license( version| v)? ?1( 0)?|odbl"),
     ("ofl-1.1", "font", r"(sil )?open font license( version| v)? ?1 1"),
     ("osl-3", "open", r"open software license( version| v)? ?3( 0)?"),
     ("postgresql", "postgresql", r"postgresql"),
-    ("python-2", "python", r"python software foundation license( version| v)? ?2|psf license"),
+    ("python-2", "python psf", r"python software foundation license( version| v)? ?2|psf license"),
     ("unlicense", "unlicense", r"unlicense"),
-    ("upl-1", "upl", r"upl( version| v)? ?1( 0)?"),
+    ("upl-1", "upl upl1", r"upl( version| v)? ?1( 0)?"),
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("zlib", "zlib", r"zlib( libpng)?"),
 ]
@@ -103,7 +104,7 @@ STATEMENTS = [
 
 #: Texts of licenses known by a sentence rather than a name.
 SENTENCES = [
-    ("mit", "merchantability", r"permission is hereby granted free of charge to any person obtaining a copy", 0.9),
+    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy", 0.9),
     ("isc", "fee", r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee", 0.9),
     ("bsd-3-clause", "endorse", r"neither the name of .{1,120}? may be used to endorse or promote products", 0.9),
     ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain", 0.95),
@@ -115,19 +116,19 @@ OPEN, CLOSE = "\x01", "\x02"    # cannot occur between words
 
 
 def _rules() -> list[dict]:
-    """All rules in order of priority; phrases first."""
-    rules = [(label, needs, phrase, 1.0, True) for label, needs, phrase in PHRASES]
+    """All rules in order of priority; phrases first. A rule needs one word of each list in ``needs``."""
+    rules = [(label, [[word] for word in needs], phrase, 1.0, True) for label, needs, phrase in PHRASES]
     for needs, wording, confidence in STATEMENTS:
-        rules += [(label, [word, needs], wording.replace("{name}", name), confidence, False)
-                  for label, word, name in NAMES]
-    rules += [(label, [word], sentence, confidence, False) for label, word, sentence, confidence in SENTENCES]
+        rules += [(label, [gates.split(), [needs]], wording.replace("{name}", name), confidence, False)
+                  for label, gates, name in NAMES]
+    rules += [(label, [[word]], sentence, confidence, False) for label, word, sentence, confidence in SENTENCES]
     return [
         {"label": label, "needs": needs, "pattern": f" (?:{pattern})(?= )", "priority": i,
          "confidence": confidence, "phrase": phrase}
         for i, (label, needs, pattern, confidence, phrase) in enumerate(rules)]
 
 
-_RULE_TYPE = ("array<struct<label:string,needs:array<string>,pattern:string,priority:int,"
+_RULE_TYPE = ("array<struct<label:string,needs:array<array<string>>,pattern:string,priority:int,"
               "confidence:double,phrase:boolean>>")
 
 
@@ -163,11 +164,11 @@ def license_detections(documents: DataFrame) -> DataFrame:
     confidence, phrase, start, end) after suppression."""
     rules = _rules()
     literal = F.from_json(F.lit(json.dumps(rules)), _RULE_TYPE)
-    gates = F.array(*[F.lit(w) for w in sorted({w for r in rules for w in r["needs"]})])
+    gates = F.array(*[F.lit(w) for w in sorted({w for r in rules for ws in r["needs"] for w in ws})])
     words = documents.withColumn("_words", plain_words(F.col("text")))
     present = words.withColumn("_present", F.array_intersect("_words", gates))
     tried = present.withColumn("_rules", F.when(F.size("_present") > 0, F.filter(
-        literal, lambda r: F.size(F.array_except(r["needs"], F.col("_present"))) == 0)))
+        literal, lambda r: F.forall(r["needs"], lambda any_of: F.arrays_overlap(any_of, F.col("_present"))))))
     joined = tried.withColumn("_text", F.when(
         F.size("_rules") > 0, F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" "))))
     none = F.array().cast("array<struct<label:string,priority:int,confidence:double,phrase:boolean,start:int,end:int>>")

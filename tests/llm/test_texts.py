@@ -67,6 +67,19 @@ def test_license_scan(spark):
     assert (rows[6].first_word, rows[6].base_labels) == (0, "apache-2")
 
 
+def test_license_names_are_found_in_every_form(spark):
+    names = {
+        "GPLv2": "gpl-2", "GPL2": "gpl-2", "GPL-3.0": "gpl-3", "GPLv3": "gpl-3", "GPL3": "gpl-3", "LGPLv2.1": "lgpl-2.1",
+        "LGPL2.1": "lgpl-2.1", "LGPLv3": "lgpl-3", "LGPL3": "lgpl-3", "AGPLv3": "agpl-3", "AGPL3": "agpl-3",
+        "MPLv2": "mpl-2", "MPL2": "mpl-2", "Apache2": "apache-2", "Expat": "mit", "ODbL": "odbl-1", "MS-PL": "ms-pl",
+        "PSF license": "python-2", "BSD Zero Clause": "0bsd", "CDDL1.0": "cddl-1", "CeCILL2.1": "cecill-2.1",
+        "EUPL1.2": "eupl-1.2", "UPL1.0": "upl-1"}
+    texts = {f"Released under {name}": label for name, label in names.items()} | {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit"}
+    rows = licenses.license_report(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)).collect()
+    assert {list(texts)[r.doc_id]: r.labels for r in rows} == texts
+
+
 ENGLISH = "the weather was fine and they walked with the dog along the river".split()
 GERMAN = "das wetter war schön und sie gingen mit dem hund am fluss entlang".split()
 
