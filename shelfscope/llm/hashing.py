@@ -121,6 +121,16 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return mix(total + np.uint64(size))
 
 
+def short_shingles(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The only shingle of each text with fewer words than a shingle, from where its
+    words start in ``words`` and how many they are."""
+    total = sizes.astype(np.uint64)
+    for j in range(SHINGLE - 1):
+        more = sizes > j
+        total[more] += words[starts[more] + j] * _PLACE[j]
+    return mix(total)
+
+
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The shingle set of every text of a column."""
     hashes, counts = word_hashes(texts)

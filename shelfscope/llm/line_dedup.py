@@ -15,8 +15,9 @@ stays; lines are ordered by document id, then line number.
    the places of the shingle leave room for enough common ones (positional
    filter). No match is lost, and large groups of copies add nothing here.
 
-Lines of fewer than five words say too little to call them copies and stay. Null
-and empty texts come back as they are. Rows that repeat both id and text count as
+A line of fewer than five words has its whole word sequence as the only shingle, so
+it matches lines of the same words. Blank lines match nothing and stay. Null and
+empty texts come back as they are. Rows that repeat both id and text count as
 one document and get the same result. All columns of the input are kept.
 """
 
@@ -31,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.components import components
-from shelfscope.llm.hashing import SHINGLE, mix, shingles, word_hashes
+from shelfscope.llm.hashing import SHINGLE, mix, shingles, short_shingles, word_hashes
 from shelfscope.llm.near_copies import SIMILARITY_PERCENT, bit_table, in_table, may_be_linked, parity
 from shelfscope.sources.storage import stable
 
@@ -52,7 +53,7 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
 
 
 class _LineSets:
-    """The shingle sets of all lines of some texts that are long enough.
+    """The shingle sets of all lines of some texts that have words.
 
     ``shingles`` holds the distinct shingles line by line, ``rows``, ``lines``,
     ``sizes`` and ``keys`` the text, line number, set size and set key of each line.
@@ -63,32 +64,38 @@ class _LineSets:
         split = pc.split_pattern(texts.fill_null(""), "\n")
         words, counts = word_hashes(split.flatten())
         of_text = np.diff(split.offsets.to_numpy())
-        long = np.flatnonzero(counts >= SHINGLE)
-        n = counts[long] - SHINGLE + 1
-        line = np.repeat(np.arange(len(long)), n)
-        at = np.arange(len(line)) + np.repeat((np.cumsum(counts) - counts)[long] - (np.cumsum(n) - n), n)
-        found = (shingles(words)[at] if len(at) else words[:0]) >> np.uint64(8)
-        if rarity is not None and len(at):
+        some = np.flatnonzero(counts)
+        n = np.maximum(counts[some] - SHINGLE + 1, 1)
+        line = np.repeat(np.arange(len(some)), n)
+        at = np.arange(len(line)) + np.repeat((np.cumsum(counts) - counts)[some] - (np.cumsum(n) - n), n)
+        of_words = counts[some][line]
+        short, long = np.flatnonzero(of_words < SHINGLE), np.flatnonzero(of_words >= SHINGLE)
+        found = np.empty(len(line), np.uint64)
+        found[short] = short_shingles(words, at[short], of_words[short])
+        found[long] = shingles(words)[at[long]]
+        found >>= np.uint64(8)
+        if rarity is not None and len(long):
             of_word = rarity[(words % np.uint64(RARITY_SLOTS)).astype(np.intp)]
-            rarest = np.lib.stride_tricks.sliding_window_view(of_word, SHINGLE).min(axis=1)[at]
-            found |= rarest.astype(np.uint64) << np.uint64(56)
+            rarest = np.lib.stride_tricks.sliding_window_view(of_word, SHINGLE).min(axis=1)[at[long]]
+            found[long] |= rarest.astype(np.uint64) << np.uint64(56)
         order = np.argsort(found)
-        by_line = line[order].astype(np.uint16 if len(long) < 1 << 16 else np.int64)
+        by_line = line[order].astype(np.uint16 if len(some) < 1 << 16 else np.int64)
         order = order[np.argsort(by_line, kind="stable")]
         found = found[order]
         distinct = np.ones(len(found), bool)
         distinct[1:] = (found[1:] != found[:-1]) | (line[1:] != line[:-1])
         self.shingles, self.line = found[distinct], line[distinct]
-        self.sizes = np.bincount(self.line, minlength=len(long))
+        self.sizes = np.bincount(self.line, minlength=len(some))
         self.starts = np.cumsum(self.sizes) - self.sizes
         plain = self.shingles & np.uint64((1 << 56) - 1)
-        self.keys = (np.add.reduceat(mix(plain), self.starts) if len(long) else plain).view(np.int64)
-        self.rows = np.repeat(np.arange(len(of_text)), of_text)[long]
-        self.lines = long - (np.cumsum(of_text) - of_text)[self.rows]
+        self.keys = (np.add.reduceat(mix(plain), self.starts) if len(some) else plain).view(np.int64)
+        self.rows = np.repeat(np.arange(len(of_text)), of_text)[some]
+        self.lines = some - (np.cumsum(of_text) - of_text)[self.rows]
 
     def prefixes(self) -> pa.Array:
-        """Of each line the rarest shingles, one of which any similar line shares."""
-        lengths = self.sizes - -(-SIMILARITY_PERCENT * self.sizes // 100) + 1
+        """Of each line the rarest shingles, one of which any similar line shares. Sets
+        of one or two shingles are similar to equal sets only and need none."""
+        lengths = np.where(self.sizes > 2, self.sizes - -(-SIMILARITY_PERCENT * self.sizes // 100) + 1, 0)
         place = np.arange(len(self.line)) - self.starts[self.line]
         return pa.ListArray.from_arrays(
             pa.array(np.append(0, np.cumsum(lengths)), pa.int32()),

@@ -76,14 +76,12 @@ def test_near_copies_of_repeated_and_missing_rows(spark):
 def test_repeated_lines_match_brute_force(spark):
     rng = random.Random(6)
     base = [words(rng, 40) for _ in range(3)]
-    lines = [" ".join(edited(rng, rng.choice(base), rng.randrange(3))) for _ in range(40)] + ["too short"] * 6
+    lines = [" ".join(edited(rng, rng.choice(base), rng.randrange(3))) for _ in range(40)] + ["too short", "Too  short", "short too", "one two three four"] * 2 + ["one", " "] * 2
     rng.shuffle(lines)
     docs = ["\n".join(lines[i:i + 4]) for i in range(0, len(lines), 4)]
     found = without_repeated_lines(spark.createDataFrame(
         [(i, t, "x", 1) for i, t in enumerate(docs)] + [(98, None, "", 0), (99, "", "", 0)], DOCS)).collect()
-    long = [i for i, line in enumerate(lines) if len(line.split()) >= 5]
-    first = groups([shingles(lines[i]) for i in long])
-    gone = {i for at, i in enumerate(long) if first[at] != at}
+    gone = {i for i, first in enumerate(groups([shingles(line) for line in lines])) if first != i}
     expected = {d: "\n".join(lines[i] for i in range(4 * d, min(4 * d + 4, len(lines))) if i not in gone) for d in range(len(docs))}
     assert {r.doc_id: r.text for r in found} == expected | {98: None, 99: ""}
     assert sum(r.n_removed for r in found) == len(gone) > 20
