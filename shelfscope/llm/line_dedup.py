@@ -1,19 +1,20 @@
 """Line deduplication by an exact set-similarity join.
 
 Two lines match when their sets of five-word shingles have a Jaccard similarity
-of 0.75 or more. Of lines that match, directly or through others, the earliest
-stays; lines are ordered by document id, then line number.
+of 0.75 or more. A line goes if it matches an earlier one, and only then; lines are
+ordered by document id, then line number.
 
 1. The shingles of a line are put in order of rarity: by the rarest of their
    words, counted over all texts in a table of fixed size, then by hash. Two
    similar sets share one of their first ``n - ceil(0.75 n) + 1`` shingles in this
    order (prefix filter), so only these are compared between lines. Equal lines
    have one set and count once, however often they occur.
-2. Under each shared shingle, lines meet two of its lines, never all. Sizes (length
+2. Under each shared shingle, lines meet the earliest of its lines. Sizes (length
    filter) and parity bitmaps rule most pairs out, the rest is verified in full.
-3. Lines under one shingle that are still in different groups meet each other if
+   Most copies find their original here.
+3. Lines that match none of these meet all earlier lines under their shingles if
    the places of the shingle leave room for enough common ones (positional
-   filter). No match is lost, and large groups of copies add nothing here.
+   filter). No match is lost.
 
 A line of fewer than five words has its whole word sequence as the only shingle, so
 it matches lines of the same words. Blank lines match nothing and stay. Null and
@@ -31,7 +32,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.components import components
 from shelfscope.llm.hashing import SHINGLE, mix, shingles, short_shingles, word_hashes
 from shelfscope.llm.near_copies import SIMILARITY_PERCENT, bit_table, in_table, may_be_linked, parity
 from shelfscope.sources.storage import stable
@@ -169,35 +169,40 @@ def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stable(both.where(100 * shared >= SIMILARITY_PERCENT * union).select("a", "b"))
 
 
-def _room() -> Column:
-    """Length and positional filter: whether two sets with this shingle at these places can be similar."""
-    most = F.least("place_a", "place_b") + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    return (100 + SIMILARITY_PERCENT) * most >= SIMILARITY_PERCENT * (F.col("size_a") + F.col("size_b"))
+def _room(a: Column, b: Column) -> Column:
+    """Length and positional filter: whether two sets with a shingle at these places can be similar."""
+    most = F.least(a["place"], b["place"]) + F.least(a["size"] - a["place"], b["size"] - b["place"])
+    return (100 + SIMILARITY_PERCENT) * most >= SIMILARITY_PERCENT * (a["size"] + b["size"])
 
 
-def _groups(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for all line sets that match another."""
+def _later_matches(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The keys (``id``) of all line sets that match one whose first line is earlier."""
     shared = stable(lines.select("set_key", F.explode("prefix").alias("shingle")).groupBy("shingle").agg(
-        F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high"))
-    places = lines.select("set_key", "size", F.posexplode("prefix").alias("place", "shingle")).where(
-        in_table(bit_table(shared, "shingle"), "shingle"))
-    members = stable(places.join(shared, "shingle").select(
-        "shingle", "low", "high", F.col("set_key").alias("id"), "size", "place").distinct())
-    sets = _sets(texts, members.select("id").distinct())
-
-    ends = members.select(F.col("low").alias("a"), F.col("id").alias("b")).union(
-        members.select(F.col("id").alias("a"), F.col("high").alias("b"))).where("a < b").distinct()
-    first = _matches(ends, sets)
-    joined = stable(components(first)).withColumnRenamed("node", "id")
-    placed = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("shingle").agg(
-        F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("shingle")
-    left = stable(placed.join(mixed, "shingle", "left_semi").join(sets.select("id", "parity"), "id"))
-    end = lambda c: left.select("shingle", F.col("id").alias(c), *[
-        F.col(m).alias(f"{m}_{c}") for m in ("size", "place", "component", "parity")])
-    rest = end("a").join(end("b"), "shingle").where(
-        (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & _room() & may_be_linked())
-    return components(first.union(_matches(rest.select("a", "b").distinct(), sets)))
+        F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high").select("shingle"))
+    places = lines.select(
+        F.col("set_key").alias("id"), "size", F.struct("doc_id", "text_key", "line").alias("first"),
+        F.posexplode("prefix").alias("place", "shingle")).where(in_table(bit_table(shared, "shingle"), "shingle"))
+    members = stable(places.join(shared, "shingle", "left_semi").groupBy("shingle", "id", "size", "place").agg(
+        F.min("first").alias("first")))
+
+    earliest = members.groupBy("shingle").agg(
+        F.min_by(F.struct("id", "size", "place"), "first").alias("earliest"), F.count(F.lit(1)).alias("n"))
+    later = members.join(earliest, "shingle").where("id != earliest.id").select(
+        "shingle", "id", "size", "place", "first", F.col("earliest.id").alias("earliest"), (F.col("n") > 2).alias("more"),
+        _room(F.col("earliest"), F.struct("size", "place")).alias("room"))
+    later = stable(later.where("room or more"))
+    pairs = later.where("room").select(F.col("earliest").alias("a"), F.col("id").alias("b")).distinct()
+    sets = _sets(texts, later.select("id").union(pairs.select("a")).distinct())
+    found = _matches(pairs, sets).select(F.col("b").alias("id")).distinct()
+
+    others = later.where("more").select("shingle", "id", "size", "place", "first")
+    unmatched = others.join(found, "id", "left_anti")
+    end = lambda rows, c: rows.join(sets.select("id", "parity"), "id").select("shingle", F.col("id").alias(c), *[
+        F.col(m).alias(f"{m}_{c}") for m in ("size", "place", "first", "parity")])
+    side = lambda c: F.struct(F.col(f"size_{c}").alias("size"), F.col(f"place_{c}").alias("place"))
+    rest = end(others, "a").join(end(unmatched, "b"), "shingle").where(
+        (F.col("first_a") < F.col("first_b")) & _room(side("a"), side("b")) & may_be_linked())
+    return found.union(_matches(rest.select("a", "b").distinct(), sets).select("b")).distinct()
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -206,12 +211,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     lines = stable(_lines(texts, word_rarity(texts)))
     place = F.struct("doc_id", "text_key", "line")
     kinds = stable(lines.groupBy("set_key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
-    grouped = kinds.join(_groups(lines, texts).withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key"))
-    earliest = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
-    kept = grouped.select("set_key", "component").join(earliest, "component").select("set_key", "kept")
-    return lines.select("doc_id", "text_key", "line", "set_key").join(kept, "set_key").where(
-        ~place.eqNullSafe(F.col("kept"))).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("repeated"))
+    later = _later_matches(lines, texts).select(F.col("id").alias("set_key"), F.lit(True).alias("later"))
+    known = kinds.join(later, "set_key", "left").where("later or n > 1").select("set_key", "first", "later")
+    return lines.select("doc_id", "text_key", "line", "set_key").join(known, "set_key").where(
+        F.col("later") | ~place.eqNullSafe(F.col("first"))).groupBy("doc_id", "text_key").agg(
+            F.collect_set("line").alias("repeated"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:

@@ -81,13 +81,22 @@ def test_repeated_lines_match_brute_force(spark):
     docs = ["\n".join(lines[i:i + 4]) for i in range(0, len(lines), 4)]
     found = without_repeated_lines(spark.createDataFrame(
         [(i, t, "x", 1) for i, t in enumerate(docs)] + [(98, None, "", 0), (99, "", "", 0)], DOCS)).collect()
-    gone = {i for i, first in enumerate(groups([shingles(line) for line in lines])) if first != i}
+    sets = [shingles(line) for line in lines]
+    gone = {i for i in range(len(lines)) if any(similar(sets[i], earlier) for earlier in sets[:i])}
     expected = {d: "\n".join(lines[i] for i in range(4 * d, min(4 * d + 4, len(lines))) if i not in gone) for d in range(len(docs))}
     assert {r.doc_id: r.text for r in found} == expected | {98: None, 99: ""}
     assert sum(r.n_removed for r in found) == len(gone) > 20
     assert without_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_lines_linked_only_by_a_later_one_stay(spark):
+    line = [f"w{i}" for i in range(60)]
+    texts = [" ".join(part) for part in (line[8:], line[:-8], line)]
+    assert [similar(shingles(texts[i]), shingles(texts[j])) for i, j in ((0, 1), (0, 2), (1, 2))] == [False, True, True]
+    found = without_repeated_lines(spark.createDataFrame([(i, t, "", 0) for i, t in enumerate(texts)], DOCS)).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {0: 0, 1: 0, 2: 1}
+
+
 def test_contamination_needs_thirteen_shared_words(spark):
     item = " ".join(f"w{i}" for i in range(20))
     docs = [
