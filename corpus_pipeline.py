@@ -18,8 +18,13 @@ from shelfscope.llm.near_copies import near_copies
 from shelfscope.sources.storage import stable
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, as ids may be missing or repeated."""
+    return stable(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _texts(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("_row").alias("doc_id"), "text")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,14 +41,22 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _without(docs, near_copies(docs).where(~F.col("kept")))
+    """Keep one document of each group of near duplicates, that with the smallest id."""
+    keyed = _keyed(docs)
+    found = stable(near_copies(_texts(keyed)).select(F.col("doc_id").alias("_row"), "component_id"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = found.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
+        F.min_by("_row", order).alias("_row"))
+    gone = found.join(kept, "_row", "left_anti")
+    return keyed.join(gone.select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat benchmark passages."""
-    found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _without(docs, found.where("contaminated"))
+    keyed = _keyed(docs)
+    found = contamination(_texts(keyed), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    gone = found.where("contaminated").select(F.col("doc_id").alias("_row"))
+    return keyed.join(gone, "_row", "left_anti").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
