@@ -106,10 +106,11 @@ LABEL_NEGATIVE_AT = -0.2
 
 @dataclass(frozen=True)
 class IngestRules:
-    """Caps and fixed strings of the page ingest."""
+    """Brands, caps and fixed strings of the page ingest; None stands for every brand or no cap."""
 
-    listings_per_brand: int = 10
-    reviews_per_page: int = 8
+    brands: tuple[str, ...] | None = None
+    listings_per_brand: int | None = 10
+    reviews_per_page: int | None = 8
     site_root: str = "https://shop.example.in/"
     query_suffix: str = " luggage trolley"
 

@@ -7,8 +7,8 @@ Flow (each step a Spark job; Python runs only inside the page extraction):
     listings JOIN details ON asin -> merged records -> products (first per asin)
     merged records JOIN review nodes (first M per page, valid) -> reviews
 
-The listing cap keeps at most ``listings_per_brand`` rows per brand, so the
-ordered numbering of the ingested rows works on a bounded table.
+Rows are numbered over all tasks, so neither the number of listings nor one
+large brand is bounded by what a single task can sort.
 """
 
 from __future__ import annotations
@@ -46,8 +46,11 @@ def capped(kept: DataFrame, rules: IngestRules = IngestRules()) -> DataFrame:
     """First ``listings_per_brand`` cards per brand by (page seq, card position).
 
     The ``row_number`` filter is planned as a group limit that also runs before
-    the shuffle, so a brand with many pages only moves its first rows.
+    the shuffle, so a brand with many pages only moves its first rows. Without a
+    cap all cards are numbered, over as many tasks as the table has partitions.
     """
+    if rules.listings_per_brand is None:
+        return ordered_number(kept, ["brand"], ["seq", "card_pos"], "listing_rank")
     w = Window.partitionBy("brand").orderBy("seq", "card_pos")
     return kept.withColumn("listing_rank", F.row_number().over(w).cast("bigint")).filter(
         F.col("listing_rank") <= rules.listings_per_brand)
@@ -92,8 +95,9 @@ def details(product_pages: DataFrame) -> DataFrame:
 
 def review_nodes(page_details: DataFrame, rules: IngestRules = IngestRules()) -> DataFrame:
     """The first ``reviews_per_page`` review nodes of each page, valid or not."""
-    return page_details.select(
-        "page_id", F.inline(F.slice("review_nodes", 1, rules.reviews_per_page)))
+    first = F.col("review_nodes") if rules.reviews_per_page is None else F.slice(
+        "review_nodes", 1, rules.reviews_per_page)
+    return page_details.select("page_id", F.inline(first))
 
 
 def page_reviews(nodes: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.config import DEFAULT, RESULT_TABLES, AnalysisConfig
 from shelfscope.operators import aspects, insights, reviews, summaries, themes
-from shelfscope.sources.storage import stable, write_table
+from shelfscope.sources.storage import new_run, publish, stable, write_table
 
 
 class Analysis:
@@ -166,6 +166,13 @@ class Analysis:
             staged.__dict__[name] = written[name]
         return written
 
+    def replace_results(self, location: str) -> dict[str, DataFrame]:
+        """Write the six result tables, which replace the earlier ones at ``location`` once all are complete."""
+        run = new_run(location)
+        written = self.run(run)
+        publish(self.products.sparkSession, location, {name: os.path.join(run, name) for name in written})
+        return written
+
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """table_name, row_count for each written table, as one small DataFrame."""

@@ -19,15 +19,16 @@ PER_SELECTION = (
 )
 
 
-def views_from_results(selections: DataFrame, results_dir: str) -> Views:
-    t = files.load_results(selections.sparkSession, results_dir)
+def views_from_results(selections: DataFrame, location: str) -> Views:
+    """Views over the latest complete result tables at ``location``."""
+    t = files.load_latest(selections.sparkSession, location)
     return Views(selections, lambda name: t["product_summary" if name == "catalog" else name])
 
 
-def view_row_counts(selections: DataFrame, results_dir: str) -> DataFrame:
+def view_row_counts(selections: DataFrame, location: str) -> DataFrame:
     """sel_id, view, row_count for every selection and view (zeros included);
     the facet views appear once under sel_id 0."""
-    v = views_from_results(selections, results_dir)
+    v = views_from_results(selections, location)
     counts = None
     for name in PER_SELECTION:
         c = getattr(v, name)().groupBy("sel_id").agg(F.count(F.lit(1)).alias("row_count")).withColumn(

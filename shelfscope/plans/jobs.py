@@ -1,8 +1,9 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the input
 tables (``<folder>/<table>.parquet``) and returns a DataFrame.
 
-Jobs that write tables write them to a new folder under
-``storage.snapshot_dir(spark, folder)`` and return what they wrote, read back.
+Jobs that write tables let them replace the earlier ones under
+``storage.snapshot_dir(spark, folder)`` and return what they wrote, read back;
+``storage.latest`` finds them there.
 """
 
 from __future__ import annotations
@@ -27,8 +28,23 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.with_review_text(Inputs(spark, folder).reviews)
 
 
+def results_at(spark: SparkSession, folder: str) -> str:
+    """The location of the analysis results of a snapshot."""
+    return f"{storage.snapshot_dir(spark, folder)}/analysis"
+
+
+def ingested_at(spark: SparkSession, folder: str) -> str:
+    """The location of the products and reviews built from a snapshot's stored pages."""
+    return f"{storage.snapshot_dir(spark, folder)}/ingested"
+
+
+def csv_at(spark: SparkSession, folder: str) -> str:
+    """The location of a snapshot's tables as CSV."""
+    return f"{storage.snapshot_dir(spark, folder)}/csv"
+
+
 def _written(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
-    return storage.write_table(df, f"{storage.new_run(spark, folder)}/{name}")
+    return storage.replace_tables(results_at(spark, folder), {name: df})[name]
 
 
 # Review text and scores -----------------------------------------------------
@@ -260,10 +276,7 @@ def insights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    run = storage.new_run(spark, folder)
-    written = analysis(spark, folder).run(run)
-    storage.publish(spark, folder, run)
-    return written
+    return analysis(spark, folder).replace_results(results_at(spark, folder))
 
 
 def run_analysis(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,10 +362,10 @@ def facet_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 # Ingest from stored pages -----------------------------------------------------
 
-def _ingest(spark: SparkSession, folder: str):
+def _ingest(spark: SparkSession, folder: str, materialize: bool = False):
     from shelfscope.plans.refresh import Ingest
     t = Inputs(spark, folder)
-    return Ingest(lambda: t.search_pages, lambda: t.product_pages, DEFAULT)
+    return Ingest(lambda: t.search_pages, lambda: t.product_pages, DEFAULT.ingest, materialize)
 
 
 def extract_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,11 +446,20 @@ def merge_listing_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(spark, folder, "ingested/products", _ingest(spark, folder).products())
+    products = _ingest(spark, folder).products()
+    return storage.replace_tables(ingested_at(spark, folder), {"products": products})["products"]
 
 
 def ingest_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(spark, folder, "ingested/reviews", _ingest(spark, folder).reviews())
+    reviews = _ingest(spark, folder, materialize=True).reviews()
+    return storage.replace_tables(ingested_at(spark, folder), {"reviews": reviews})["reviews"]
+
+
+def refresh_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Products and reviews of all brands without limits, and how many reviews each product has."""
+    from shelfscope.plans.refresh import refresh_catalog as refresh
+    t = Inputs(spark, folder)
+    return refresh(t.search_pages, t.product_pages, f"{storage.snapshot_dir(spark, folder)}/catalog")
 
 
 def union_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,7 +474,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.plans.refresh import full_refresh as refresh
     t = Inputs(spark, folder)
     return refresh(spark, t.search_pages, t.product_pages, t.lexicon, t.aspect_keywords, t.theme_stopwords,
-                   f"{storage.new_run(spark, folder)}/refresh")
+                   f"{storage.snapshot_dir(spark, folder)}/refresh")
 
 
 # Files ----------------------------------------------------------------------
@@ -460,32 +482,33 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def write_raw(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.plans.refresh import write_raw as write
     t = Inputs(spark, folder)
-    return row_counts(write(t.products, t.reviews, f"{storage.new_run(spark, folder)}/raw_csv"))
+    return row_counts(write(t.products, t.reviews, csv_at(spark, folder)))
 
 
 def scan_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.plans.refresh import scan_raw_csv as scan
     t = Inputs(spark, folder)
-    return scan(t.products, t.reviews, f"{storage.new_run(spark, folder)}/raw_csv")
+    return scan(t.products, t.reviews, csv_at(spark, folder))
 
 
 def write_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """The six result tables as CSV folders (lists as JSON text), with row counts."""
     from shelfscope.config import RESULT_TABLES
     from shelfscope.sources import files
-    results = _run(spark, folder)
-    written = files.write_results({n: results[n] for n in RESULT_TABLES},
-                                  f"{storage.new_run(spark, folder)}/csv", fmt="csv")
+    results, location = _run(spark, folder), csv_at(spark, folder)
+    run = storage.new_run(location)
+    written = files.write_results({n: results[n] for n in RESULT_TABLES}, run, fmt="csv")
+    storage.publish(spark, location, {n: f"{run}/{n}" for n in written})
     return row_counts(written)
 
 
 def load_outputs(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.sources import files
     _run(spark, folder)
-    return row_counts(files.load_results(spark, storage.latest_run(spark, folder)))
+    return row_counts(files.load_latest(spark, results_at(spark, folder)))
 
 
 def dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
     from shelfscope.plans.dashboard import view_row_counts
     _run(spark, folder)
-    return view_row_counts(Inputs(spark, folder).view_selections, storage.latest_run(spark, folder))
+    return view_row_counts(Inputs(spark, folder).view_selections, results_at(spark, folder))

@@ -1,23 +1,22 @@
 """Snapshot jobs: ingest stored pages, write raw tables, run the analysis.
 
-A refresh writes all its tables to a new folder, so a rerun after a failure starts
-over, and results of earlier runs stay as they are.
+Each job takes the location it writes to. Its tables replace the earlier ones there
+once all are complete, so a rerun after a failure starts over and readers see
+either the old tables or the new ones.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.config import DEFAULT, AnalysisConfig
+from shelfscope.config import DEFAULT, AnalysisConfig, IngestRules
 from shelfscope.operators import ingest
 from shelfscope.plans.analysis import Analysis, row_counts
-from shelfscope.sources import files
-from shelfscope.sources.storage import stable
+from shelfscope.sources import files, storage
 from shelfscope.sources.tables import PRODUCTS, REVIEWS
 
 
@@ -25,24 +24,29 @@ class Ingest:
     """The ingest graph over stored search and product pages.
 
     Each step is planned when it is first read, so a job touches only the pages
-    it needs. Parsed cards and page details feed both the products and the
-    reviews table; each is parsed once and kept in the checkpoint folder.
-    Both tables come as functions, called by the first step that reads them.
+    it needs. Both tables come as functions, called by the first step that reads them.
     """
 
     def __init__(self, search_pages: Callable[[], DataFrame], product_pages: Callable[[], DataFrame],
-                 cfg: AnalysisConfig = DEFAULT):
+                 rules: IngestRules = DEFAULT.ingest, materialize: bool = False):
+        """With ``materialize``, cards and page details are parsed once and kept in the
+        checkpoint folder. That pays where several steps read them."""
         self._search_pages = search_pages
         self._product_pages = product_pages
-        self.rules = cfg.ingest
+        self.rules = rules
+        self.materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        return storage.stable(df) if self.materialize else df
 
     @cached_property
     def search_pages(self) -> DataFrame:
-        return self._search_pages()
+        pages, brands = self._search_pages(), self.rules.brands
+        return pages if brands is None else pages.where(F.col("brand").isin(*brands))
 
     @cached_property
     def cards(self) -> DataFrame:
-        return stable(ingest.listings(self.search_pages))
+        return self._shared(ingest.listings(self.search_pages))
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -62,7 +66,7 @@ class Ingest:
 
     @cached_property
     def details(self) -> DataFrame:
-        return stable(ingest.details(self._product_pages()))
+        return self._shared(ingest.details(self._product_pages()))
 
     @cached_property
     def nodes(self) -> DataFrame:
@@ -74,7 +78,7 @@ class Ingest:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return ingest.merged(self.kept, self.details)
+        return self._shared(ingest.merged(self.kept, self.details))
 
     def products(self) -> DataFrame:
         return ingest.products_table(self.merged, self.search_pages)
@@ -83,19 +87,19 @@ class Ingest:
         return ingest.reviews_table(self.merged, self.search_pages, self.valid)
 
 
-def write_raw(products: DataFrame, reviews: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+def write_raw(products: DataFrame, reviews: DataFrame, location: str) -> dict[str, DataFrame]:
     """Write both tables as headed CSV folders; returns them read back."""
-    out = {}
+    out, run = {}, storage.new_run(location)
     for name, df, schema in (("products", products, PRODUCTS), ("reviews", reviews, REVIEWS)):
-        path = os.path.join(out_dir, name)
-        files.write_csv(df.select(*schema.fieldNames()), path)
-        out[name] = files.read_csv(products.sparkSession, path, schema)
+        files.write_csv(df.select(*schema.fieldNames()), f"{run}/{name}")
+        out[name] = files.read_csv(products.sparkSession, f"{run}/{name}", schema)
+    storage.publish(products.sparkSession, location, {name: f"{run}/{name}" for name in out})
     return out
 
 
-def scan_raw_csv(products: DataFrame, reviews: DataFrame, out_dir: str) -> DataFrame:
+def scan_raw_csv(products: DataFrame, reviews: DataFrame, location: str) -> DataFrame:
     """Write both tables, read them back with declared schemas and compare."""
-    back = write_raw(products, reviews, out_dir)
+    back = write_raw(products, reviews, location)
     parts = []
     for name, original in (("products", products), ("reviews", reviews)):
         expected = files.blanks_as_null(original.select(*back[name].columns))
@@ -105,19 +109,48 @@ def scan_raw_csv(products: DataFrame, reviews: DataFrame, out_dir: str) -> DataF
     return parts[0].unionByName(parts[1])
 
 
+def analyze_csv(spark: SparkSession, products_csv: str, reviews_csv: str, location: str, lexicon: DataFrame,
+                aspect_keywords: DataFrame, theme_stopwords: DataFrame, cfg: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Run the whole analysis on products and reviews from CSV files (with a header row)
+    and write the six result tables to ``location``; returns the brand summary.
+
+    Empty fields are null; all other text, ``null`` and ``N/A`` included, stays as it is.
+    """
+    products = files.blanks_as_null(files.read_csv(spark, products_csv, PRODUCTS))
+    reviews = files.blanks_as_null(files.read_csv(spark, reviews_csv, REVIEWS))
+    job = Analysis(products, reviews, lexicon, aspect_keywords, theme_stopwords, cfg)
+    return job.replace_results(location)["brand_summary"]
+
+
+def refresh_catalog(search_pages: DataFrame, product_pages: DataFrame, location: str,
+                    brands: tuple[str, ...] | None = None, listings_per_brand: int | None = None,
+                    reviews_per_product: int | None = None) -> DataFrame:
+    """Rebuild the products and reviews tables at ``location`` from stored pages.
+
+    ``brands`` limits the run to these searched brands. The two caps keep the first
+    listings of each brand and the first review nodes of each page; None keeps all.
+    Returns the written products, each with its number of written ``reviews``.
+    """
+    rules = IngestRules(brands, listings_per_brand, reviews_per_product)
+    job = Ingest(lambda: search_pages, lambda: product_pages, rules, materialize=True)
+    written = storage.replace_tables(location, {"products": job.products(), "reviews": job.reviews()})
+    counts = written["reviews"].groupBy("asin").agg(F.count(F.lit(1)).alias("reviews"))
+    return written["products"].join(counts, "asin", "left").select(
+        "asin", "brand", "title", "current_price", "list_price", "rating",
+        F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"))
+
+
 def full_refresh(spark: SparkSession, search_pages: DataFrame, product_pages: DataFrame, lexicon: DataFrame,
-                 aspect_keywords: DataFrame, theme_stopwords: DataFrame, out_dir: str,
+                 aspect_keywords: DataFrame, theme_stopwords: DataFrame, location: str,
                  cfg: AnalysisConfig = DEFAULT) -> DataFrame:
-    """Ingest, write products and reviews, run the analysis on the written
-    tables; returns row counts of all eight written tables."""
-    job = Ingest(lambda: search_pages, lambda: product_pages, cfg)
-    products_path = os.path.join(out_dir, "products")
-    reviews_path = os.path.join(out_dir, "reviews")
-    job.products().write.parquet(products_path)
-    job.reviews().write.parquet(reviews_path)
-    products = spark.read.schema(PRODUCTS).parquet(products_path)
-    reviews = spark.read.schema(REVIEWS).parquet(reviews_path)
-    written = {"products": products, "reviews": reviews}
-    written.update(Analysis(products, reviews, lexicon, aspect_keywords, theme_stopwords, cfg)
-                   .run(os.path.join(out_dir, "analysis")))
+    """Ingest, write products and reviews, run the analysis on the written tables;
+    returns row counts of all eight written tables."""
+    job = Ingest(lambda: search_pages, lambda: product_pages, cfg.ingest, materialize=True)
+    run = storage.new_run(location)
+    written = {"products": storage.write_table(job.products(), f"{run}/products"),
+               "reviews": storage.write_table(job.reviews(), f"{run}/reviews")}
+    products, reviews = (written[name].select(*schema.fieldNames()) for name, schema in (
+        ("products", PRODUCTS), ("reviews", REVIEWS)))
+    written.update(Analysis(products, reviews, lexicon, aspect_keywords, theme_stopwords, cfg).run(run))
+    storage.publish(spark, location, {name: f"{run}/{name}" for name in written})
     return row_counts(written)

@@ -11,6 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,21 +56,46 @@ def snapshot_dir(spark: SparkSession, source_folder: str) -> str:
     return os.path.join(output_root(spark), f"{name}-{hashlib.sha256(path.encode()).hexdigest()[:12]}")
 
 
-def new_run(spark: SparkSession, source_folder: str) -> str:
-    """A new folder for the results of one run, so that earlier results stay readable."""
-    return os.path.join(snapshot_dir(spark, source_folder), uuid.uuid4().hex)
+# A location holds the tables of all runs that wrote to it, each run in a folder of its
+# own, and a log of the complete ones. Logging a run replaces the earlier tables of the
+# same names for all readers at once; a run that fails is never logged.
 
+LOG = "runs"
 
-def publish(spark: SparkSession, source_folder: str, run: str) -> None:
-    """Make a run whose tables are complete the snapshot's latest one."""
-    done = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished_at"))
-    done.write.mode("append").parquet(os.path.join(snapshot_dir(spark, source_folder), "runs"))
 
+def new_run(location: str) -> str:
+    """A new folder for the tables of one run, so that earlier ones stay readable."""
+    return os.path.join(location, uuid.uuid4().hex)
 
-def latest_run(spark: SparkSession, source_folder: str) -> str:
-    """The folder of the latest complete run over ``source_folder``."""
-    runs = spark.read.parquet(os.path.join(snapshot_dir(spark, source_folder), "runs"))
-    return runs.agg(F.max_by("run", "finished_at")).first()[0]
+
+def publish(spark: SparkSession, location: str, tables: dict[str, str]) -> None:
+    """Let readers find these tables (name and path), which must be complete."""
+    done = spark.createDataFrame(list(tables.items()), "name string, path string").coalesce(1)
+    done.withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(os.path.join(location, LOG))
+
+
+def latest_tables(spark: SparkSession, location: str) -> dict[str, str]:
+    """The path of the latest complete table of each name that was written to ``location``."""
+    log = spark.read.schema("name string, path string, finished_at timestamp").parquet(os.path.join(location, LOG))
+    return {r.name: r.path for r in log.groupBy("name").agg(F.max_by("path", "finished_at").alias("path")).collect()}
+
+
+def latest(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The latest complete table ``name`` at ``location``."""
+    return spark.read.parquet(latest_tables(spark, location)[name])
+
+
+def replace_tables(location: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write tables and let them replace the earlier ones of their names at ``location``
+    once all are complete; returns them read back."""
+    run = new_run(location)
+    written = {name: write_table(df, os.path.join(run, name)) for name, df in tables.items()}
+    publish(SparkSession.active(), location, {name: os.path.join(run, name) for name in tables})
+    return written
+
+
+#: The tables that ``stable`` wrote for the innermost running job with ``only_result``.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def stable(df: DataFrame) -> DataFrame:
@@ -79,10 +107,40 @@ def stable(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "shelfscope-stages", uuid.uuid4().hex)
+    job = _written.get()
+    if job is not None:
+        job.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Write a job's result, then delete the tables that ``stable`` wrote on the way.
+
+    For jobs with a small result and large steps. Of a job that fails nothing stays.
+    """
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        steps: list[str] = []
+        inside = copy_context()
+        inside.run(_written.set, steps)
+        try:
+            return stable(inside.run(job, *args, **kwargs))
+        finally:
+            _delete(SparkSession.active(), steps)
+
+    return run
+
+
+def _delete(spark: SparkSession, paths: list[str]) -> None:
+    jvm = spark.sparkContext._jvm
+    for path in paths:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    # Spark drops the shuffle files of finished jobs once their plans are collected.
+    jvm.System.gc()
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write the new table folder ``path`` and return it read back.
 
