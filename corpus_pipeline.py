@@ -7,6 +7,7 @@ next one starts, so an interrupted run repeats one stage at most.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,31 +20,45 @@ from shelfscope.sources.storage import stable
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a key for each row, as ids may be missing or repeated."""
-    return stable(docs.withColumn("_row", F.monotonically_increasing_id()))
+    """The documents with a key for each row, as ids may be missing or repeated: a hash
+    of the row's place in its file. Documents that come from no file are written first."""
+    try:
+        return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return _keyed(stable(docs))
 
 
 def _texts(keyed: DataFrame) -> DataFrame:
     return keyed.select(F.col("_row").alias("doc_id"), "text")
 
 
+def _folded(docs: DataFrame) -> DataFrame:
+    """Id and text, all other columns in one, so that no operator's own columns clash with them."""
+    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
+def _unfolded(folded: DataFrame, columns: list[str]) -> DataFrame:
+    return folded.select(*[F.col(c) if c in ("doc_id", "text") else F.col("_others").getField(c).alias(c) for c in columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and those of which no language has half the words."""
-    judged = language.identify(docs, language.train(docs))
-    return judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
+    judged = language.identify(_folded(docs), language.train(docs))
+    return _unfolded(judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)), docs.columns)
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out lines that repeat earlier ones, and documents of which nothing is left."""
-    cleaned = without_repeated_lines(docs)
-    left = cleaned.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    cleaned = without_repeated_lines(_folded(docs))
+    left = _unfolded(cleaned.where((F.col("n_removed") == 0) | (F.trim("text") != "")), docs.columns)
     return left.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that with the smallest id."""
     keyed = _keyed(docs)
-    found = stable(near_copies(_texts(keyed)).select(F.col("doc_id").alias("_row"), "component_id"))
+    found = near_copies(_texts(keyed)).select(F.col("doc_id").alias("_row"), "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     kept = found.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
         F.min_by("_row", order).alias("_row"))
