@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.hashing import SHINGLE, mix, shingles, short_shingles, word_hashes
 from shelfscope.llm.near_copies import SIMILARITY_PERCENT, bit_table, in_table, may_be_linked, parity
-from shelfscope.sources.storage import stable
+from shelfscope.sources.storage import only_result, stable
 
 RARITY_SLOTS = 1 << 16
 SLICE = 1 << 20
@@ -175,15 +175,12 @@ def _room(a: Column, b: Column) -> Column:
     return (100 + SIMILARITY_PERCENT) * most >= SIMILARITY_PERCENT * (a["size"] + b["size"])
 
 
-def _later_matches(lines: DataFrame, texts: DataFrame) -> DataFrame:
+def _later_matches(kinds: DataFrame, texts: DataFrame) -> DataFrame:
     """The keys (``id``) of all line sets that match one whose first line is earlier."""
-    shared = stable(lines.select("set_key", F.explode("prefix").alias("shingle")).groupBy("shingle").agg(
-        F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high").select("shingle"))
-    places = lines.select(
-        F.col("set_key").alias("id"), "size", F.struct("doc_id", "text_key", "line").alias("first"),
-        F.posexplode("prefix").alias("place", "shingle")).where(in_table(bit_table(shared, "shingle"), "shingle"))
-    members = stable(places.join(shared, "shingle", "left_semi").groupBy("shingle", "id", "size", "place").agg(
-        F.min("first").alias("first")))
+    shared = stable(kinds.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle"))
+    places = kinds.select(F.col("set_key").alias("id"), "size", "first", F.posexplode("prefix").alias("place", "shingle"))
+    members = stable(places.where(in_table(bit_table(shared, "shingle"), "shingle")).join(shared, "shingle", "left_semi"))
 
     earliest = members.groupBy("shingle").agg(
         F.min_by(F.struct("id", "size", "place"), "first").alias("earliest"), F.count(F.lit(1)).alias("n"))
@@ -205,14 +202,18 @@ def _later_matches(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return found.union(_matches(rest.select("a", "b").distinct(), sets).select("b")).distinct()
 
 
+@only_result
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key`` and the numbers of the ``repeated`` lines, for documents that have any."""
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     lines = stable(_lines(texts, word_rarity(texts)))
     place = F.struct("doc_id", "text_key", "line")
-    kinds = stable(lines.groupBy("set_key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
-    later = _later_matches(lines, texts).select(F.col("id").alias("set_key"), F.lit(True).alias("later"))
-    known = kinds.join(later, "set_key", "left").where("later or n > 1").select("set_key", "first", "later")
+    # Each distinct set is kept once, by its first line, however many lines repeat it.
+    kinds = stable(lines.groupBy("set_key").agg(
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("size").alias("size"),
+        F.any_value("prefix").alias("prefix")))
+    later = _later_matches(kinds, texts).select(F.col("id").alias("set_key"), F.lit(True).alias("later"))
+    known = kinds.select("set_key", "first", "n").join(later, "set_key", "left").where("later or n > 1")
     return lines.select("doc_id", "text_key", "line", "set_key").join(known, "set_key").where(
         F.col("later") | ~place.eqNullSafe(F.col("first"))).groupBy("doc_id", "text_key").agg(
             F.collect_set("line").alias("repeated"))

@@ -15,14 +15,16 @@ of all pages is spread over many tasks; neighbours are sent as line hashes only.
 Character references are decoded, white space inside a block becomes one blank,
 and blocks are joined by one blank. A null or empty page has an empty text. Pages
 without a URL form a host of their own; a page without neighbours keeps its lines.
+Repeated rows are pages like any other, so copies of a page lose the lines outside an
+article. Pages of any length are aligned in full. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,17 +35,25 @@ from shelfscope.sources.storage import stable
 #: Elements whose content is never main text.
 SKIPPED = frozenset("""nav header footer aside form script style noscript template iframe svg button select
     textarea dialog head title menu object""".split())
-#: Words in class, id or role attributes that mark such content.
+#: Class, id and role names that mark such content, alone or together with words for place or shape.
 MARKED = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
     cookie cookies footer header menu modal nav navbar navigation newsletter notice popup promo related share
     sharing sidebar social sponsored subscribe toolbar""".split())
-#: Elements within a line; every other element ends one.
-INLINE = frozenset("""a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike
-    strong sub sup time tt u var wbr""".split())
+SHAPES = frozenset("""area bar block bottom box buttons container global inner left links list main outer page
+    primary right secondary section site slot top unit widget wrapper""".split())
+#: Elements within a line, shown or not; every other element ends one.
+INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label map mark
+    meter nobr noscript output picture progress q rp rt ruby s samp script small span strike strong style sub sup
+    svg template time tt u var wbr""".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 TRUSTED = frozenset(("article", "main"))
 
 
+def _marked(name: str) -> bool:
+    words = set(name.replace("_", "-").split("-"))
+    return not MARKED.isdisjoint(words) and words <= MARKED | SHAPES
+
+
 class _Page(HTMLParser):
     """Collects the text lines of a page, and whether each is inside an article."""
 
@@ -65,8 +75,8 @@ class _Page(HTMLParser):
             self._end_line()
         if tag in EMPTY:
             return
-        marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        skip = tag in SKIPPED or not MARKED.isdisjoint(marks.replace("-", " ").replace("_", " ").split())
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().split()
+        skip = tag in SKIPPED or any(map(_marked, names))
         self._open.append((tag, skip))
         self._skipped += skip
         self._trusted += tag in TRUSTED
@@ -113,10 +123,48 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], names=["page_id", "url", "lines", "trusted"])
 
 
-def shared(own: list[int], other: list[int]) -> set[int]:
-    """Places of the lines that an alignment of two pages finds in both."""
-    blocks = SequenceMatcher(None, own, other, autojunk=False).get_matching_blocks()
-    return {b.a + i for b in blocks for i in range(b.size)}
+#: Bits of alignment kept at once; longer pairs of pages are cut in two first.
+TABLE_BITS = 1 << 26
+
+
+def _rows(own: list[int], other: list[int]) -> Iterator[int]:
+    """Row by row the table of common subsequence lengths: a bit is 0 where the length grows."""
+    full = (1 << len(other)) - 1
+    places: dict[int, int] = {}
+    for i, line in enumerate(other):
+        places[line] = places.get(line, 0) | 1 << i
+    row = full
+    for line in own:
+        common = row & places.get(line, 0)
+        row = (row + common | row - common) & full
+        yield row
+
+
+def _lengths(own: list[int], other: list[int]) -> np.ndarray:
+    """The length of the longest common subsequence of ``own`` and each beginning of ``other``."""
+    *_, last = _rows(own, other)
+    bits = np.unpackbits(np.frombuffer(last.to_bytes(len(other) // 8 + 1, "little"), np.uint8), bitorder="little")
+    return np.append(0, np.cumsum(1 - bits[:len(other)].astype(np.int64)))
+
+
+def aligned(own: list[int], other: list[int]) -> list[int]:
+    """The places in ``own`` of a longest common subsequence of both."""
+    if not own or not other:
+        return []
+    if len(own) > 1 and len(own) * len(other) > TABLE_BITS:
+        half = len(own) // 2
+        cut = int(np.argmax(_lengths(own[:half], other) + _lengths(own[:half - 1:-1], other[::-1])[::-1]))
+        return aligned(own[:half], other[:cut]) + [half + i for i in aligned(own[half:], other[cut:])]
+    rows, found, i, j = list(_rows(own, other)), [], len(own) - 1, len(other) - 1
+    while i >= 0 and j >= 0:
+        if rows[i] >> j & 1:
+            j -= 1
+        elif i and not rows[i - 1] >> j & 1:
+            i -= 1
+        else:
+            found.append(i)
+            i, j = i - 1, j - 1
+    return found[::-1]
 
 
 def _template(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +173,7 @@ def _template(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for row in batch.select(["trusted", "loose", "before", "after"]).to_pylist():
             loose = [i for i, t in enumerate(row["trusted"]) if not t]
-            found.append(sorted({loose[i] for side in ("before", "after") for i in shared(row["loose"], row[side] or [])}))
+            found.append(sorted({loose[i] for side in ("before", "after") for i in aligned(row["loose"], row[side] or [])}))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["row", "template"])
 
 
@@ -150,7 +198,8 @@ def main_text(pages: DataFrame) -> DataFrame:
         "row", "trusted", "loose",
         F.when(F.col("b_host") == F.col("host"), F.col("b_lines")).alias("before"),
         F.when(F.col("a_host") == F.col("host"), F.col("a_lines")).alias("after"))
-    template = paired.mapInArrow(_template, "row bigint, template array<int>").where(F.size("template") > 0)
+    # Written first, so that Spark knows its size and moves the texts only if it is large.
+    template = stable(paired.mapInArrow(_template, "row bigint, template array<int>").where(F.size("template") > 0))
     left = F.filter("lines", lambda _, i: ~F.array_contains("template", i))
     texts = keyed.join(template, "row", "left").select("page_id", "url", F.array_join(
         F.when(F.col("template").isNull(), F.col("lines")).otherwise(left), " ").alias("text"))

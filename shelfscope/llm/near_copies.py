@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.components import components
 from shelfscope.llm.hashing import mix, shingle_sets
-from shelfscope.sources.storage import stable
+from shelfscope.sources.storage import only_result, stable
 
 SIMILARITY_PERCENT = 75
 BANDS, ROWS = 32, 4
@@ -152,6 +152,7 @@ def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
         100 * F.col("shared") >= SIMILARITY_PERCENT * (F.col("total") - F.col("shared"))).select("a", "b").distinct())
 
 
+@only_result
 def near_copies(documents: DataFrame) -> DataFrame:
     """Per document row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``."""
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")

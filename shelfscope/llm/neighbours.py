@@ -3,14 +3,17 @@
 1. Equal vectors become one entry with their smallest ids; no result can hold more
    of them than it has places, so a vector that half of the table repeats costs as
    much as any other.
-2. Lists are formed around centres fitted on a bounded sample (``SAMPLE`` vectors).
-   Every entry is put into the list of its nearest centre. Long lists are split
-   into parts of about ``PART`` entries.
+2. Lists of about ``LENGTH`` entries are formed around centres fitted on a bounded
+   sample (``SAMPLE`` vectors, which also bounds the number of lists). Every entry is
+   put into the list of its nearest centre. Long lists are split into parts of about
+   ``PART`` entries. How many lists a query scans follows from the sample too: as many
+   as it takes there to find the share ``RECALL`` of all true neighbours. Vectors in
+   clusters need few lists, evenly spread ones many.
 3. Vectors are rotated at random, which spreads their differences evenly over the
-   columns. Queries scan the parts of their ``PROBES`` nearest lists block by block
-   of columns. After each block a hypothesis test compares the partial distance with
-   the best ones so far, and drops candidates that are too far with a confidence set
-   by ``CONFIDENCE``.
+   columns. Queries scan the parts of their nearest lists block by block of columns.
+   The candidates that are nearest in the first block are measured in full. After each
+   block a hypothesis test compares the other partial distances with the best of these,
+   and drops candidates that are too far with a confidence set by ``CONFIDENCE``.
 4. The best of all parts are ranked by exact distance on the original vectors.
 
 Vectors that are null, zero, of another length than most, or hold null or
@@ -28,11 +31,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.sources.storage import stable
+from shelfscope.sources.storage import only_result, stable
 
 SAMPLE = 20_000
-LISTS = 64
-PROBES = 44
+LENGTH = 800
+RECALL = 0.97
 PART = 4_000
 QUERIES = 500
 BLOCK = 16
@@ -53,7 +56,7 @@ def _entries(real: DataFrame, k: int) -> DataFrame:
     return few.groupBy("v").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
 
 
-def fit_centres(sample: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray:
+def fit_centres(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray:
     """Centres of ``lists`` groups of vectors (Lloyd's algorithm)."""
     rng = np.random.default_rng(5)
     centres = sample[rng.choice(len(sample), min(lists, len(sample)), replace=False)]
@@ -67,8 +70,22 @@ def fit_centres(sample: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray:
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
-    distance = (centres ** 2).sum(axis=1) - 2 * vectors @ centres.T
-    return np.argsort(distance, axis=1, kind="stable")[:, :n]
+    """The places of the ``n`` nearest centres of each vector, nearest first."""
+    found = []
+    for start in range(0, len(vectors), 1_000):
+        distance = (centres ** 2).sum(axis=1) - 2 * vectors[start:start + 1_000] @ centres.T
+        found.append(distance.argmin(axis=1)[:, None] if n == 1 else np.argsort(distance, axis=1, kind="stable")[:, :n])
+    return np.concatenate(found)
+
+
+def fit_probes(sample: np.ndarray, centres: np.ndarray, k: int, queries: int = 200) -> int:
+    """How many lists hold the share ``RECALL`` of the ``k`` true neighbours within the sample."""
+    asked = np.random.default_rng(6).choice(len(sample), min(queries, len(sample)), replace=False)
+    near = _nearest(sample[asked], sample, k + 1)
+    place = np.argsort(_nearest(sample[asked], centres, len(centres)), axis=1)
+    own = _nearest(sample, centres, 1)[:, 0]
+    return 1 + int(np.quantile(np.take_along_axis(place, own[near], axis=1)[near != asked[:, None]], RECALL)) \
+        if len(sample) > 1 else 1
 
 
 def scan(queries: np.ndarray, entries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,12 +97,12 @@ def scan(queries: np.ndarray, entries: np.ndarray, k: int) -> tuple[np.ndarray,
     for number, query in enumerate(queries):
         alive, partial = np.arange(len(entries)), np.zeros(len(entries))
         bound = np.inf
-        if len(entries) > 4 * k:    # exact distances of a few set the first bound
-            few = ((entries[:4 * k] - query) ** 2).sum(axis=1)
-            bound = np.partition(few, k - 1)[k - 1]
         for i, block in enumerate(blocks):
             seen = min((i + 1) * BLOCK, dims)
             partial = partial + ((block[alive] - query[i * BLOCK:seen]) ** 2).sum(axis=1)
+            if i == 0 and len(entries) > 4 * k:
+                few = entries[np.argpartition(partial, 2 * k)[:2 * k]]
+                bound = np.partition(((few - query) ** 2).sum(axis=1), k - 1)[k - 1]
             slack = 1.0 if seen == dims else (1 + CONFIDENCE / np.sqrt(seen)) ** 2
             stays = partial <= bound * (1 + 1e-9) * slack * seen / dims
             alive, partial = alive[stays], partial[stays]
@@ -97,6 +114,7 @@ def scan(queries: np.ndarray, entries: np.ndarray, k: int) -> tuple[np.ndarray,
     return np.concatenate(found_queries), np.concatenate(found_entries)
 
 
+@only_result
 def nearest(vectors: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
     """The ``k`` nearest vectors of each one whose id is divisible by ``every``:
     ``query_id``, ``rank``, ``vec_id`` and Euclidean distance ``score``."""
@@ -110,54 +128,52 @@ def nearest(vectors: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
                       ).reshape(-1, dims)
     if not len(sample):
         sample = np.ones((1, dims))
-    centres = fit_centres(sample, LISTS)
+    centres = fit_centres(sample, max(1, min(total // LENGTH, len(sample) // 20)))
+    probes = fit_probes(sample, centres, k)
     rotation = np.linalg.qr(np.random.default_rng(9).normal(size=(dims, dims)))[0]
 
     def place(n: int):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if len(batch):
-                    own = np.stack(batch["v"].to_numpy())
-                    batch["lists"] = list(_nearest(own, centres, n).astype(np.int32))
-                    batch["rotated"] = list(own @ rotation)
-                    yield batch
+                    yield batch.assign(lists=list(_nearest(np.stack(batch["v"].to_numpy()), centres, n).astype(np.int32)))
         return run
 
-    added = "v array<double>, ids array<bigint>, lists array<int>, rotated array<double>"
-    listed = stable(entries.mapInPandas(place(1), added).withColumn("list", F.get("lists", F.lit(0))))
+    listed = stable(entries.mapInPandas(place(1), "v array<double>, ids array<bigint>, lists array<int>").select(
+        "v", "ids", F.get("lists", F.lit(0)).alias("list")))
     # How many parts each list has: at most one row per list.
-    parts = {r.list: max(1, -(-r["count"] // PART)) for r in listed.groupBy("list").count().collect()}
-    n_parts = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair]) if parts else F.lit(None).cast("map<int,int>")
-    stored = listed.select("v", "ids", "rotated", "list", F.pmod(F.xxhash64("v"), F.get(F.array(n_parts), F.lit(0))[F.col("list")]).cast("int").alias("part"))
+    sizes = dict(listed.groupBy("list").count().collect())
+    n_parts = F.get(F.from_json(F.lit(str([max(1, -(-sizes.get(i, 0) // PART)) for i in range(len(centres))])),
+                                "array<int>"), F.col("list"))
+    stored = listed.select("*", F.pmod(F.xxhash64("v"), n_parts).cast("int").alias("part"))
 
     asked = real.where((F.size("v") == dims) & (F.col("vec_id") % every == 0)).distinct()
-    by_vector = asked.groupBy("v").agg(F.min("vec_id").alias("asker")).select("v", F.array("asker").alias("ids"))
-    probing = by_vector.mapInPandas(place(PROBES), added).select(
-        F.get("ids", F.lit(0)).alias("asker"), "rotated", F.explode("lists").alias("list"))
-    probes = probing.select("asker", "rotated", "list", F.explode(
-        F.sequence(F.lit(0), F.coalesce(n_parts[F.col("list")], F.lit(1)) - 1)).alias("part"))
+    askers = asked.groupBy("v").agg(F.min("vec_id").alias("asker"))
+    probing = askers.mapInPandas(place(probes), "v array<double>, asker bigint, lists array<int>").select(
+        "asker", "v", F.explode("lists").alias("list"))
     # Many queries of one part are dealt out in blocks of their own.
-    numbered = probes.withColumn("block", F.pmod(F.xxhash64("asker"), F.lit(max(1, total // every // QUERIES))).cast("int"))
+    scans = probing.select("asker", "v", "list", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"), F.pmod(
+        F.xxhash64("asker"), F.lit(max(1, total // every // QUERIES))).cast("int").alias("block"))
 
     def search(key, asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(asking) or not len(held):
-            return pd.DataFrame({"asker": [], "v": [], "ids": []})
-        q, e = scan(np.stack(asking["rotated"].to_numpy()), np.stack(held["rotated"].to_numpy()), k + 1)
-        return pd.DataFrame({"asker": asking["asker"].to_numpy()[q], "v": held["v"].to_numpy()[e], "ids": held["ids"].to_numpy()[e]})
+            return pd.DataFrame({"asker": [], "score": [], "ids": []}, dtype=object)
+        own, others = np.stack(asking["v"].to_numpy()), np.stack(held["v"].to_numpy())
+        q, e = scan(own @ rotation, others @ rotation, k + 1)
+        return pd.DataFrame({"asker": asking["asker"].to_numpy()[q], "score": np.sqrt(((own[q] - others[e]) ** 2).sum(axis=1)),
+                             "ids": held["ids"].to_numpy()[e]})
 
     keys = ["list", "part", "block"]
-    wanted = numbered.select(*[F.col(c).alias(f"in_{c}") for c in keys]).distinct()
+    wanted = scans.select(*[F.col(c).alias(f"in_{c}") for c in keys]).distinct()
     held = stored.withColumnsRenamed({"list": "in_list", "part": "in_part"}).join(wanted, ["in_list", "in_part"])
-    near = numbered.groupBy(*keys).cogroup(held.groupBy(*[f"in_{c}" for c in keys])).applyInPandas(
-        search, "asker bigint, v array<double>, ids array<bigint>")
+    near = scans.groupBy(*keys).cogroup(held.groupBy(*[f"in_{c}" for c in keys])).applyInPandas(
+        search, "asker bigint, score double, ids array<bigint>")
 
-    exact = lambda a, b: F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x))
-    askers = asked.groupBy("v").agg(F.min("vec_id").alias("asker")).withColumnRenamed("v", "q")
-    scored = near.join(askers, "asker").select("asker", exact("q", "v").alias("score"), F.explode("ids").alias("vec_id"))
+    scored = near.select("asker", "score", F.explode("ids").alias("vec_id"))
     nearest_first = Window.partitionBy("asker").orderBy("score", "vec_id")
     best = scored.withColumn("n", F.row_number().over(nearest_first)).where(F.col("n") <= k + 1)
     # Queries with equal vectors share what was found; each leaves itself out.
-    all_askers = asked.join(askers.withColumnRenamed("q", "v"), "v").select(F.col("vec_id").alias("query_id"), "asker")
+    all_askers = asked.join(askers, "v").select(F.col("vec_id").alias("query_id"), "asker")
     others = all_askers.join(best, "asker").where(F.col("query_id") != F.col("vec_id"))
     own = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return others.withColumn("rank", F.row_number().over(own)).where(F.col("rank") <= k).select(
