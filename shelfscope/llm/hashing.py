@@ -6,10 +6,14 @@ word, so very long texts need no more memory than their hashes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK = 1 << 17
+SLICE = 1 << 20
 SHINGLE = 5
 
 _seeds = np.random.default_rng(20240229)
@@ -47,7 +51,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes and where each text begins (and the last ends)."""
     texts = pa.concat_arrays([texts.fill_null("")])
     _, ends, data = texts.buffers()
@@ -58,6 +62,17 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of texts of about a megabyte, each with the place of its first text."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + SLICE, "right")))
+        yield start, texts.slice(start, end - start)
+        start = end
+
+
 def _cut(data: np.ndarray, at: np.ndarray, start: int, word: np.ndarray) -> int:
     """An end for the piece from ``start`` that splits no word."""
     end = start + CHUNK
@@ -84,7 +99,7 @@ def _piece_hashes(piece: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 def word_hashes(texts: pa.Array, word: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the number of words of each text."""
-    data, at = _bytes(texts)
+    data, at = column_bytes(texts)
     hashes, counts, start = [], np.zeros(len(texts), np.int64), 0
     while start < len(data):
         end = _cut(data, at, start, word)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import bpe, contamination, language, licenses, main_text, neighbours, toxicity
+from shelfscope.llm import bpe, contamination, language, licenses, main_text, neighbours, quality, resampling, toxicity
 from shelfscope.llm.line_dedup import without_repeated_lines
 from shelfscope.llm.near_copies import near_copies
 
@@ -78,3 +78,17 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     lexicon = toxicity.train(documents.where(_fold(3) != 1).select("doc_id", "text").join(labels, "doc_id"))
     texts = documents.select("doc_id", (_fold(3) == 1).alias("held_out"), "text")
     return toxicity.score(texts, lexicon).drop("text")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents that looks most like the benchmark, and the weights of all."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("good"))
+    model = quality.train(documents.where(_fold(5) != 0).select("doc_id", "text").join(labels, "doc_id"))
+    texts = documents.select("doc_id", (_fold(5) == 0).alias("held_out"), "text")
+    return quality.score(texts, model).drop("text")

@@ -4,8 +4,9 @@ Two lines match when their sets of five-word shingles have a Jaccard similarity
 of 0.75 or more. A line goes if it matches an earlier one, and only then; lines are
 ordered by document id, then line number.
 
-1. The shingles of a line are put in order of rarity: by the rarest of their
-   words, counted over all texts in a table of fixed size, then by hash. Two
+1. The shingles of a line are put in order of rarity, then by hash. How often one
+   occurs is bounded by the count of its rarest word and by that of its slot, both
+   counted over all texts in tables of fixed size. Two
    similar sets share one of their first ``n - ceil(0.75 n) + 1`` shingles in this
    order (prefix filter), so only these are compared between lines. Equal lines
    have one set and count once, however often they occur.
@@ -32,24 +33,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.hashing import SHINGLE, mix, shingles, short_shingles, word_hashes
+from shelfscope.llm.counting import slot_counts
+from shelfscope.llm.hashing import SHINGLE, mix, shingles, short_shingles, slices, word_hashes
 from shelfscope.llm.near_copies import SIMILARITY_PERCENT, bit_table, in_table, may_be_linked, parity
-from shelfscope.sources.storage import only_result, stable
+from shelfscope.sources.storage import discard, only_result, stable
 
-RARITY_SLOTS = 1 << 16
-SLICE = 1 << 20
+WORD_SLOTS = 1 << 16
+SHINGLE_SLOTS = 1 << 18
 LINES = "doc_id bigint, text_key bigint, line int, set_key bigint, size int, prefix array<bigint>"
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Runs of texts of a few megabytes, each with the place of its first text."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(texts):
-        before = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, before + SLICE, "right")))
-        yield start, texts.slice(start, end - start)
-        start = end
+def _word_slots(words: np.ndarray) -> np.ndarray:
+    return (words % np.uint64(WORD_SLOTS)).astype(np.intp)
+
+
+def _shingle_slots(found: np.ndarray) -> np.ndarray:
+    return (found % np.uint64(SHINGLE_SLOTS)).astype(np.intp) + WORD_SLOTS
 
 
 class _LineSets:
@@ -57,8 +56,8 @@ class _LineSets:
 
     ``shingles`` holds the distinct shingles line by line, ``rows``, ``lines``,
     ``sizes`` and ``keys`` the text, line number, set size and set key of each line.
-    With ``rarity``, a rank for each word slot, a shingle's first byte is the rank of
-    its rarest word, so shingles are sorted by rarity."""
+    With ``rarity``, a rank for each slot, a shingle's first byte is the least rank of its
+    words and itself, so shingles are sorted by rarity."""
 
     def __init__(self, texts: pa.Array, rarity: np.ndarray | None = None):
         split = pc.split_pattern(texts.fill_null(""), "\n")
@@ -75,8 +74,9 @@ class _LineSets:
         found[long] = shingles(words)[at[long]]
         found >>= np.uint64(8)
         if rarity is not None and len(long):
-            of_word = rarity[(words % np.uint64(RARITY_SLOTS)).astype(np.intp)]
+            of_word = rarity[_word_slots(words)]
             rarest = np.lib.stride_tricks.sliding_window_view(of_word, SHINGLE).min(axis=1)[at[long]]
+            rarest = np.minimum(rarest, rarity[_shingle_slots(found[long])])
             found[long] |= rarest.astype(np.uint64) << np.uint64(56)
         order = np.argsort(found)
         by_line = line[order].astype(np.uint16 if len(some) < 1 << 16 else np.int64)
@@ -102,30 +102,24 @@ class _LineSets:
             pa.array(self.shingles[place < lengths[self.line]].view(np.int64)))
 
 
-def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(RARITY_SLOTS, np.int64)
-    for batch in batches:
-        for _, texts in _slices(batch.column(0)):
-            hashes, _ = word_hashes(texts)
-            counts += np.bincount((hashes % np.uint64(RARITY_SLOTS)).astype(np.intp), minlength=RARITY_SLOTS)
-    slots = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], names=["slot", "n"])
+def _slots(texts: pa.Array) -> np.ndarray:
+    words, _ = word_hashes(texts)
+    if len(words) < SHINGLE:
+        return _word_slots(words)
+    return np.concatenate([_word_slots(words), _shingle_slots(shingles(words) >> np.uint64(8))])
 
 
-def word_rarity(texts: DataFrame) -> np.ndarray:
-    """For each of ``RARITY_SLOTS`` slots of words a rank from 0 (rare) to 255, by how
-    often its words occur in all texts."""
-    found = texts.select("text").mapInArrow(_slot_counts, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
-    counts = np.zeros(RARITY_SLOTS)
-    for slot, n in found.collect():
-        counts[slot] = n
+def rarity_ranks(texts: DataFrame) -> np.ndarray:
+    """For each slot of words and shingles a rank from 0 (rare) to 255, by how often its
+    members occur in all texts."""
+    counts = slot_counts(texts, WORD_SLOTS + SHINGLE_SLOTS, _slots)
     return np.minimum(4 * np.log2(1 + counts), 255).astype(np.uint8)
 
 
 def _lines(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, part in _slices(batch.column(2)):
+            for start, part in slices(batch.column(2)):
                 sets = _LineSets(part, rarity)
                 taken = pa.array(start + sets.rows)
                 yield pa.RecordBatch.from_arrays([
@@ -142,7 +136,7 @@ def _sets(texts: DataFrame, keys: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in _slices(batch.column(0)):
+            for _, part in slices(batch.column(0)):
                 sets = _LineSets(part)
                 slot = sets.keys & (64 * len(table) - 1)
                 wanted = np.flatnonzero(table[slot >> 6] >> (slot & 63) & 1)
@@ -175,13 +169,16 @@ def _room(a: Column, b: Column) -> Column:
     return (100 + SIMILARITY_PERCENT) * most >= SIMILARITY_PERCENT * (a["size"] + b["size"])
 
 
-def _later_matches(kinds: DataFrame, texts: DataFrame) -> DataFrame:
-    """The keys (``id``) of all line sets that match one whose first line is earlier."""
+def _members(kinds: DataFrame) -> DataFrame:
+    """The places of the shingles that the prefixes of several line sets hold."""
     shared = stable(kinds.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(
         F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle"))
     places = kinds.select(F.col("set_key").alias("id"), "size", "first", F.posexplode("prefix").alias("place", "shingle"))
-    members = stable(places.where(in_table(bit_table(shared, "shingle"), "shingle")).join(shared, "shingle", "left_semi"))
+    return places.where(in_table(bit_table(shared, "shingle"), "shingle")).join(shared, "shingle", "left_semi")
 
+
+def _later_matches(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The keys (``id``) of all line sets that match one whose first line is earlier."""
     earliest = members.groupBy("shingle").agg(
         F.min_by(F.struct("id", "size", "place"), "first").alias("earliest"), F.count(F.lit(1)).alias("n"))
     later = members.join(earliest, "shingle").where("id != earliest.id").select(
@@ -206,15 +203,20 @@ def _later_matches(kinds: DataFrame, texts: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key`` and the numbers of the ``repeated`` lines, for documents that have any."""
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    lines = stable(_lines(texts, word_rarity(texts)))
+    found = stable(_lines(texts, rarity_ranks(texts)))
     place = F.struct("doc_id", "text_key", "line")
     # Each distinct set is kept once, by its first line, however many lines repeat it.
-    kinds = stable(lines.groupBy("set_key").agg(
+    sets = stable(found.groupBy("set_key").agg(
         F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("size").alias("size"),
         F.any_value("prefix").alias("prefix")))
-    later = _later_matches(kinds, texts).select(F.col("id").alias("set_key"), F.lit(True).alias("later"))
-    known = kinds.select("set_key", "first", "n").join(later, "set_key", "left").where("later or n > 1")
-    return lines.select("doc_id", "text_key", "line", "set_key").join(known, "set_key").where(
+    lines = stable(found.select("doc_id", "text_key", "line", "set_key"))
+    discard(found)
+    members = stable(_members(sets))
+    kinds = stable(sets.select("set_key", "first", "n"))
+    discard(sets)
+    later = _later_matches(members, texts).select(F.col("id").alias("set_key"), F.lit(True).alias("later"))
+    known = kinds.join(later, "set_key", "left").where("later or n > 1")
+    return lines.join(known, "set_key").where(
         F.col("later") | ~place.eqNullSafe(F.col("first"))).groupBy("doc_id", "text_key").agg(
             F.collect_set("line").alias("repeated"))
 
