@@ -132,6 +132,14 @@ def only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stable`` wrote for the running job and that nothing reads any more."""
+    job = _written.get() or []
+    files = [file for df in tables for file in df.inputFiles()[:1]]
+    done = [path for path in job if any(f"/{os.path.basename(path)}/" in file for file in files)]
+    _delete(SparkSession.active(), done)
+
+
 def _delete(spark: SparkSession, paths: list[str]) -> None:
     jvm = spark.sparkContext._jvm
     for path in paths:
