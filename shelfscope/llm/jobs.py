@@ -89,6 +89,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from four fifths of the labelled ones."""
     documents = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("good"))
-    model = quality.train(documents.where(_fold(5) != 0).select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.train(documents.where(_fold(5) != 0), labels.where(_fold(5) != 0))
     texts = documents.select("doc_id", (_fold(5) == 0).alias("held_out"), "text")
     return quality.score(texts, model).drop("text")

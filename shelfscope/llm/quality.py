@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.counting import slot_counts
 from shelfscope.llm.hashing import column_bytes, mix, slices, word_hashes
+from shelfscope.llm.near_copies import bit_table, in_table
+from shelfscope.sources.storage import stable, steps
 
 SLOTS = 1 << 18
 SAMPLE = 10_000
@@ -123,9 +125,18 @@ def _distances(slots: np.ndarray, text: np.ndarray, n: int, weights: np.ndarray,
     return np.bincount(text, weights[slots] * values[slots], minlength=n) / np.where(length > 0, length, 1)
 
 
-def train(labelled: DataFrame) -> Model | None:
-    """A model from rows with ``doc_id``, ``text`` and ``good`` (0 or 1); None without both kinds."""
-    usable = labelled.where(F.col("good").isin(0, 1)).select("doc_id", F.col("good").cast("int").alias("good"), "text")
+def train(documents: DataFrame, labels: DataFrame) -> Model | None:
+    """A model from the documents that ``labels`` calls ``good`` (1) or not (0); None without both kinds."""
+    with steps():
+        return _train(documents, labels)
+
+
+def _train(documents: DataFrame, labels: DataFrame) -> Model | None:
+    known = stable(labels.where(F.col("good").isin(0, 1)).select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("good").cast("int").alias("good")))
+    # Most texts without a label are left out before the join moves any text.
+    usable = stable(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where(
+        in_table(bit_table(known, "doc_id"), "doc_id")).join(known, "doc_id"))
     numbers = dict(usable.groupBy("good").count().collect())
     if len(numbers) < 2:
         return None
