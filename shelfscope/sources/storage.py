@@ -11,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
 
@@ -132,6 +133,18 @@ def only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+@contextmanager
+def steps() -> Iterator[None]:
+    """Delete the tables that ``stable`` writes inside the block once it ends."""
+    written: list[str] = []
+    outer = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        _delete(SparkSession.active(), written)
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete tables that ``stable`` wrote for the running job and that nothing reads any more."""
     job = _written.get() or []
