@@ -16,7 +16,7 @@ from shelfscope.functions import text
 from shelfscope.operators import classify, dedup, pricing, reviews, sentiment, summaries, themes
 from shelfscope.plans.analysis import Analysis, row_counts
 from shelfscope.sources import storage
-from shelfscope.sources.tables import Inputs
+from shelfscope.sources.tables import REVIEWS, Inputs
 
 
 def analysis(spark: SparkSession, folder: str, materialize: bool = False) -> Analysis:
@@ -111,6 +111,26 @@ def dedup_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return dedup.dedup_reviews(Inputs(spark, folder).reviews)
 
 
+def star_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfscope.operators import star_model
+    return star_model.star_sentiment(reviews.with_review_text(dedup_reviews(spark, folder)))
+
+
+def sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfscope.operators import trends
+    return trends.sentiment_trend(analysis(spark, folder).reviews_enriched, Inputs(spark, folder).aspect_keywords)
+
+
+def review_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily review counts, from the stored reviews read as a stream up to its present end."""
+    from shelfscope.streaming import review_monitor as monitor
+    location = storage.new_run(f"{storage.snapshot_dir(spark, folder)}/monitor")
+    # As a pattern, since a plain path to a stream can't name a single file.
+    arriving = spark.readStream.schema(REVIEWS).parquet(f"{folder}/{{reviews}}.parquet")
+    monitor.start(arriving, Inputs(spark, folder).lexicon, location, availableNow=True).awaitTermination()
+    return monitor.daily_counts(spark, location)
+
+
 # Products -------------------------------------------------------------------
 
 def dedup_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,6 +202,22 @@ def sentiment_label(spark: SparkSession, folder: str) -> DataFrame:
                     .alias("sentiment_label"))
 
 
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfscope.operators import trends
+    return trends.price_history(Inputs(spark, folder).products)
+
+
+def closest_rivals(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfscope.operators import rivals
+    return rivals.closest_rivals(analysis(spark, folder).product_measures)
+
+
+def variant_families(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfscope.operators import families
+    t = Inputs(spark, folder)
+    return families.variant_families(t.products, t.reviews)
+
+
 # Brands, aspects, overview --------------------------------------------------
 
 def brand_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,6 +408,11 @@ def extract_listings(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder).cards
 
 
+def search_share(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfscope.operators import trends
+    return trends.search_share(_ingest(spark, folder, materialize=True).cards, Inputs(spark, folder).search_pages)
+
+
 def eligible_listings(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder).eligible.select("seq", "card_pos", "brand", "asin", "title", "href")
 

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from shelfscope.operators import classify, dedup, pricing
+from shelfscope.operators import classify, dedup, pricing, trends
 from shelfscope.plans import jobs
 
 CASES = [
@@ -18,6 +18,7 @@ CASES = [
     ("classify_type", classify.CLASSIFY_TYPE_SQL, ["seq"]),
     ("classify_size", classify.CLASSIFY_SIZE_SQL, ["seq"]),
     ("classify_material", classify.CLASSIFY_MATERIAL_SQL, ["seq"]),
+    ("price_history", trends.PRICE_HISTORY_SQL, ["asin", "period"]),
 ]
 
 
