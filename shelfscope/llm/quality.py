@@ -1,14 +1,16 @@
 """Text quality by support vectors over naive Bayes features.
 
+The model is fitted to at most about ``SAMPLE`` labelled texts, chosen by a hash of their id.
+
 1. Features are word pairs and single words, and runs of letter kinds: a text is also
    read as the sequence of its kinds of characters (small and capital letters, digits,
    blanks, each mark), repeats left out, and runs of these stand for its writing habits.
    Each feature is present or absent and falls into one of ``SLOTS`` slots by its hash.
 2. A slot's value is the logarithm of how much larger its share is in good texts than in
-   poor ones, counted over all labelled texts.
+   poor ones.
 3. A linear classifier with hinge loss is fitted to these values by dual coordinate
-   descent, on at most about ``SAMPLE`` labelled texts chosen by a hash of their id, in one
-   task. A fifth of them is set aside to turn distances from the boundary into probabilities.
+   descent, in one task. A fifth of the texts is set aside to turn distances from the
+   boundary into probabilities.
 
 Texts of any length are read in full. A null or empty text has no features and gets the
 score of the boundary's offset. Rows are judged one by one, so repeated rows get equal
@@ -27,7 +29,6 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.counting import slot_counts
 from shelfscope.llm.hashing import column_bytes, mix, slices, word_hashes
-from shelfscope.llm.near_copies import bit_table, in_table
 from shelfscope.sources.storage import stable, steps
 
 SLOTS = 1 << 18
@@ -134,12 +135,13 @@ def train(documents: DataFrame, labels: DataFrame) -> Model | None:
 def _train(documents: DataFrame, labels: DataFrame) -> Model | None:
     known = stable(labels.where(F.col("good").isin(0, 1)).select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.col("good").cast("int").alias("good")))
-    # Most texts without a label are left out before the join moves any text.
-    usable = stable(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where(
-        in_table(bit_table(known, "doc_id"), "doc_id")).join(known, "doc_id"))
-    numbers = dict(usable.groupBy("good").count().collect())
+    numbers = dict(known.groupBy("good").count().collect())
     if len(numbers) < 2:
         return None
+    # The chosen ids are few, so the join leaves the texts where they are.
+    share = min(1.0, SAMPLE / sum(numbers.values()))
+    chosen = stable(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))))
+    usable = stable(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(chosen, "doc_id"))
     count = lambda good: slot_counts(usable.where(F.col("good") == good), SLOTS, lambda part: features(part)[0])
     values = log_ratios(count(1), count(0))
 
@@ -159,9 +161,7 @@ def _train(documents: DataFrame, labels: DataFrame) -> Model | None:
         yield pa.RecordBatch.from_arrays([pa.array([weights], pa.list_(pa.float64())), pa.array([offset]), pa.array([slope]),
                                           pa.array([shift])], names=["weights", "offset", "slope", "shift"])
 
-    share = min(1.0, SAMPLE / sum(numbers.values()))
-    order = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    sample = usable.where(order < int(share * (1 << 20))).select("good", "text").repartition(1)
+    sample = usable.select("good", "text").repartition(1)
     found = sample.mapInArrow(fit, "weights array<double>, offset double, slope double, shift double").first()
     return Model(np.array(found.weights), values, found.offset, found.slope, found.shift)
 
