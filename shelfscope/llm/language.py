@@ -24,19 +24,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, StructField, StructType)
 
 SAMPLE = 20_000
-TRIGRAMS = 200_000
+#: Most features kept of each language, the commonest first.
+TRIGRAMS = 50_000
 SWITCH = 15.0
 #: The most a single word may speak against a language.
 WORD_LIMIT = 8.0
 KNOWN_WORDS = 300_000
 UNKNOWN = "und"
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Number signs such as a half or a superscript two, which patterns count as word characters.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
 
 #: First code point of each stretch of letters, and its script.
 SCRIPTS = [
@@ -78,13 +81,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame) -> dict:
-    """A model from rows with ``text`` and ``lang``; rows without either are skipped."""
-    usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "text")
-    one_in = max(1, usable.count() // SAMPLE)
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
+    """A model from rows with ``text`` and ``lang``; rows without either are skipped.
+
+    It learns from about ``SAMPLE`` rows at most, chosen by a hash of ``doc_id`` (where there is one) and text."""
+    usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    one_in = -(-usable.count() // SAMPLE) or 1
+    key = [c for c in ("doc_id", "text") if c in labelled.columns]
+    sample = usable.where(F.pmod(F.xxhash64(*key), F.lit(one_in)) == 0).select("lang", "text")
     counts = sample.mapInArrow(_count, "lang string, feature string, n bigint")
-    summed = counts.groupBy("feature", "lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "feature", "lang")
-    rows = summed.limit(TRIGRAMS).collect()
+    summed = counts.groupBy("feature", "lang").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "feature"))
+    rows = summed.withColumn("place", place).where(F.col("place") <= TRIGRAMS).collect()
     languages = sorted({r.lang for r in rows})
     table: dict[str, np.ndarray] = {}
     for r in rows:
