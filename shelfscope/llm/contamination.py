@@ -9,8 +9,8 @@ fingerprint, so none is missed. The rank is a hash that puts k-grams with a long
 first word first; long words are rare, and few other texts contain them.
 
 A document looks at the words that begin a fingerprint and at the k-grams
-behind them. Both tests use hash tables of fixed size, whatever the size of the
-benchmark; a very large one only lets more candidates through. Candidates are
+behind them. Both tests use hash tables that grow with the benchmark, up to 4 MB
+each; one of millions of fingerprints only lets more candidates through. Candidates are
 joined with the fingerprints by an ordinary equi-join, whose strategy Spark
 picks, then extended word by word, and kept if the shared run is long enough.
 
@@ -21,28 +21,23 @@ occur. Every input row gives one output row, repeated rows included.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.llm.near_copies import bit_table, in_table
 from shelfscope.llm.words import plain_words
 
 SPAN = 13
 GRAM = 3
-TABLE_BITS = 18
-
-
-def _slot(fingerprint: Column) -> Column:
-    return F.shiftrightunsigned(fingerprint, 64 - TABLE_BITS).cast("int")
+#: Least and greatest size of a hash table in words of 64 bits; in between it has one or two words for each member.
+TABLE_WORDS = 1 << 12, 1 << 19
 
 
-def _table(hashes: DataFrame) -> Column:
-    """A literal array in which the slot of every hash (the only column) is 1."""
-    table = [0] * (1 << TABLE_BITS)
-    for row in hashes.select(_slot(F.col(hashes.columns[0])).alias("slot")).distinct().collect():
-        table[row.slot] = 1
-    return F.from_json(F.lit(json.dumps(table)), "array<tinyint>")
+def _table(prints: DataFrame, column: str) -> list[int]:
+    """A hash table of a column, in which few bits are set unless it is of the greatest size."""
+    hashes = prints.select(column).distinct()
+    least, greatest = TABLE_WORDS
+    return bit_table(hashes, column, min(max(1 << hashes.count().bit_length(), least), greatest))
 
 
 def _gram(words: str, at: Column, length: int = GRAM) -> Column:
@@ -85,18 +80,18 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document row: ``doc_id``, ``n_words``, ``hits`` (word ranges, end
     excluded, that lie in a shared run) and ``items`` (ids of the items found)."""
     prints = _fingerprints(benchmark)
-    first_words, grams = _table(prints.select("first_word")), _table(prints.select("fingerprint"))
+    first_words, grams = _table(prints, "first_word"), _table(prints, "fingerprint")
 
     words = documents.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", plain_words(F.col("text")).alias("w"))
     starts = F.filter(
-        F.transform("w", lambda w, i: F.when(F.get(first_words, _slot(F.xxhash64(w))) == 1, i)),
+        F.transform("w", lambda w, i: F.when(in_table(first_words, F.xxhash64(w)), i)),
         lambda i: i.isNotNull())
     anchored = words.select("row", "doc_id", "w", starts.alias("starts"))
     probes = F.filter(
         F.flatten(F.transform("starts", lambda i: F.array(*[
             F.struct(i.alias("at"), _gram("w", i, k).alias("fingerprint")) for k in range(1, GRAM + 1)]))),
-        lambda p: F.get(grams, _slot(p["fingerprint"])) == 1)
+        lambda p: in_table(grams, p["fingerprint"]))
     found = anchored.select("row", "doc_id", F.size("w").cast("bigint").alias("n_words"), F.explode_outer(
         F.transform(probes, lambda p: F.struct(p["at"], p["fingerprint"], _around("w", p["at"]).alias("words")))).alias("p"))
     candidates = found.select(

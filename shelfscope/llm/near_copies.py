@@ -108,23 +108,24 @@ def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([parity(s) for s in sets], pa.list_(pa.int64()))], names=["id", "size", "parity"])
 
 
-def bit_table(rows: DataFrame, column: str) -> list[int]:
+def bit_table(rows: DataFrame, column: str, size: int = FILTER_WORDS) -> list[int]:
     """The low bits of all values of a column of hashes or keys, as set bits in a
-    table of fixed size."""
+    table of ``size`` words, a power of two."""
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(column).bitwiseAND(F.lit(63)).cast("int"))
-    word = F.shiftright(F.col(column), 6).bitwiseAND(F.lit(FILTER_WORDS - 1))
-    table = [0] * FILTER_WORDS
+    word = F.shiftright(F.col(column), 6).bitwiseAND(F.lit(size - 1))
+    table = [0] * size
     for row in rows.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).collect():
         table[row.word] = row.bits
     return table
 
 
-def in_table(table: list[int], column: str) -> Column:
+def in_table(table: list[int], column: str | Column) -> Column:
     """A test that holds for every value in the table and, as long as these are few,
     for hardly any other."""
     words = F.from_json(F.lit(str(table)), "array<bigint>")
-    word = F.shiftright(F.col(column), 6).bitwiseAND(F.lit(FILTER_WORDS - 1)).cast("int")
-    return F.call_function("getbit", F.get(words, word), F.col(column).bitwiseAND(F.lit(63)).cast("int")) == 1
+    value = F.col(column) if isinstance(column, str) else column
+    word = F.shiftright(value, 6).bitwiseAND(F.lit(len(table) - 1)).cast("int")
+    return F.call_function("getbit", F.get(words, word), value.bitwiseAND(F.lit(63)).cast("int")) == 1
 
 
 def _different_bits() -> Column:
