@@ -19,6 +19,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.text import let
 from shelfscope.llm.words import plain_words
 
 #: Phrases that name a license by themselves: label, words that must be present, phrase.
@@ -112,6 +113,7 @@ SENTENCES = [
     ("proprietary", "reserved", r"all rights reserved", 0.5),
 ]
 
+BLOCK = 256
 OPEN, CLOSE = "\x01", "\x02"    # cannot occur between words
 
 
@@ -130,33 +132,49 @@ def _rules() -> list[dict]:
 
 _RULE_TYPE = ("array<struct<label:string,needs:array<array<string>>,pattern:string,priority:int,"
               "confidence:double,phrase:boolean>>")
-
-
-def _n_words(piece: Column) -> Column:
-    """Words that begin in a piece of the text; each word follows one blank."""
-    return F.length(piece) - F.length(F.replace(piece, F.lit(" "), F.lit("")))
+_FOUND_TYPE = "array<struct<label:string,priority:int,confidence:double,phrase:boolean,start:int,end:int>>"
 
 
 def _detections(text: Column, rule: Column) -> Column:
     """Every match of a rule as a word range (end excluded)."""
     marked = F.regexp_replace(text, rule["pattern"], F.lit(f"{OPEN}$0{CLOSE}"))
 
-    def located(pieces: Column) -> Column:
-        before = lambda i: F.aggregate(F.slice(pieces, F.lit(1), i + 1), F.lit(0), lambda n, p: n + _n_words(p))
-        return F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), lambda piece, i: F.struct(
+    def located(marks: Column) -> Column:
+        """Ranges from the places of opening and closing marks, which take turns, among blanks and marks."""
+        opening = F.filter(marks, lambda _, i: i % 2 == 0)
+        return F.transform(opening, lambda at, i: F.struct(
             rule["label"].alias("label"), rule["priority"].alias("priority"), rule["confidence"].alias("confidence"),
-            rule["phrase"].alias("phrase"), before(i).alias("start"),
-            (before(i) + _n_words(F.substring_index(piece, CLOSE, 1))).alias("end")))
+            rule["phrase"].alias("phrase"), (at - 2 * i).alias("start"),
+            (F.get(marks, 2 * i + 1) - 2 * i - 1).alias("end")))
+
+    def ranges(marked: Column) -> Column:
+        # Each word follows one blank, so without letters the text has one character for each word and mark.
+        signs = F.split(F.regexp_replace(marked, f"[^ {OPEN}{CLOSE}]+", ""), "")
+        marks = F.filter(F.transform(signs, lambda c, i: F.when(c.isin(OPEN, CLOSE), i)), lambda i: i.isNotNull())
+        return F.when(F.contains(marked, F.lit(OPEN)), F.flatten(F.transform(F.array(marks), located))).otherwise(
+            F.array().cast(_FOUND_TYPE))
+
+    return F.flatten(F.transform(F.array(marked), ranges))    # marked once
+
 
-    return F.flatten(F.transform(F.array(F.split(marked, OPEN)), located))  # split once
+def _standing(found: Column) -> Column:
+    """The detections that no longer one covers, nor one of higher priority with the
+    same range; phrases always stay. In order of start, longest first, a detection is
+    covered exactly if an earlier one reaches its end. How far earlier ones reach is
+    looked up by blocks, so that long lists take little time."""
+    ordered = F.sort_array(F.transform(found, lambda d: F.struct(
+        d["start"].alias("start"), (-d["end"]).alias("back"), d["priority"].alias("priority"), d.alias("found"))))
 
+    def standing(ordered: Column, ends: Column, reach: Column) -> Column:
+        earlier = lambda i: F.greatest(
+            F.array_max(F.slice(reach, F.lit(1), F.floor(i / BLOCK).cast("int"))),
+            F.array_max(F.slice(ends, i - i % BLOCK + 1, i % BLOCK)), F.lit(-1))
+        return F.transform(F.filter(ordered, lambda o, i: o["found"]["phrase"] | (earlier(i) < -o["back"])), lambda o: o["found"])
 
-def _stands(d: Column, others: Column) -> Column:
-    """Whether no other detection covers this one."""
-    covers = lambda o: (
-        (o["start"] <= d["start"]) & (o["end"] >= d["end"])
-        & ((o["end"] - o["start"] > d["end"] - d["start"]) | (o["priority"] < d["priority"])))
-    return d["phrase"] | ~F.exists(others, covers)
+    return let(ordered, lambda o: let(F.transform(o, lambda d: -d["back"]), lambda ends: let(
+        F.transform(F.sequence(F.lit(0), F.floor(F.size(ends) / BLOCK).cast("int")),
+                    lambda b: F.array_max(F.slice(ends, b * BLOCK + 1, BLOCK))),
+        lambda reach: standing(o, ends, reach))))
 
 
 def license_detections(documents: DataFrame) -> DataFrame:
@@ -171,13 +189,11 @@ def license_detections(documents: DataFrame) -> DataFrame:
         literal, lambda r: F.forall(r["needs"], lambda any_of: F.arrays_overlap(any_of, F.col("_present"))))))
     joined = tried.withColumn("_text", F.when(
         F.size("_rules") > 0, F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" "))))
-    none = F.array().cast("array<struct<label:string,priority:int,confidence:double,phrase:boolean,start:int,end:int>>")
     found = joined.withColumn("_found", F.when(F.col("_text").isNotNull(), F.flatten(
-        F.transform("_rules", lambda r: _detections(F.col("_text"), r)))).otherwise(none))
-    kept = F.filter("_found", lambda d: _stands(d, F.col("_found")))
+        F.transform("_rules", lambda r: _detections(F.col("_text"), r)))).otherwise(F.array().cast(_FOUND_TYPE)))
     return found.select(
         *[F.col(c) for c in documents.columns], F.size("_words").cast("bigint").alias("n_words"),
-        kept.alias("detections"))
+        _standing(F.col("_found")).alias("detections"))
 
 
 def license_report(documents: DataFrame) -> DataFrame:
