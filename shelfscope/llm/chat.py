@@ -4,7 +4,7 @@ An example is the whole conversation up to and including one assistant turn,
 and only that turn's text carries loss. Examples of one conversation are
 prefixes of the same formatted text, so the text is kept once per conversation
 and an example is stored as (number of turns before it, reply). ``examples``
-writes them out in full where a trainer wants plain rows.
+expands them to one row each, with the whole prompt where it is read.
 
 The template writes a turn as ``<|role|>ROLE<|text|>TEXT<|end|>``. Inside roles
 and texts a backslash is doubled and ``<|`` becomes ``<\\|``, so nothing a user
@@ -70,8 +70,12 @@ def examples(formatted: DataFrame) -> DataFrame:
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """Parse the formatted text again: ``conv_id``, ``said`` (role and text of
-    each turn), ``trained`` (all text under loss) and ``formatted_chars``."""
-    whole = formatted.select("conv_id", F.array_join("turns", "").alias("text"), "examples")
+    each turn), ``trained`` (all text under loss, from the expanded examples),
+    ``n_examples`` and ``formatted_chars``."""
+    reply = F.struct("context_turns", F.expr(f"left(completion, char_length(completion) - {len(END)})").alias("reply"))
+    replies = examples(formatted).groupBy(F.col("conv_id").alias("_conv")).agg(F.sort_array(F.collect_list(reply)).alias("replies"))
+    whole = formatted.select("conv_id", F.array_join("turns", "").alias("text")).join(
+        replies, F.col("conv_id").eqNullSafe(F.col("_conv")), "left")
     closed = F.split("text", r"<\|end\|>")  # the last part follows the last end mark and is empty
     parts = whole.select("*", F.slice(closed, F.lit(1), F.size(closed) - 1).alias("parts"))
     return parts.select(
@@ -79,7 +83,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
         F.transform("parts", lambda p: F.struct(
             unescape(F.substring(F.substring_index(p, TEXT, 1), len(ROLE) + 1, 2**31 - 1)).alias("role"),
             unescape(F.substring_index(p, TEXT, -1)).alias("text"))).alias("said"),
-        F.array_join(F.transform("examples", lambda e: unescape(e["reply"])), "").alias("trained"),
+        F.coalesce(F.array_join(F.transform("replies", lambda e: unescape(e["reply"])), ""), F.lit("")).alias("trained"),
+        F.coalesce(F.size("replies"), F.lit(0)).cast("bigint").alias("n_examples"),
         F.char_length("text").cast("bigint").alias("formatted_chars"))
 
 
@@ -92,4 +97,4 @@ def digests(formatted: DataFrame) -> DataFrame:
             t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""), 256).alias("turns_sha256"),
         F.char_length("trained").cast("bigint").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars")
+        "formatted_chars", "n_examples")
