@@ -7,11 +7,13 @@ one pass however large the lexicon. Matches inside an exception phrase, such as
 ``trash can``, don't count. The score sets the weights found against the length
 of the text, which counts by its logarithm.
 
-``train`` adds entries to the general ones: words and word beginnings that stand
-out in labelled toxic texts by a likelihood-ratio test. One at a time, it takes the
-one found in most toxic texts that no entry explains yet, so words that merely stand
-beside an insult are left out. It learns from at most about ``SAMPLE`` labelled texts,
-chosen by a hash of the text.
+``train`` learns weights from labelled texts. A general entry starts with the weight
+of the list below, which counts as much as ``PRIOR`` texts, and moves towards the share
+of toxic texts among those that hold it. New entries are words and word beginnings that
+stand out in toxic texts by a likelihood-ratio test. One at a time, it takes the one
+found in most toxic texts that no entry explains yet, so words that merely stand beside
+an insult are left out. It learns from about ``SAMPLE`` labelled texts at most, chosen by
+a hash of id and text.
 
 A null or empty text has score 0. Rows are judged one by one, so repeated rows
 get equal results. All columns of the input are kept.
@@ -27,14 +29,15 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from shelfscope.sources.storage import stable
 
 SAMPLE = 20_000
-ENTRIES = 20_000
+#: How many labelled texts the weight of a general entry counts for.
+PRIOR = 4.0
 #: Smallest likelihood-ratio statistic of a learned entry; chance reaches it once in two million tries.
 EVIDENCE = 25.0
 #: A learned entry occurs in at least this share of toxic texts among all that have it.
@@ -42,14 +45,14 @@ PURITY = 0.9
 #: An entry must explain this many texts that no other one does.
 FEWEST = 3
 STEMS = range(4, 8)
-LENGTH_WEIGHT = 0.01
+LENGTH_WEIGHT = 0.03
 TOXIC_FROM = 0.7
 
-#: General insults with their weights.
+#: General insults with their weights; words that are mostly meant literally have little.
 LEXICON = {
-    "asshole": 1.0, "bastard": 1.0, "bitch": 1.0, "clown": 0.6, "coward": 0.6, "cretin": 1.0, "disgusting": 0.7,
-    "dumb": 0.7, "garbage": 0.5, "idiot": 1.0, "imbecile": 1.0, "jerk": 0.8, "loser": 0.9, "moron": 1.0,
-    "pathetic": 0.8, "pig": 0.4, "scum": 1.0, "stupid": 0.8, "trash": 0.6, "vermin": 0.9, "worthless": 0.9,
+    "asshole": 1.0, "bastard": 1.0, "bitch": 1.0, "clown": 0.1, "coward": 0.3, "cretin": 1.0, "disgusting": 0.3,
+    "dumb": 0.6, "garbage": 0.1, "idiot": 1.0, "imbecile": 1.0, "jerk": 0.6, "loser": 0.8, "moron": 1.0,
+    "pathetic": 0.6, "pig": 0.1, "scum": 1.0, "stupid": 0.8, "trash": 0.1, "vermin": 0.3, "worthless": 0.9,
 }
 #: Harmless phrases that hold a word of the lexicon.
 EXCEPTIONS = [
@@ -90,7 +93,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = Counter(), Counter()
     for batch in batches:
         for toxic, text in zip(batch.column(0), batch.column(1)):
-            counts[toxic.as_py()].update(_terms(text.as_py()) | {""})   # the empty term counts the texts
+            counts[toxic.as_py()].update(_terms(text.as_py()))
     for toxic, by_term in enumerate(counts):
         yield pa.RecordBatch.from_arrays([
             pa.array(by_term.keys(), pa.string()),
@@ -98,40 +101,54 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([0 if toxic else n for n in by_term.values()], pa.int64())], names=["term", "toxic", "other"])
 
 
-def _evidence(toxic: int, other: int, share: float) -> float:
+def _evidence(toxic: Column, other: Column, share: float) -> Column:
     """Likelihood-ratio statistic for toxic texts being more than their usual share."""
     n = toxic + other
-    return 2 * (toxic * math.log(toxic / n / share) + (other * math.log(other / n / (1 - share)) if other else 0))
+    part = lambda k, usual: F.when(k > 0, k * F.log(k / n / usual)).otherwise(0.0)
+    return 2 * (part(toxic, share) + part(other, 1 - share))
 
 
 def train(labelled: DataFrame) -> dict[str, float]:
     """A lexicon from rows with ``text`` and ``toxic`` (0 or 1), added to the general one.
     An entry that ends in a blank is a whole word, any other begins one."""
-    usable = labelled.where(F.col("toxic").isin(0, 1)).select(F.col("toxic").cast("int").alias("toxic"), "text")
-    one_in = max(1, -(-usable.count() // SAMPLE))
-    sample = stable(usable.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0))
-    summed = sample.mapInArrow(_count, "term string, toxic bigint, other bigint").groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    pure = (F.col("toxic") >= PURITY * (F.col("toxic") + F.col("other"))) & (F.col("toxic") >= 3)
-    rows = summed.where(pure | (F.col("term") == "")).orderBy(F.desc("toxic"), "term").limit(ENTRIES).collect()
-    texts = next((r for r in rows if r.term == ""), None)
+    usable = labelled.where(F.col("toxic").isin(0, 1)).withColumn("toxic", F.col("toxic").cast("int"))
+    one_in = -(-usable.count() // SAMPLE) or 1
+    key = [c for c in ("doc_id", "text") if c in labelled.columns]
+    sample = stable(usable.where(F.pmod(F.xxhash64(*key), F.lit(one_in)) == 0).select("toxic", "text"))
     lexicon = {f"{w} ": weight for w, weight in LEXICON.items()}
-    if texts is None:
-        texts = summed.where(F.col("term") == "").first()
-    if texts is None or not texts.toxic or not texts.other:
+    texts = sample.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).first()
+    if not texts.toxic or texts.toxic == texts.n:
         return lexicon
-    share = texts.toxic / (texts.toxic + texts.other)
-    telling = {r.term for r in rows if r.term and _evidence(r.toxic, r.other, share) >= EVIDENCE}
-    general = _automaton(lexicon)
-    unexplained = [
-        _terms(text) & telling for (text,) in sample.where("toxic = 1").select("text").collect() if not weigh(text, general)]
+    summed = sample.mapInArrow(_count, "term string, toxic bigint, other bigint").groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    telling = (F.col("toxic") >= PURITY * (F.col("toxic") + F.col("other"))) & (
+        _evidence(F.col("toxic"), F.col("other"), texts.toxic / texts.n) >= EVIDENCE)
+    found = {r.term: r for r in summed.where(telling | F.col("term").isin(*lexicon)).withColumn("telling", telling).collect()}
+    weight = lambda term, prior: (PRIOR * prior + found[term].toxic) / (PRIOR + found[term].toxic + found[term].other)
+    unexplained = Counter({frozenset(r.terms): r.n for r in _telling_sets(
+        sample.where("toxic = 1"), {term for term, r in found.items() if r.telling}, lexicon).collect()})
+    lexicon = {term: weight(term, prior) if term in found else prior for term, prior in lexicon.items()}
     while True:
-        covers = Counter(term for terms in unexplained for term in terms)
+        covers: Counter = Counter()
+        for terms, n in unexplained.items():
+            covers.update(dict.fromkeys(terms, n))
         term, n = min(covers.items(), key=lambda c: (-c[1], len(c[0]), c[0]), default=("", 0))
         if n < FEWEST:
             return lexicon
-        lexicon[term] = 1.0
-        unexplained = [terms for terms in unexplained if term not in terms]
+        lexicon[term] = weight(term, 1.0)
+        unexplained = Counter({terms: n for terms, n in unexplained.items() if term not in terms})
+
+
+def _telling_sets(toxic: DataFrame, telling: set[str], lexicon: dict[str, float]) -> DataFrame:
+    """The sets of telling ``terms`` of texts without an entry of the lexicon, and how many texts have each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        general = _automaton(lexicon)
+        for batch in batches:
+            texts = [t for t in batch.column(0).to_pylist() if not weigh(t, general)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([sorted(_terms(t) & telling) for t in texts], pa.list_(pa.string()))], names=["terms"])
+
+    return toxic.select("text").mapInArrow(run, "terms array<string>").groupBy("terms").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _automaton(lexicon: dict[str, float]) -> ahocorasick.Automaton:

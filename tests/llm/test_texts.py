@@ -7,6 +7,7 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from shelfscope.llm import bpe, chat, language, licenses, main_text, toxicity
 
@@ -116,3 +117,53 @@ def test_main_text_drops_marked_and_shared_lines(spark):
     found = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {
         1: "First & own text", 2: "Second text", 3: "Quoted", 4: "Quoted More", 5: "", 6: ""}
+
+
+def test_number_signs_are_no_letters(spark):
+    learn = [("the river was fine", "en"), ("das wetter war schön", "de")] * 3
+    model = language.train(spark.createDataFrame(learn, "text string, lang string"))
+    rows = language.identify(spark.createDataFrame([(1, "½ ² Ⅷ 12"), (2, "the ½ river")], "doc_id long, text string"), model)
+    assert [r.lang_pred for r in rows.orderBy("doc_id").collect()] == ["und", "en"]
+
+
+def test_one_mild_word_is_not_toxic_and_length_counts(spark):
+    labels = spark.createDataFrame([("a good day", 0)] * 50 + [("you moron", 1)] * 5, "text string, toxic int")
+    texts = ["The pig farm sold hay", "Please take out the garbage", "You idiot", "idiot " + "and so it went on " * 20_000]
+    rows = toxicity.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), toxicity.train(labels))
+    assert [r.predicted for r in rows.orderBy("doc_id").collect()] == [0, 0, 1, 0]
+
+
+def test_license_detections_suppress_as_every_pair_would(spark):
+    found = "array<struct<label:string,priority:int,confidence:double,phrase:boolean,start:int,end:int>>"
+    rng, lists = random.Random(5), []
+    for size in (0, 1, 5, 40, 700):
+        starts = [rng.randrange(2 * size) for _ in range(size)]
+        lists.append([(str(i), i, 0.5, rng.random() < 0.1, s, s + rng.randrange(1, 9)) for i, s in enumerate(starts)])
+    rows = spark.createDataFrame([(i, d) for i, d in enumerate(lists)], f"id int, found {found}").select(
+        "id", licenses._standing(F.col("found")).alias("kept")).collect()
+    covers = lambda o, d: o[4] <= d[4] and o[5] >= d[5] and (o[5] - o[4] > d[5] - d[4] or o[1] < d[1])
+    for row in rows:
+        expected = {d[0] for d in lists[row.id] if d[3] or not any(covers(o, d) for o in lists[row.id])}
+        assert {d.label for d in row.kept} == expected
+
+
+def test_a_text_of_many_licenses_keeps_every_place(spark):
+    text = "under the mit license; gpl v3 license " * 3000
+    row = licenses.license_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_words, row.n_base, row.first_word, row.last_word, row.labels) == (21_000, 3000, 0, 20_993, "gpl-3,mit")
+
+
+def test_chat_digests_equal_plain_ones(spark):
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    said = {1: [("user", "hi"), ("assistant", "<|end|> ok"), ("user", None), ("assistant", "é🙂")], 2: [("user", "alone")],
+            None: [("assistant", "x"), ("assistant", "x")]}
+    turns = [(conv, i, role, text) for conv, some in said.items() for i, (role, text) in enumerate(some)]
+    rows = chat.digests(chat.format_conversations(
+        spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))).collect()
+    assert len(rows) == len(said)
+    for row in rows:
+        some = [(role, text or "") for role, text in said[row.conv_id]]
+        replies = [text for role, text in some if role == "assistant"]
+        assert (row.n_turns, row.n_examples, row.loss_chars) == (len(some), len(replies), len("".join(replies)))
+        assert row.turns_sha256 == digest("".join(f"{role}\n{text}\n" for role, text in some))
+        assert row.loss_sha256 == digest("".join(replies))
