@@ -168,3 +168,35 @@ def reviews_table(merged_rows: DataFrame, search_pages: DataFrame, valid: DataFr
     return ordered_number(first, [], ["_batch", "listing_rank", "node_pos"], "seq").select(
         "seq", "asin", "brand", "product_title", "review_id", "author", "rating", "title", "body", "review_date",
         "verified_purchase", "scraped_at_utc")
+
+
+def listing_audit(cards: DataFrame, search_pages: DataFrame, product_pages: DataFrame) -> DataFrame:
+    """Per searched brand, how many result cards were ingested or left out, and why.
+
+    ``outcome`` is the first that applies: no asin, sponsored, no title or link, other
+    brand (not named in the title), no page (of the product), repeated (an earlier card
+    has the same product), ingested.
+    """
+    fetched = product_pages.select("asin").distinct().withColumn("fetched", F.lit(True))
+    names_brand = F.coalesce(F.contains(F.lower("title"), F.lower("brand")), F.lit(False))
+    outcome = (
+        F.when(F.coalesce("asin", F.lit("")) == "", "no asin")
+        .when(F.col("is_ad"), "sponsored")
+        .when(F.col("title").isNull() | F.col("href").isNull(), "no title or link")
+        .when(~names_brand, "other brand")
+        .when(F.col("fetched").isNull(), "no page"))
+    judged = cards.select("brand", "asin", "title", "href", "is_ad", "seq", "card_pos").join(fetched, "asin", "left").select(
+        "brand", outcome.alias("outcome"), F.when(outcome.isNull(), F.col("asin")).alias("asin"), "seq", "card_pos")
+    # Cards of one product and brand count together; only the first of all its cards is ingested.
+    counted = judged.groupBy("brand", "outcome", "asin").agg(
+        F.count(F.lit(1)).alias("cards"), F.min(F.struct("seq", "card_pos")).alias("place"))
+    first_page = search_pages.groupBy(F.col("brand").alias("_brand")).agg(F.min("seq").alias("batch"))
+    passed = counted.where(F.col("outcome").isNull()).join(first_page, F.col("brand").eqNullSafe(F.col("_brand")))
+    by_product = Window.partitionBy("asin").orderBy("batch", "place", "brand")
+    ingested = F.when(F.row_number().over(by_product) == 1, 1).otherwise(0)
+    split = passed.withColumn("ingested", ingested).select("brand", F.inline(F.array(
+        F.struct(F.lit("ingested").alias("outcome"), F.col("ingested").cast("bigint").alias("cards")),
+        F.struct(F.lit("repeated").alias("outcome"), (F.col("cards") - F.col("ingested")).alias("cards")))))
+    left_out = counted.where(F.col("outcome").isNotNull()).select("brand", "outcome", "cards")
+    totals = left_out.unionByName(split.where("cards > 0")).groupBy("brand", "outcome").agg(F.sum("cards").alias("cards"))
+    return totals.withColumn("card_share", F.col("cards") / F.sum("cards").over(Window.partitionBy("brand")))

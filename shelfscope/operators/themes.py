@@ -18,11 +18,14 @@ Steps, each a Spark job over the whole review table:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.config import ThemeRules
 from shelfscope.functions import text
+from shelfscope.sources.storage import stable
 
 POLAR = ("Positive", "Negative")
 
@@ -132,6 +135,53 @@ def top_phrases(ranking: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFra
                           _select(F.col("_ranked"), top_n).alias("phrases"))
 
 
+def _same_group(a: DataFrame, b: DataFrame) -> Column:
+    return a["brand"].eqNullSafe(b["brand"]) & (a["sentiment_bucket"] == b["sentiment_bucket"])
+
+
+def _phrase_shares(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules) -> DataFrame:
+    """Phrases that a larger share of a brand's reviews holds than of other brands' in the
+    same bucket, with both shares and their difference as a whole number (``lead``) that
+    orders the phrases of one brand and bucket."""
+    # The empty phrase stands in every review once and so counts the reviews.
+    phrases = F.array_distinct(F.concat(F.array(F.lit("")), F.col("phrases")))
+    held = stable(phrase_strings(corpus, stopwords, rules).select(
+        "brand", "sentiment_bucket", F.explode(phrases).alias("phrase")).groupBy(
+            "brand", "sentiment_bucket", "phrase").agg(F.count(F.lit(1)).alias("n")))
+    total = held.groupBy("sentiment_bucket", "phrase").agg(F.sum("n").alias("n_all"))
+    reviews = held.join(total, ["sentiment_bucket", "phrase"]).where("phrase = ''").select(
+        "brand", "sentiment_bucket", F.col("n").alias("reviews"), F.col("n_all").alias("reviews_all"))
+    shared = held.where("phrase != ''").join(total, ["sentiment_bucket", "phrase"])
+    both = shared.join(reviews, _same_group(shared, reviews)).select(
+        shared["brand"], shared["sentiment_bucket"], "phrase", "n", "n_all", "reviews", "reviews_all")
+    others = F.col("reviews_all") - F.col("reviews")
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
+    return both.select(
+        "brand", "sentiment_bucket", "phrase", (F.col("n") / F.col("reviews")).alias("brand_share"),
+        F.when(others > 0, (F.col("n_all") - F.col("n")) / others).otherwise(0.0).alias("other_share"),
+        F.when(others > 0, exact("n") * exact("reviews_all") - exact("n_all") * exact("reviews")).otherwise(
+            exact("n")).alias("lead")).where("lead > 0")
+
+
+def distinctive_themes(corpus: DataFrame, stopwords: DataFrame, rules: ThemeRules = ThemeRules(), top: int = 5) -> DataFrame:
+    """Up to ``top`` phrases per brand and bucket by how much commoner they are in the
+    brand's reviews than in other brands', none all digits, none within another.
+
+    Each round takes the best phrase left in every group and drops those that overlap
+    it, so no group's phrases are ever gathered in one place.
+    """
+    left = stable(_phrase_shares(corpus, stopwords, rules).where(~F.regexp_like("phrase", F.lit("^[0-9]+$"))))
+    chosen = []
+    for rank in range(1, top + 1):
+        best = stable(left.groupBy("brand", "sentiment_bucket").agg(F.min_by(
+            F.struct("phrase", "brand_share", "other_share"), F.struct(-F.col("lead"), "phrase")).alias("best")).select(
+                "brand", "sentiment_bucket", F.lit(rank).cast("bigint").alias("theme_rank"), "best.*"))
+        chosen.append(best)
+        overlap = F.contains(left["phrase"], best["phrase"]) | F.contains(best["phrase"], left["phrase"])
+        left = left.join(best, _same_group(left, best) & overlap, "left_anti")
+    return reduce(DataFrame.unionByName, chosen)
+
+
 def themes_of_groups(top: DataFrame, level: str) -> DataFrame:
     """group_key with praise (Positive) and complaint (Negative) phrase lists."""
     sel = top.filter(F.col("level") == level)

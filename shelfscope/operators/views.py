@@ -167,7 +167,7 @@ class Views:
         return ranked.select("sel_id", "position", *[F.col(c).alias(n) for c, n in COMPARISON_COLUMNS])
 
     def product_titles(self) -> DataFrame:
-        fp = self.filtered_products()
+        fp = self.filtered_products().select("sel_id", "asin", "title")
         ranked = ordered_number(fp, ["sel_id"], ["title", "asin"], "title_rank")
         return ranked.select("sel_id", "asin", "title", "title_rank")
 

@@ -142,7 +142,8 @@ def discount_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ranked_products(spark: SparkSession, folder: str) -> DataFrame:
-    return pricing.price_rank(dedup.dedup_products(Inputs(spark, folder).products))
+    products = dedup.dedup_products(Inputs(spark, folder).products)
+    return pricing.price_rank(products.select("asin", "current_price", "seq"))
 
 
 def median_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,6 +278,12 @@ def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return analysis(spark, folder).top_phrases
 
 
+def distinctive_themes(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases that set each brand's praise and complaints apart from those of other brands."""
+    a = analysis(spark, folder)
+    return themes.distinctive_themes(a.theme_corpus, a.theme_stopwords, a.cfg.themes)
+
+
 def product_themes(spark: SparkSession, folder: str) -> DataFrame:
     return analysis(spark, folder).product_themes
 
@@ -413,6 +420,13 @@ def search_share(spark: SparkSession, folder: str) -> DataFrame:
     return trends.search_share(_ingest(spark, folder, materialize=True).cards, Inputs(spark, folder).search_pages)
 
 
+def listing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every result card, counted by brand."""
+    from shelfscope.operators import ingest
+    t = Inputs(spark, folder)
+    return ingest.listing_audit(_ingest(spark, folder).cards, t.search_pages, t.product_pages)
+
+
 def eligible_listings(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder).eligible.select("seq", "card_pos", "brand", "asin", "title", "href")
 
