@@ -133,3 +133,15 @@ def test_monitor_counts_do_not_depend_on_order_or_batches(spark, scratch):
     expected = enriched.groupBy("brand", F.to_date("scraped_at_utc").alias("day")).agg(
         F.count(F.lit(1)), F.count_if(negative), F.count_if(negative & (F.col("rating") >= 4)))
     assert found[0] == found[1] == rows(expected)
+
+
+def test_monitor_calls_python_for_groups_of_reviews(spark, scratch):
+    reviews = [dict(seq=i, asin=f"a{i}", review_id="r", brand="A", scraped_at_utc=datetime.datetime(2026, 3, 1)) for i in range(20_000)]
+    table(spark, REVIEWS, reviews).write.parquet(f"{scratch}/in")
+    arriving = spark.readStream.schema(REVIEWS).parquet(f"{scratch}/in")
+    lexicon = spark.createDataFrame([("bad", -3.0)], "token string, valence double")
+    stream = monitor.start(arriving, lexicon, f"{scratch}/out", availableNow=True)
+    stream.awaitTermination()
+    kept = sum(step["numRowsTotal"] for step in stream.lastProgress["stateOperators"])
+    assert 0 < kept <= monitor.SHARDS
+    assert [r.new_reviews for r in monitor.daily_counts(spark, f"{scratch}/out").collect()] == [20_000]
