@@ -1,10 +1,14 @@
 """Extraction checked by rendering made-up rows to HTML and reading them back."""
 
+import gc
 import html
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shelfscope.operators import ingest
+from shelfscope.sources import pages as page_fields
 
 
 def _card(asin, title, href, ad=False, price="₹1,299", badges=(), secondary=(), count="(1,234)"):
@@ -73,3 +77,23 @@ def test_product_page_fields_and_review_cap(spark):
     valid = {r["node_pos"]: r for r in ingest.page_reviews(capped).collect()}
     assert sorted(valid) == [1, 2, 5, 6, 7, 8]
     assert valid[1]["body"] == "Body 0 & more" and valid[1]["rating"] == 1.0 and valid[1]["verified_purchase"]
+
+
+def test_memory_of_parsing_does_not_grow_with_the_number_of_pages():
+    # Made-up product pages for the test.
+    review = '<li class="review" data-hook="review" id="R"><span data-hook="review-body">' + "sturdy " * 50 + "</span></li>"
+
+    def peak(n):
+        batch = pa.RecordBatch.from_pydict(
+            {"page_id": range(n), "asin": ["a"] * n, "fetched_at": [None] * n, "html": [review * 8] * n})
+        gc.collect()
+        gc.disable()
+        tracemalloc.start()
+        try:
+            assert sum(found.num_rows for found in page_fields._details(iter([batch]))) == n
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+            gc.enable()
+
+    assert peak(1500) < 2 * peak(150)
