@@ -40,6 +40,7 @@ UNKNOWN = "und"
 #: Number signs such as a half or a superscript two, which patterns count as word characters.
 _NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
 WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
+_LETTERS_OR_SIGNS = re.compile(r"[^\W\d_]+")
 
 #: First code point of each stretch of letters, and its script.
 SCRIPTS = [
@@ -55,21 +56,33 @@ SCRIPTS = [
 _STARTS = [start for start, _ in SCRIPTS]
 
 
+def words_in(text: str) -> list[str]:
+    """All matches of ``WORD``; its long list of signs is only searched where a word holds one."""
+    found = _LETTERS_OR_SIGNS.findall(text)
+    if "".join(found).isalpha():
+        return found
+    return [part for word in found for part in ([word] if word.isalpha() else WORD.findall(word))]
+
+
 def script(word: str) -> str:
     """The script of a word's first letter."""
     return SCRIPTS[max(bisect_right(_STARTS, ord(word[0])) - 1, 0)][1]
 
 
-def _features(word: str) -> list[str]:
+def _trigrams(word: str) -> list[str]:
     padded = f" {word} "
-    return [padded[i:i + 3] for i in range(len(padded) - 2)] + [f"script:{script(word)}"]
+    return [padded[i:i + 3] for i in range(len(word))]
+
+
+def _features(word: str) -> list[str]:
+    return [*_trigrams(word), f"script:{script(word)}"]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words: dict[str, Counter] = defaultdict(Counter)
     for batch in batches:
         for lang, text in zip(batch.column(0), batch.column(1)):
-            words[lang.as_py()].update(WORD.findall(text.as_py().lower()))
+            words[lang.as_py()].update(words_in(text.as_py().lower()))
     for lang, counts in words.items():
         features: Counter = Counter()
         for word, n in counts.items():
@@ -101,34 +114,49 @@ def train(labelled: DataFrame) -> dict:
     smooth = 0.1
     floor = total + smooth * (len(grams) + 1)
     letters = sum((v for k, v in table.items() if k.startswith("script:")), np.zeros(len(languages)))
+    seen = np.array([*grams.values(), np.zeros(len(languages))])
+    scripts = {k[7:]: v > 0.01 * letters for k, v in table.items() if k.startswith("script:")}
     return {
         "languages": languages,
-        "grams": {k: np.log((v + smooth) / floor).astype(np.float32) for k, v in grams.items()},
-        "unseen": np.log(smooth / floor).astype(np.float32) if languages else None,
-        "scripts": {k[7:]: v > 0.01 * letters for k, v in table.items() if k.startswith("script:")},
+        # Each trigram's row of weights; the last row is for all others.
+        "grams": {k: row for row, k in enumerate(grams)},
+        "weights": np.log((seen + smooth) / floor).astype(np.float32),
+        "scripts": {k: v for k, v in scripts.items() if v.any()},
     }
 
 
 class _Words(dict):
-    """Row of each known word in the table of scores; unknown words are scored first."""
+    """Row of each known word in the table of scores."""
 
     def __init__(self, model: dict):
         super().__init__()
         self.model = model
         self.scores = np.zeros((1024, len(model["languages"])), np.float32)
 
-    def __missing__(self, word: str) -> int:
-        model, row = self.model, len(self)
-        if row == len(self.scores):
+    def scores_of(self, found: list[str]) -> np.ndarray:
+        """A row of scores for each word of a text; words not met before are scored all at once."""
+        new = [word for word in set(found) if word not in self]
+        if new:
+            self._score(new)
+        return self.scores[np.fromiter(map(self.__getitem__, found), np.int64, len(found))].astype(np.float64)
+
+    def _score(self, new: list[str]) -> None:
+        while len(self) + len(new) > len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        allowed = model["scripts"].get(script(word))
-        if allowed is not None and allowed.any():
-            grams, unseen = model["grams"], model["unseen"]
-            score = sum(grams.get(f, unseen) for f in _features(word)[:-1])
+        grams, scripts = self.model["grams"], self.model["scripts"]
+        unseen, places, starts, rows, allowed = len(grams), [], [], [], []
+        for row, word in enumerate(new, len(self)):
+            self[word] = row
+            languages = scripts.get(script(word))
+            if languages is not None:
+                rows.append(row)
+                allowed.append(languages)
+                starts.append(len(places))
+                places += [grams.get(gram, unseen) for gram in _trigrams(word)]
+        if rows:
+            score = np.add.reduceat(self.model["weights"][places], starts, axis=0)
             score = np.where(allowed, score, -np.inf)
-            self.scores[row] = np.maximum(score - score.max(), -WORD_LIMIT)
-        self[word] = row
-        return row
+            self.scores[rows] = np.maximum(score - score.max(axis=1, keepdims=True), -WORD_LIMIT)
 
 
 def _one_language(scores: np.ndarray, best: int) -> bool:
@@ -156,11 +184,10 @@ def best_sequence(scores: np.ndarray) -> list[int]:
 
 def _judge(text: str | None, words: _Words) -> tuple[str, float, list[dict]]:
     languages = words.model["languages"]
-    found = WORD.findall((text or "").lower())
+    found = words_in((text or "").lower())
     if not found or not languages:
         return UNKNOWN, 0.0, []
-    rows = np.fromiter(map(words.__getitem__, found), np.int64, len(found))
-    scores = words.scores[rows].astype(np.float64)
+    scores = words.scores_of(found)
     best = int(scores.sum(axis=0).argmax())
     if _one_language(scores, best):
         return languages[best], 1.0, [{"lang": languages[best], "words": len(found)}]

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import timeit
 
 import pytest
 import tiktoken
@@ -126,6 +127,14 @@ def test_number_signs_are_no_letters(spark):
     assert [r.lang_pred for r in rows.orderBy("doc_id").collect()] == ["und", "en"]
 
 
+def test_words_are_runs_of_letters_found_fast():
+    text = "".join(c if i % 9 else f"{c} a²b 7" for i, c in enumerate(map(chr, range(0xD800)))).lower()
+    assert language.words_in(text) == "".join(c if c.isalpha() else " " for c in text).split()
+    plain = "the weather was fine " * 5_000
+    seconds = lambda f: min(timeit.repeat(lambda: f(plain), number=1, repeat=5))
+    assert seconds(language.words_in) < seconds(language.WORD.findall) / 2
+
+
 def test_one_mild_word_is_not_toxic_and_length_counts(spark):
     labels = spark.createDataFrame([("a good day", 0)] * 50 + [("you moron", 1)] * 5, "text string, toxic int")
     texts = ["The pig farm sold hay", "Please take out the garbage", "You idiot", "idiot " + "and so it went on " * 20_000]
