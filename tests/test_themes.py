@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.config import ThemeRules
 from shelfscope.operators import themes
+from shelfscope.plans import jobs
 
 
 def py_phrases(norm, stop):
@@ -90,3 +91,11 @@ def test_stop_lists_of_any_length_work_alike(spark):
 
     assert counts(short) == counts(long_)
     assert ("asin", "P2", "Negative", "zip broke", 1) in counts(long_)
+
+
+def test_each_review_is_scored_and_split_once(spark, small):
+    a = jobs.analysis(spark, small)
+    plan = a.phrase_counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("struct(mixed, ") == 1
+    assert plan.count("regexp_replace(lower(review_text") == 1
+    assert "size(phrases" not in plan and plan.count("split(norm_text") == 1
