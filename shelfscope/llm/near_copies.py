@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.components import components
-from shelfscope.llm.hashing import mix, shingle_sets
+from shelfscope.llm.hashing import mix, shingle_sets, slices
 from shelfscope.sources.storage import only_result, stable
 
 SIMILARITY_PERCENT = 75
@@ -75,12 +75,19 @@ def _signature(shingles: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), bands.view(np.int64), sketch
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids and shingle sets, about a megabyte of text at a time: the hashes of a whole
+    batch take several times its memory."""
     for batch in batches:
-        sets = shingle_sets(batch.column(1))
+        for start, texts in slices(batch.column(1)):
+            yield batch.column(0).slice(start, len(texts)), shingle_sets(texts)
+
+
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, sets in _shingled(batches):
         signed = [_signature(s) if len(s) else (None, None, None) for s in sets]
         yield pa.RecordBatch.from_arrays([
-            batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+            ids, pa.array([len(s) for s in sets], pa.int64()),
             pa.array([s[0] for s in signed], pa.binary()),
             pa.array([s[1] for s in signed], pa.list_(pa.int64())),
             pa.array([s[2] for s in signed], pa.list_(pa.int64())),
@@ -88,10 +95,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [s.view(np.int64) for s in shingle_sets(batch.column(1))]
+    for ids, sets in _shingled(batches):
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+            [ids, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
 
 def parity(shingles: np.ndarray) -> np.ndarray:
@@ -101,10 +107,9 @@ def parity(shingles: np.ndarray) -> np.ndarray:
 
 
 def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = shingle_sets(batch.column(1))
+    for ids, sets in _shingled(batches):
         yield pa.RecordBatch.from_arrays([
-            batch.column(0), pa.array([len(s) for s in sets], pa.int32()),
+            ids, pa.array([len(s) for s in sets], pa.int32()),
             pa.array([parity(s) for s in sets], pa.list_(pa.int64()))], names=["id", "size", "parity"])
 
 

@@ -4,12 +4,13 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfscope.operators.components import components
 from shelfscope.llm.contamination import contamination
 from shelfscope.llm.line_dedup import without_repeated_lines
-from shelfscope.llm.near_copies import near_copies
+from shelfscope.llm.near_copies import _signatures, near_copies
 from shelfscope.llm.neighbours import nearest
 
 DOCS = "doc_id long, text string, id string, band int"     # the last two clash with inner names
@@ -65,6 +66,16 @@ def test_near_copies_match_brute_force(spark, texts):
         i: (len(sets[i]), expected[i], expected[i] == i) for i in range(len(texts))}
 
 
+def test_near_copies_hash_a_large_batch_in_parts():
+    rng = random.Random(5)
+    texts = [None, "", *(" ".join(words(rng, 20_000)) for _ in range(24))]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], names=["doc_id", "text"])
+    parts = list(_signatures(iter([batch])))
+    assert len(parts) > 2 and [i for part in parts for i in part["doc_id"].to_pylist()] == list(range(len(texts)))
+    alone = [row for i in range(len(texts)) for part in _signatures(iter([batch.slice(i, 1)])) for row in part.to_pylist()]
+    assert [row for part in parts for row in part.to_pylist()] == alone
+
+
 def test_near_copies_of_repeated_and_missing_rows(spark):
     rows = [(5, "a b c d e f", "", 0), (5, "a b c d e f", "", 0), (None, "a b c d e f", "", 0), (None, None, "", 0)]
     found = near_copies(spark.createDataFrame(rows, DOCS)).collect()
