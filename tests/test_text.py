@@ -18,6 +18,13 @@ def test_review_text_joins_and_strips(spark):
     assert _one(spark, rt, "Café  Beige", None) == "Café  Beige"
 
 
+def test_strip_ws_takes_every_white_space_character(spark):
+    characters = [(chr(c),) for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000]
+    stripped = text.strip_ws(F.col("a")) == ""
+    wrong = spark.createDataFrame(characters, "a string").where(stripped != F.regexp_like("a", F.lit(r"(?U)\s")))
+    assert wrong.count() == 0
+
+
 def test_normalized_text(spark):
     assert _one(spark, text.normalized_text(F.col("a")), "Don't buy, café!", None) == "don t buy caf"
     assert _one(spark, text.normalized_text(F.col("a")), "!!!", None) == ""
