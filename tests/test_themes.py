@@ -99,3 +99,13 @@ def test_each_review_is_scored_and_split_once(spark, small):
     assert plan.count("struct(mixed, ") == 1
     assert plan.count("regexp_replace(lower(review_text") == 1
     assert "size(phrases" not in plan and plan.count("split(norm_text") == 1
+
+
+def test_phrases_are_counted_only_for_the_groups_a_table_reads(spark, small):
+    kept = jobs.analysis(spark, small, materialize=True)
+    plain = jobs.analysis(spark, small)
+    for table, level in (("brand_themes", "brand"), ("product_themes", "asin")):
+        plan = plain._phrases_of(level)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("count(1) AS occurrences") < plan.index(f".level = {level})")
+        assert {r["level"] for r in kept._phrases_of(level).select("level").distinct().collect()} == {level}
+        assert sorted(kept.table(table).collect()) == sorted(plain.table(table).collect())
